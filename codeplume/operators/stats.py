@@ -143,7 +143,7 @@ def cumulative_counts(counts: DataFrame, x: str, weight: str, buckets: int = CUM
     # Bucket = 1 + number of distinct cuts below x: the position of x in the
     # sorted union of the cuts and x (no lambda, so the subquery may appear).
     value = F.col(x).cast("double")
-    merged = F.array_sort(F.array_union(F.coalesce(cuts, F.array().cast("array<double>")), F.array(value)))
+    merged = F.sort_array(F.array_union(F.coalesce(cuts, F.array().cast("array<double>")), F.array(value)))
     bucketed = counts.withColumn("_bucket", F.coalesce(F.array_position(merged, value), F.lit(0)))
     totals = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_t"))
     offsets = totals.select(
