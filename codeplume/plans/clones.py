@@ -39,11 +39,6 @@ def clone_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return _ratio(spark, folder)
 
 
-def cpd_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The duplication task's main table (per-file clone ratio)."""
-    return _ratio(spark, folder)
-
-
 def clone_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row duplication summary."""
     return coverage.clone_summary(_ratio(spark, folder))

@@ -136,11 +136,6 @@ def values_of(und: DataFrame, column: str) -> DataFrame:
 # -- reports over a folder of tables ------------------------------------------------
 
 
-def und_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalised entity table: every row, ``File``/``LongName`` normalised, text kept."""
-    return normalized_entities(tables.entities(spark, folder))
-
-
 def und_kind_split(spark: SparkSession, folder: str) -> DataFrame:
     """Entity rows split by kind word (File, Function, Class), with normalised paths."""
     return kind_split_of(tables.entities(spark, folder))

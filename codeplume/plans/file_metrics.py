@@ -68,8 +68,3 @@ def workbook_summary_of(
 def file_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Directory-hierarchy rollup of the folder's entity file rows."""
     return hierarchy_of(tables.entities(spark, folder))
-
-
-def file_metrics_workbook(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary row of the directory-hierarchy workbook."""
-    return workbook_summary_of(tables.entities(spark, folder))

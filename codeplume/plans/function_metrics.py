@@ -96,11 +96,6 @@ def func_dist_essential(spark: SparkSession, folder: str) -> DataFrame:
     return distribution_of(function_rows(tables.entities(spark, folder)), "Essential")
 
 
-def func_metrics_workbook(spark: SparkSession, folder: str) -> DataFrame:
-    """One-row function summary with exact distinct counts."""
-    return summary_of(function_rows(tables.entities(spark, folder)))
-
-
 def func_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
     """One-row function summary with approximate distinct counts."""
     return summary_approx_of(function_rows(tables.entities(spark, folder)))

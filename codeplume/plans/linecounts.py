@@ -84,11 +84,6 @@ def dir_language_of(linecounts: DataFrame, prefix: str | None = DEFAULT_PREFIX)
     )
 
 
-def cloc_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Filtered line-count table with normalised file names."""
-    return filtered_of(tables.linecounts(spark, folder))
-
-
 def cloc_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row line-count summary."""
     return summary_of(tables.linecounts(spark, folder))

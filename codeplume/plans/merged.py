@@ -61,13 +61,18 @@ HIGH_RISK_QUANTILE = 0.9
 class Merge:
     """The two inputs of the merged table, built once per report."""
 
-    def __init__(self, entities: DataFrame, files: DataFrame, duplications: DataFrame, prefix: str | None = DEFAULT_PREFIX):
-        self.file_rows = entity_file_rows(entities, prefix)
-        self.ratio = ratio_of(files, duplications, prefix)
+    def __init__(self, file_rows: DataFrame, ratio: DataFrame):
+        self.file_rows = file_rows
+        self.ratio = ratio
+
+    @classmethod
+    def of(cls, entities: DataFrame, files: DataFrame, duplications: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> "Merge":
+        """From the raw entity export and the two duplication element tables."""
+        return cls(entity_file_rows(entities, prefix), ratio_of(files, duplications, prefix))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Merge":
-        return cls(tables.entities(spark, folder), tables.cpd_files(spark, folder), tables.cpd_duplications(spark, folder))
+        return cls.of(tables.entities(spark, folder), tables.cpd_files(spark, folder), tables.cpd_duplications(spark, folder))
 
     def rows(self) -> DataFrame:
         return merged_rows(self.file_rows, self.ratio)

@@ -16,6 +16,7 @@ PLAN_MODULES = [
     "clones",
     "merged",
     "history",
+    "report",
 ]
 
 
@@ -38,3 +39,20 @@ def test_report_matches_reference_sql(spark, data_root, name, folder_name):
     cols, rows = duckdb_rows(folder, reference_sql(name))
     problems = diff_tables(df.columns, [tuple(r) for r in df.collect()], cols, rows)
     assert not problems, "\n".join(problems)
+
+
+STREAMS = {
+    "clone_ratio_stream": ("codeplume.streaming.clone_stream", "clone_ratio"),
+    "und_summary_stream": ("codeplume.streaming.entity_stream", "und_summary"),
+    "cloc_language_stream": ("codeplume.streaming.linecount_stream", "cloc_by_language"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_final_result_matches_batch_reference(spark, data_root, name):
+    module, sql_name = STREAMS[name]
+    folder = os.path.join(data_root, "odd")
+    df = getattr(importlib.import_module(module), name)(spark, folder)
+    cols, rows = duckdb_rows(folder, reference_sql(sql_name))
+    problems = diff_tables(df.columns, [tuple(r) for r in df.collect()], cols, rows)
+    assert not problems, "\n".join(problems)
