@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point (or a
 # point and digits), optional exponent; white space around it is allowed.
-# Spark's own string-to-double cast would also accept forms such as '1d',
-# '0x1p3' or 'Infinity', which count as junk here.
 PLAIN_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 
+# A character that cannot occur in a plain decimal number or the white space around it.
+NON_NUMBER_CHAR = r"[^0-9eE+.\s-]"
+
 _INF = float("inf")
 
 
@@ -25,9 +26,18 @@ def _col(c: Column | str) -> Column:
 
 
 def num(c: Column | str) -> Column:
-    """Double value of a text cell; 0.0 for null, empty, junk or overflow."""
-    text = F.regexp_extract(_col(c).cast("string"), PLAIN_NUMBER, 1)
-    value = F.when(text != "", text.try_cast("double"))
+    """Double value of a text cell that is a plain decimal number; 0.0 otherwise.
+
+    Null, empty, junk and overflowing cells give 0.0.  A cell with no
+    character outside ``[0-9eE+.-]`` and white space is cast to double
+    (``try_cast`` gives null for malformed arrangements such as ``+-5`` or
+    ``1e``); any other character (letters as in ``1d``, ``0x1F`` or ``NaN``,
+    commas, underscores) rejects it.  This accepts exactly the strings that
+    match ``PLAIN_NUMBER`` while avoiding a capturing regular expression per
+    cell.
+    """
+    text = _col(c).cast("string")
+    value = F.when(~text.rlike(NON_NUMBER_CHAR), text.try_cast("double"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(_INF))
     return F.when(finite, value).otherwise(F.lit(0.0))
 

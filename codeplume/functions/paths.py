@@ -36,7 +36,7 @@ def normalize_path(c: Column | str, prefix: str | None = DEFAULT_PREFIX) -> Colu
     """
     s = F.coalesce(_col(c).cast("string"), F.lit(""))
     s = F.replace(s, F.lit("\\\\"), F.lit("/"))
-    s = F.translate(s, "\\", "/")
+    s = F.replace(s, F.lit("\\"), F.lit("/"))
     p = (prefix or "").replace("\\", "/")
     if p and p != "/":
         s = F.when(s.startswith(p), F.substring(s, len(p) + 1, _TO_END)).otherwise(s)
@@ -45,7 +45,7 @@ def normalize_path(c: Column | str, prefix: str | None = DEFAULT_PREFIX) -> Colu
 
 def strip_outer_slashes(c: Column | str) -> Column:
     """The text with all leading and trailing ``/`` removed."""
-    return F.regexp_replace(_col(c), r"^/+|/+$", "")
+    return F.btrim(_col(c), F.lit("/"))
 
 
 def path_parts(c: Column | str) -> Column:
@@ -56,17 +56,25 @@ def path_parts(c: Column | str) -> Column:
 def directory_of(c: Column | str) -> Column:
     """Directory of a normalised file path.
 
-    Runs of ``/`` are collapsed, the last ``/``-part is dropped and outer
-    ``/`` are stripped; ``''`` when the path has no ``/``.
+    The path without its last ``/``-part, runs of ``/`` collapsed and outer
+    ``/`` stripped; ``''`` when the path has no ``/``.  Only paths that
+    contain a run of slashes pay for a regular expression.
     """
-    collapsed = F.regexp_replace(_col(c), "/+", "/")
-    parent = F.regexp_extract(collapsed, r"^(.*)/[^/]*$", 1)
-    return strip_outer_slashes(parent)
+    f = _col(c)
+    last = F.substring_index(f, "/", -1)
+    head = F.when(f.contains("/"), f.substr(F.lit(1), F.length(f) - F.length(last) - 1)).otherwise(F.lit(""))
+    collapsed = F.when(head.contains("//"), F.regexp_replace(head, "/+", "/")).otherwise(head)
+    return strip_outer_slashes(collapsed)
 
 
 def is_hidden(c: Column | str) -> Column:
-    """True when some non-empty ``/``-part of the path starts with ``.``."""
-    return F.exists(F.split(_col(c), "/"), lambda part: part.startswith("."))
+    """True when some non-empty ``/``-part of the path starts with ``.``.
+
+    Such a part is either the first one or follows a ``/``, so the test is a
+    prefix and a substring check.
+    """
+    f = _col(c)
+    return f.startswith(".") | f.contains("/.")
 
 
 def top_directory(c: Column | str) -> Column:
