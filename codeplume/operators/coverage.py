@@ -70,11 +70,12 @@ def covered_length(
 def occurrences(duplications: DataFrame) -> DataFrame:
     """One row per duplication occurrence: ``report, path, lines, tokens, begintoken``.
 
-    Missing ``lines``, ``tokens`` or ``begintoken`` read as 0.
+    Missing ``tokens`` or ``begintoken`` read as 0; ``lines`` stays as given
+    (null when missing) so that length filters reach the scan.
     """
     return duplications.select(
         "report",
-        F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.col("lines").cast("bigint").alias("lines"),
         F.coalesce(F.col("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
         F.explode("file").alias("o"),
     ).select(
@@ -108,7 +109,10 @@ def clone_tokens(
         F.lit(0).cast("bigint").alias("c"),
     )
     registered = occ.select("report", "path", F.lit(0).cast("bigint").alias("t"), F.lit(0).cast("bigint").alias("c"))
-    intervals = occ.where(F.col("lines") >= min_lines).select(
+    # Written on the raw column so the scan can skip row groups by statistics;
+    # a missing line count (read as 0) never qualifies while min_lines > 0.
+    long_enough = F.col("lines") >= min_lines if min_lines > 0 else F.lit(True)
+    intervals = occ.where(long_enough).select(
         "report", "path", F.col("begintoken").alias("b"), (F.col("begintoken") + F.col("tokens")).alias("e")
     )
     covered = covered_length(intervals, ["report", "path"], bucket_tokens=bucket_tokens).select(

@@ -60,7 +60,7 @@ def element_rows(files: DataFrame, duplications: DataFrame, min_lines: int = MIN
     w = F.lit(bucket_tokens).cast("bigint")
     b = F.col("begintoken")
     e = F.col("begintoken") + F.col("tokens")
-    qualifies = (F.col("lines") >= min_lines) & (F.col("tokens") > 0)
+    qualifies = F.coalesce(F.col("lines") >= min_lines, F.lit(min_lines <= 0)) & (F.col("tokens") > 0)
     # A registration row (bucket null) plus one row per bucket the interval touches.
     buckets = F.when(qualifies, F.sequence(F.floor(b / w), F.floor((e - 1) / w))).otherwise(F.array().cast("array<bigint>"))
     slots = F.concat(F.array(_null_long()), buckets)
