@@ -195,22 +195,28 @@ def pearson_matrix(values: DataFrame, metrics: list[str]) -> DataFrame:
     """Pearson correlation of every ordered metric pair, 0 where undefined.
 
     One aggregate computes every population covariance and standard deviation
-    (stable one-pass moments, map-side combined); the square matrix is then
-    unpacked into ``metric_a, metric_b, corr`` rows.
+    (one-pass moments, map-side combined) and each metric's min and max; the
+    square matrix is then unpacked into ``metric_a, metric_b, corr`` rows.  A
+    metric is constant (correlation undefined, reported as 0) exactly when
+    its min equals its max; merged moment sums can leave a tiny non-zero
+    variance for such a column, so the variance is not used for that test.
     """
     aggs = []
     for m in metrics:
-        aggs.append(F.stddev_pop(m).alias(f"sd_{m}"))
+        aggs += [F.stddev_pop(m).alias(f"sd_{m}"), F.min(m).alias(f"lo_{m}"), F.max(m).alias(f"hi_{m}")]
     for a, b in combinations(metrics, 2):
         aggs.append(F.covar_pop(a, b).alias(f"cov_{a}_{b}"))
     stats = values.agg(*aggs)
 
+    def varies(m: str) -> Column:
+        return F.col(f"lo_{m}") < F.col(f"hi_{m}")
+
     def corr(a: str, b: str) -> Column:
         if a == b:
-            return F.when(F.col(f"sd_{a}") > 0, F.lit(1.0)).otherwise(F.lit(0.0))
+            return F.when(varies(a), F.lit(1.0)).otherwise(F.lit(0.0))
         key = f"cov_{a}_{b}" if metrics.index(a) < metrics.index(b) else f"cov_{b}_{a}"
         den = F.col(f"sd_{a}") * F.col(f"sd_{b}")
-        return F.coalesce(F.when(den > 0, F.col(key) / den), F.lit(0.0))
+        return F.coalesce(F.when(varies(a) & varies(b) & (den > 0), F.col(key) / den), F.lit(0.0))
 
     cells = [F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), corr(a, b).alias("corr")) for a in metrics for b in metrics]
     return stats.select(F.explode(F.array(*cells)).alias("c")).select("c.metric_a", "c.metric_b", "c.corr")
