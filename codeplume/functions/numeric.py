@@ -25,6 +25,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_name(name: str) -> str:
+    """A column name quoted for use inside a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# num() as one SQL expression over a text value {x}: rejected characters give
+# 0; otherwise the double value when it is finite (NaN, infinities and
+# malformed arrangements give 0).  Built with one parser call instead of a
+# chain of Column calls, which keeps query construction on the driver cheap.
+NUM_SQL = (
+    "CASE WHEN {x} RLIKE '[^0-9eE+.\\\\s-]' THEN 0D "
+    "WHEN abs(try_cast({x} AS DOUBLE)) < double('Infinity') THEN try_cast({x} AS DOUBLE) "
+    "ELSE 0D END"
+)
+
+
 def num(c: Column | str) -> Column:
     """Double value of a text cell that is a plain decimal number; 0.0 otherwise.
 
@@ -36,7 +52,9 @@ def num(c: Column | str) -> Column:
     match ``PLAIN_NUMBER`` while avoiding a capturing regular expression per
     cell.
     """
-    text = _col(c).cast("string")
+    if isinstance(c, str):
+        return F.expr(NUM_SQL.format(x=f"CAST({sql_name(c)} AS STRING)"))
+    text = c.cast("string")
     value = F.when(~text.rlike(NON_NUMBER_CHAR), text.try_cast("double"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(_INF))
     return F.when(finite, value).otherwise(F.lit(0.0))

@@ -1,7 +1,10 @@
 """Path expressions: separator and prefix normalisation, directories, levels.
 
-Every function here maps ``Column -> Column`` and stays inside Spark's
+Every function here maps a column to a column and stays inside Spark's
 built-in expression set, so it runs in whole-stage codegen on the executors.
+Given a column *name*, the expression is written as one SQL expression
+(``F.expr``), which costs a single parser call on the driver; given a
+``Column``, it is built from Column operations.
 
 Paths in the inputs are absolute build-agent paths.  A few are written with
 two-character ``\\\\`` separators or as Windows paths with single
@@ -14,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from codeplume.functions.numeric import sql_name
+
 # Workspace prefix of the build agents that produced the exports; stripped
 # from the front of every path so that reports show repository-relative paths.
 DEFAULT_PREFIX = "/var/ci/workspace/monorepo/"
@@ -26,6 +31,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _prefix(prefix: str | None) -> str:
+    p = (prefix or "").replace("\\", "/")
+    return "" if p == "/" else p
+
+
 def normalize_path(c: Column | str, prefix: str | None = DEFAULT_PREFIX) -> Column:
     """Normalised path text.
 
@@ -34,22 +48,31 @@ def normalize_path(c: Column | str, prefix: str | None = DEFAULT_PREFIX) -> Colu
     written with ``/``) is removed once.  An empty prefix or ``/`` strips
     nothing.
     """
-    s = F.coalesce(_col(c).cast("string"), F.lit(""))
+    p = _prefix(prefix)
+    if isinstance(c, str):
+        s = f"replace(replace(coalesce(CAST({sql_name(c)} AS STRING), ''), '\\\\\\\\', '/'), '\\\\', '/')"
+        if not p:
+            return F.expr(s)
+        return F.expr(f"CASE WHEN startswith({s}, {_sql_literal(p)}) THEN substr({s}, {len(p) + 1}) ELSE {s} END")
+    s = F.coalesce(c.cast("string"), F.lit(""))
     s = F.replace(s, F.lit("\\\\"), F.lit("/"))
     s = F.replace(s, F.lit("\\"), F.lit("/"))
-    p = (prefix or "").replace("\\", "/")
-    if p and p != "/":
+    if p:
         s = F.when(s.startswith(p), F.substring(s, len(p) + 1, _TO_END)).otherwise(s)
     return s
 
 
 def strip_outer_slashes(c: Column | str) -> Column:
     """The text with all leading and trailing ``/`` removed."""
-    return F.btrim(_col(c), F.lit("/"))
+    if isinstance(c, str):
+        return F.expr(f"btrim({sql_name(c)}, '/')")
+    return F.btrim(c, F.lit("/"))
 
 
 def path_parts(c: Column | str) -> Column:
     """``array<string>``: the path split at every ``/`` after stripping outer ``/``."""
+    if isinstance(c, str):
+        return F.expr(f"split(btrim({sql_name(c)}, '/'), '/')")
     return F.split(strip_outer_slashes(c), "/")
 
 
@@ -60,9 +83,13 @@ def directory_of(c: Column | str) -> Column:
     ``/`` stripped; ``''`` when the path has no ``/``.  Only paths that
     contain a run of slashes pay for a regular expression.
     """
-    f = _col(c)
-    last = F.substring_index(f, "/", -1)
-    head = F.when(f.contains("/"), f.substr(F.lit(1), F.length(f) - F.length(last) - 1)).otherwise(F.lit(""))
+    if isinstance(c, str):
+        f = sql_name(c)
+        head = f"CASE WHEN contains({f}, '/') THEN substr({f}, 1, length({f}) - length(substring_index({f}, '/', -1)) - 1) ELSE '' END"
+        collapsed = f"CASE WHEN contains({head}, '//') THEN regexp_replace({head}, '/+', '/') ELSE {head} END"
+        return F.expr(f"btrim({collapsed}, '/')")
+    last = F.substring_index(c, "/", -1)
+    head = F.when(c.contains("/"), c.substr(F.lit(1), F.length(c) - F.length(last) - 1)).otherwise(F.lit(""))
     collapsed = F.when(head.contains("//"), F.regexp_replace(head, "/+", "/")).otherwise(head)
     return strip_outer_slashes(collapsed)
 
@@ -73,8 +100,10 @@ def is_hidden(c: Column | str) -> Column:
     Such a part is either the first one or follows a ``/``, so the test is a
     prefix and a substring check.
     """
-    f = _col(c)
-    return f.startswith(".") | f.contains("/.")
+    if isinstance(c, str):
+        f = sql_name(c)
+        return F.expr(f"(startswith({f}, '.') OR contains({f}, '/.'))")
+    return c.startswith(".") | c.contains("/.")
 
 
 def top_directory(c: Column | str) -> Column:
@@ -82,16 +111,23 @@ def top_directory(c: Column | str) -> Column:
 
     An absolute path therefore has top directory ``root``.
     """
-    head = F.substring_index(_col(c), "/", 1)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN substring_index({sql_name(c)}, '/', 1) = '' THEN 'root' ELSE substring_index({sql_name(c)}, '/', 1) END")
+    head = F.substring_index(c, "/", 1)
     return F.when(head == "", F.lit("root")).otherwise(head)
 
 
 def path_depth(c: Column | str) -> Column:
     """Number of non-empty parts after stripping outer ``/``."""
+    if isinstance(c, str):
+        return F.expr(f"size(filter(split(btrim({sql_name(c)}, '/'), '/'), p -> p != ''))")
     return F.size(F.filter(path_parts(c), lambda part: part != ""))
 
 
 def level_columns(c: Column | str, count: int = 16, name: str = "Level") -> list[Column]:
     """``count`` columns ``Level0..``: the path parts in order, ``''`` when absent."""
+    if isinstance(c, str):
+        parts = f"split(btrim({sql_name(c)}, '/'), '/')"
+        return [F.expr(f"coalesce(get({parts}, {i}), '')").alias(f"{name}{i}") for i in range(count)]
     parts = path_parts(c)
     return [F.coalesce(F.get(parts, i), F.lit("")).alias(f"{name}{i}") for i in range(count)]

@@ -43,28 +43,24 @@ def covered_length(
     intervals are ignored.  Returns ``keys + [covered]``; keys without a
     non-empty interval are absent.
     """
-    w = F.lit(bucket_tokens).cast("bigint")
-    b, e = F.col(start), F.col(end)
+    k = [f"`{c}`" for c in keys]
+    w = int(bucket_tokens)
     pieces = (
-        intervals.where(e > b)
-        .select(
-            *keys,
-            b.alias("_b"),
-            e.alias("_e"),
-            F.explode(F.sequence(F.floor(b / w), F.floor((e - 1) / w))).alias("_bucket"),
-        )
-        .select(
-            *keys,
-            "_bucket",
-            F.greatest(F.col("_b"), F.col("_bucket") * w).alias("_pb"),
-            F.least(F.col("_e"), (F.col("_bucket") + 1) * w).alias("_pe"),
+        intervals.where(f"`{end}` > `{start}`")
+        .selectExpr(
+            *k,
+            f"`{start}` AS _b",
+            f"`{end}` AS _e",
+            f"explode(sequence(floor(`{start}` / {w}), floor((`{end}` - 1) / {w}))) AS _bucket",
         )
+        .selectExpr(*k, "_bucket", f"greatest(_b, _bucket * {w}) AS _pb", f"least(_e, (_bucket + 1) * {w}) AS _pe")
     )
     starts = pieces.groupBy(*keys, "_bucket", "_pb").agg(F.max("_pe").alias("_pe"))
     before = Window.partitionBy(*keys, "_bucket").orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max("_pe").over(before)
-    gain = F.greatest(F.lit(0).cast("bigint"), F.col("_pe") - F.greatest(F.col("_pb"), F.coalesce(reach, F.col("_pb"))))
-    return starts.select(*keys, gain.alias("_gain")).groupBy(*keys).agg(F.sum("_gain").alias("covered"))
+    gain = F.expr("greatest(CAST(0 AS BIGINT), _pe - greatest(_pb, coalesce(_reach, _pb)))")
+    measured = starts.select(*keys, "_pb", "_pe", reach.alias("_reach")).select(*keys, gain.alias("_gain"))
+    return measured.groupBy(*keys).agg(F.sum("_gain").alias("covered"))
 
 
 def occurrences(duplications: DataFrame) -> DataFrame:
@@ -73,18 +69,12 @@ def occurrences(duplications: DataFrame) -> DataFrame:
     Missing ``tokens`` or ``begintoken`` read as 0; ``lines`` stays as given
     (null when missing) so that length filters reach the scan.
     """
-    return duplications.select(
-        "report",
-        F.col("lines").cast("bigint").alias("lines"),
-        F.coalesce(F.col("tokens"), F.lit(0)).cast("bigint").alias("tokens"),
-        F.explode("file").alias("o"),
-    ).select(
+    return duplications.selectExpr(
         "report",
-        F.col("o.path").alias("path"),
-        "lines",
-        "tokens",
-        F.coalesce(F.col("o.begintoken"), F.lit(0)).cast("bigint").alias("begintoken"),
-    )
+        "CAST(lines AS BIGINT) AS lines",
+        "CAST(coalesce(tokens, 0) AS BIGINT) AS tokens",
+        "explode(file) AS o",
+    ).selectExpr("report", "o.path AS path", "lines", "tokens", "CAST(coalesce(o.begintoken, 0) AS BIGINT) AS begintoken")
 
 
 def clone_tokens(
@@ -102,21 +92,16 @@ def clone_tokens(
     total 0.  Columns: ``report, path, total_tokens, clone_tokens``.
     """
     occ = occurrences(duplications)
-    listed = files.select(
-        "report",
-        "path",
-        F.coalesce(F.col("totalNumberOfTokens"), F.lit(0)).cast("bigint").alias("t"),
-        F.lit(0).cast("bigint").alias("c"),
+    listed = files.selectExpr(
+        "report", "path", "CAST(coalesce(totalNumberOfTokens, 0) AS BIGINT) AS t", "CAST(0 AS BIGINT) AS c"
     )
-    registered = occ.select("report", "path", F.lit(0).cast("bigint").alias("t"), F.lit(0).cast("bigint").alias("c"))
+    registered = occ.selectExpr("report", "path", "CAST(0 AS BIGINT) AS t", "CAST(0 AS BIGINT) AS c")
     # Written on the raw column so the scan can skip row groups by statistics;
     # a missing line count (read as 0) never qualifies while min_lines > 0.
-    long_enough = F.col("lines") >= min_lines if min_lines > 0 else F.lit(True)
-    intervals = occ.where(long_enough).select(
-        "report", "path", F.col("begintoken").alias("b"), (F.col("begintoken") + F.col("tokens")).alias("e")
-    )
-    covered = covered_length(intervals, ["report", "path"], bucket_tokens=bucket_tokens).select(
-        "report", "path", F.lit(0).cast("bigint").alias("t"), F.col("covered").alias("c")
+    long_enough = f"lines >= {int(min_lines)}" if min_lines > 0 else "true"
+    intervals = occ.where(long_enough).selectExpr("report", "path", "begintoken AS b", "begintoken + tokens AS e")
+    covered = covered_length(intervals, ["report", "path"], bucket_tokens=bucket_tokens).selectExpr(
+        "report", "path", "CAST(0 AS BIGINT) AS t", "covered AS c"
     )
     return (
         listed.unionByName(registered)

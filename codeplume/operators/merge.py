@@ -46,8 +46,8 @@ NUMERIC_METRICS = ENTITY_MERGE_COLUMNS + CLONE_COLUMNS
 
 def entity_file_rows(entities: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """Entity rows whose Kind contains ``File``: normalised ``File`` and the merge columns."""
-    files = entities.where(F.col("Kind").contains("File"))
-    return files.select(normalize_path("File", prefix).alias("File"), *[F.col(c) for c in ENTITY_MERGE_COLUMNS])
+    files = entities.where("contains(Kind, 'File')")
+    return files.select(normalize_path("File", prefix).alias("File"), *ENTITY_MERGE_COLUMNS)
 
 
 def merged_rows(file_rows: DataFrame, ratio: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def numeric_merged_rows(file_rows: DataFrame, ratio: DataFrame) -> DataFrame:
 
 def risk_score() -> F.Column:
     """``0.4*AvgCyclomatic + 0.3*AvgEssential + 0.3*PmdCloneRatio`` over numeric columns."""
-    return F.lit(0.4) * F.col("AvgCyclomatic") + F.lit(0.3) * F.col("AvgEssential") + F.lit(0.3) * F.col("PmdCloneRatio")
+    return F.expr("0.4D * AvgCyclomatic + 0.3D * AvgEssential + 0.3D * PmdCloneRatio")
 
 
 def merged_by_file(file_rows: DataFrame, ratio: DataFrame) -> DataFrame:
@@ -79,21 +79,20 @@ def merged_by_file(file_rows: DataFrame, ratio: DataFrame) -> DataFrame:
     over the merged rows), ``loc_x_comment`` and ``loc_x_clone`` (sums of
     ``CountLineCode`` times comment ratio / clone ratio).
     """
-    entity = file_rows.groupBy("File").agg(
+    values = file_rows.select("File", *[num(c).alias(c) for c in ENTITY_MERGE_COLUMNS])
+    entity = values.groupBy("File").agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.sum(num(c)).alias(f"_{c}") for c in ENTITY_MERGE_COLUMNS],
-        F.sum(num("CountLineCode") * num("RatioCommentToCode")).alias("_loc_x_comment"),
+        *[F.sum(c).alias(f"_{c}") for c in ENTITY_MERGE_COLUMNS],
+        F.expr("sum(CountLineCode * RatioCommentToCode)").alias("_loc_x_comment"),
     )
-    clone = ratio.select("File", *[F.col(c).cast("double").alias(f"_{c}") for c in CLONE_COLUMNS])
+    clone = ratio.selectExpr("File", *[f"CAST({c} AS DOUBLE) AS _{c}" for c in CLONE_COLUMNS])
     j = entity.join(clone, "File", "full_outer")
-    rows = F.greatest(F.coalesce(F.col("_n"), F.lit(0)), F.lit(1)).cast("bigint")
-    ent = {c: F.coalesce(F.col(f"_{c}"), F.lit(0.0)) for c in ENTITY_MERGE_COLUMNS}
-    cl = {c: F.coalesce(F.col(f"_{c}"), F.lit(0.0)) for c in CLONE_COLUMNS}
-    return j.select(
+    rows = "CAST(greatest(coalesce(_n, 0), 1) AS BIGINT)"
+    return j.selectExpr(
         "File",
-        rows.alias("rows"),
-        *[ent[c].alias(c) for c in ENTITY_MERGE_COLUMNS],
-        *[(cl[c] * rows).alias(c) for c in CLONE_COLUMNS],
-        F.coalesce(F.col("_loc_x_comment"), F.lit(0.0)).alias("loc_x_comment"),
-        (ent["CountLineCode"] * cl["PmdCloneRatio"]).alias("loc_x_clone"),
+        f"{rows} AS rows",
+        *[f"coalesce(_{c}, 0D) AS {c}" for c in ENTITY_MERGE_COLUMNS],
+        *[f"coalesce(_{c}, 0D) * {rows} AS {c}" for c in CLONE_COLUMNS],
+        "coalesce(_loc_x_comment, 0D) AS loc_x_comment",
+        "coalesce(_CountLineCode, 0D) * coalesce(_PmdCloneRatio, 0D) AS loc_x_clone",
     )

@@ -13,7 +13,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from codeplume.functions.numeric import ratio_or_zero
+from codeplume.functions.numeric import ratio_or_zero, sql_name
 
 # Box-plot quantiles.
 QUARTILES = [0.25, 0.5, 0.75]
@@ -196,30 +196,38 @@ def pearson_matrix(values: DataFrame, metrics: list[str]) -> DataFrame:
 
     One aggregate computes every population covariance and standard deviation
     (one-pass moments, map-side combined) and each metric's min and max; the
-    square matrix is then unpacked into ``metric_a, metric_b, corr`` rows.  A
-    metric is constant (correlation undefined, reported as 0) exactly when
-    its min equals its max; merged moment sums can leave a tiny non-zero
-    variance for such a column, so the variance is not used for that test.
+    square matrix is then unpacked into ``metric_a, metric_b, corr`` rows with
+    ``stack``.  A metric is constant (correlation undefined, reported as 0)
+    exactly when its min equals its max; merged moment sums can leave a tiny
+    non-zero variance for such a column, so the variance is not used for that
+    test.
     """
+    names = {m: sql_name(m) for m in metrics}
     aggs = []
-    for m in metrics:
-        aggs += [F.stddev_pop(m).alias(f"sd_{m}"), F.min(m).alias(f"lo_{m}"), F.max(m).alias(f"hi_{m}")]
-    for a, b in combinations(metrics, 2):
-        aggs.append(F.covar_pop(a, b).alias(f"cov_{a}_{b}"))
-    stats = values.agg(*aggs)
-
-    def varies(m: str) -> Column:
-        return F.col(f"lo_{m}") < F.col(f"hi_{m}")
-
-    def corr(a: str, b: str) -> Column:
-        if a == b:
-            return F.when(varies(a), F.lit(1.0)).otherwise(F.lit(0.0))
-        key = f"cov_{a}_{b}" if metrics.index(a) < metrics.index(b) else f"cov_{b}_{a}"
-        den = F.col(f"sd_{a}") * F.col(f"sd_{b}")
-        return F.coalesce(F.when(varies(a) & varies(b) & (den > 0), F.col(key) / den), F.lit(0.0))
-
-    cells = [F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), corr(a, b).alias("corr")) for a in metrics for b in metrics]
-    return stats.select(F.explode(F.array(*cells)).alias("c")).select("c.metric_a", "c.metric_b", "c.corr")
+    for i, m in enumerate(metrics):
+        aggs += [
+            F.expr(f"stddev_pop({names[m]})").alias(f"sd{i}"),
+            F.expr(f"min({names[m]}) < max({names[m]})").alias(f"varies{i}"),
+        ]
+    for i, j in combinations(range(len(metrics)), 2):
+        aggs.append(F.expr(f"covar_pop({names[metrics[i]]}, {names[metrics[j]]})").alias(f"cov{i}_{j}"))
+    moments = values.agg(*aggs)
+
+    def corr(i: int, j: int) -> str:
+        if i == j:
+            return f"CASE WHEN varies{i} THEN 1D ELSE 0D END"
+        lo, hi = min(i, j), max(i, j)
+        return (
+            f"CASE WHEN varies{i} AND varies{j} AND sd{i} * sd{j} > 0 "
+            f"THEN cov{lo}_{hi} / (sd{i} * sd{j}) ELSE 0D END"
+        )
+
+    def label(m: str) -> str:
+        return "'" + m.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    n = len(metrics)
+    cells = ", ".join(f"{label(metrics[i])}, {label(metrics[j])}, {corr(i, j)}" for i in range(n) for j in range(n))
+    return moments.select(F.expr(f"stack({n * n}, {cells}) AS (metric_a, metric_b, corr)"))
 
 
 def control_limits(values: DataFrame, x: str, sigmas: float = 2.0) -> DataFrame:

@@ -93,15 +93,13 @@ def summary_of(m: Merge) -> DataFrame:
 
 def directory_metrics_of(m: Merge) -> DataFrame:
     """Per top directory: sums and means over its merged rows (unmatched sides as 0)."""
-    per = m.by_file().withColumn("dir1", top_directory("File"))
-    aggs: list[Column] = [F.sum("rows").alias("_rows")]
-    aggs += [F.sum(c).alias(c) for c in DIRECTORY_FIGURES]
-    by_dir = per.groupBy("dir1").agg(*aggs)
+    per = m.by_file().select(top_directory("File").alias("dir1"), "rows", *DIRECTORY_FIGURES)
+    by_dir = per.groupBy("dir1").agg(F.sum("rows").alias("_rows"), *[F.sum(c).alias(c) for c in DIRECTORY_FIGURES])
     figures = [
-        (F.col(c) if how == "sum" else ratio_or_zero(F.col(c), F.col("_rows"))).cast("double").alias(c)
+        f"CAST({c} AS DOUBLE) AS {c}" if how == "sum" else f"CASE WHEN _rows > 0 THEN {c} / _rows ELSE 0D END AS {c}"
         for c, how in DIRECTORY_FIGURES.items()
     ]
-    return by_dir.select("dir1", *figures)
+    return by_dir.selectExpr("dir1", *figures)
 
 
 def _long_form(wide: DataFrame, figures: list[str]) -> DataFrame:

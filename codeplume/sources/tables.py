@@ -80,9 +80,42 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+# Parquet schemas already inferred in this process, by local path and file
+# state; a changed file (size or modification time) is inferred again.
+_SCHEMAS: dict[tuple, T.StructType] = {}
+
+
+def _local_state(path: str) -> tuple | None:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or not os.path.exists(local):
+        return None
+    st = os.stat(local)
+    if os.path.isdir(local):
+        parts = sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in os.scandir(local) if e.is_file())
+        return (local, st.st_mtime_ns, tuple(parts))
+    return (local, st.st_size, st.st_mtime_ns)
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table, reusing the schema inferred earlier for an unchanged local table.
+
+    Schema inference reads file footers on the driver; for a table read by
+    many reports in one session, doing it once keeps report construction
+    cheap.  Remote paths are always inferred.
+    """
+    state = _local_state(path)
+    schema = _SCHEMAS.get(state) if state else None
+    if schema is not None:
+        return spark.read.schema(schema).parquet(path)
+    df = spark.read.parquet(path)
+    if state:
+        _SCHEMAS[state] = df.schema
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(folder, name))
+    return read_parquet(spark, table_path(folder, name))
 
 
 def conform_entities(df: DataFrame) -> DataFrame:
@@ -91,13 +124,15 @@ def conform_entities(df: DataFrame) -> DataFrame:
     Absent optional columns become typed nulls, extra columns are kept after
     the known ones.  Decided on the schema at plan time, so it costs no job.
     """
-    present = set(df.columns)
-    known = [
-        (F.col(c).cast("string") if c in present else F.lit(None).cast("string")).alias(c)
-        for c in ENTITY_COLUMNS
-    ]
-    extra = [F.col(c) for c in df.columns if c not in ENTITY_COLUMNS]
-    return df.select(*known, *extra)
+    types = dict(df.dtypes)
+
+    def known(c: str) -> str:
+        if c not in types:
+            return f"CAST(NULL AS STRING) AS `{c}`"
+        return f"`{c}`" if types[c] == "string" else f"CAST(`{c}` AS STRING) AS `{c}`"
+
+    extra = [f"`{c}`" for c in df.columns if c not in ENTITY_COLUMNS]
+    return df.selectExpr(*[known(c) for c in ENTITY_COLUMNS], *extra)
 
 
 def require_columns(df: DataFrame, required: list[str], table: str) -> None:

@@ -3,6 +3,8 @@
 import math
 import re
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -65,9 +67,11 @@ def py_depth(f):
     return len([p for p in f.strip("/").split("/") if p])
 
 
-def test_num_cases(spark):
+@pytest.mark.parametrize("as_name", [True, False])
+def test_num_cases(spark, as_name):
     df = spark.createDataFrame([(k,) for k in NUM_CASES], "s string")
-    got = {r["s"]: r["v"] for r in df.select("s", num("s").alias("v")).collect()}
+    arg = "s" if as_name else F.col("s")
+    got = {r["s"]: r["v"] for r in df.select("s", num(arg).alias("v")).collect()}
     assert got == NUM_CASES
 
 
@@ -75,8 +79,8 @@ def test_num_cases(spark):
 @given(st.lists(st.text(alphabet="0123456789+-.eEdx ,\t", max_size=7), min_size=1, max_size=40))
 def test_num_matches_plain_number_rule(spark, cells):
     df = spark.createDataFrame([(c,) for c in cells], "s string")
-    for row in df.select("s", num("s").alias("v")).collect():
-        assert row["v"] == plain_number(row["s"]), row["s"]
+    for row in df.select("s", num("s").alias("v"), num(F.col("s")).alias("w")).collect():
+        assert row["v"] == plain_number(row["s"]) == row["w"], row["s"]
 
 
 PATHS = [
@@ -98,16 +102,17 @@ PATHS = [
 ]
 
 
-def _check_paths(spark, paths):
+def _check_paths(spark, paths, as_name=True):
     df = spark.createDataFrame([(p,) for p in paths], "p string")
-    f = normalize_path("p", PREFIX)
+    arg = (lambda n: n) if as_name else F.col
+    f = normalize_path(arg("p"), PREFIX)
     rows = df.select("p", f.alias("f")).select(
         "p",
         "f",
-        directory_of("f").alias("dir"),
-        is_hidden("f").alias("hidden"),
-        top_directory("f").alias("dir1"),
-        path_depth("f").alias("depth"),
+        directory_of(arg("f")).alias("dir"),
+        is_hidden(arg("f")).alias("hidden"),
+        top_directory(arg("f")).alias("dir1"),
+        path_depth(arg("f")).alias("depth"),
     ).collect()
     for r in rows:
         f = py_normalize(r["p"])
@@ -118,26 +123,31 @@ def _check_paths(spark, paths):
         assert r["depth"] == py_depth(f), f
 
 
-def test_path_helpers_on_odd_paths(spark):
-    _check_paths(spark, PATHS)
+@pytest.mark.parametrize("as_name", [True, False])
+def test_path_helpers_on_odd_paths(spark, as_name):
+    _check_paths(spark, PATHS, as_name)
 
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(alphabet="ab./\\", max_size=10), min_size=1, max_size=30))
 def test_path_helpers_match_rules(spark, paths):
-    _check_paths(spark, paths)
+    _check_paths(spark, paths, True)
+    _check_paths(spark, paths, False)
 
 
 def test_prefix_only_stripped_once_and_backslash_prefix(spark):
-    df = spark.createDataFrame([("/a/b/c",), ("/ab/c",), ("x/a/b/c",)], "p string")
-    got = [r[0] for r in df.select(normalize_path("p", "\\a\\b")).collect()]
-    assert got == ["/c", "/ab/c", "x/a/b/c"]
-    assert [r[0] for r in df.select(normalize_path("p", "/")).collect()] == ["/a/b/c", "/ab/c", "x/a/b/c"]
+    df = spark.createDataFrame([("/a/b/c",), ("/ab/c",), ("x/a/b/c",), ("/it's/x",)], "p string")
+    for arg in ("p", F.col("p")):
+        got = [r[0] for r in df.select(normalize_path(arg, "\\a\\b")).collect()]
+        assert got == ["/c", "/ab/c", "x/a/b/c", "/it's/x"]
+        assert [r[0] for r in df.select(normalize_path(arg, "/")).collect()] == ["/a/b/c", "/ab/c", "x/a/b/c", "/it's/x"]
+        assert [r[0] for r in df.select(normalize_path(arg, "/it's")).collect()][3] == "/x"
 
 
-def test_level_columns(spark):
+@pytest.mark.parametrize("as_name", [True, False])
+def test_level_columns(spark, as_name):
     df = spark.createDataFrame([("/a/b/c.c",), ("x",), ("/" + "/".join(f"d{i}" for i in range(20)),)], "p string")
-    rows = df.select(*level_columns("p", 16)).collect()
+    rows = df.select(*level_columns("p" if as_name else F.col("p"), 16)).collect()
     assert list(rows[0])[:4] == ["a", "b", "c.c", ""]
     assert list(rows[1])[:2] == ["x", ""]
     assert list(rows[2]) == [f"d{i}" for i in range(16)]
