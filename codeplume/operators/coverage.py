@@ -30,18 +30,19 @@ MIN_LINES = 10
 BUCKET_TOKENS = 1 << 14
 
 
-def covered_length(
+def coverage_gains(
     intervals: DataFrame,
     keys: list[str],
     start: str = "b",
     end: str = "e",
     bucket_tokens: int = BUCKET_TOKENS,
 ) -> DataFrame:
-    """Per key, the number of integers in the union of ``[start, end)``.
+    """Disjoint pieces of the union of ``[start, end)`` per key: ``keys + [covered]``.
 
-    ``intervals`` has the key columns and bigint ``start``/``end``; empty
-    intervals are ignored.  Returns ``keys + [covered]``; keys without a
-    non-empty interval are absent.
+    Every row is the number of new positions one interval start adds within
+    its token bucket; summed per key they give the size of the union.  Callers
+    that aggregate per key anyway add them into that aggregation directly,
+    which saves a shuffle.
     """
     k = [f"`{c}`" for c in keys]
     w = int(bucket_tokens)
@@ -59,8 +60,24 @@ def covered_length(
     before = Window.partitionBy(*keys, "_bucket").orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
     reach = F.max("_pe").over(before)
     gain = F.expr("greatest(CAST(0 AS BIGINT), _pe - greatest(_pb, coalesce(_reach, _pb)))")
-    measured = starts.select(*keys, "_pb", "_pe", reach.alias("_reach")).select(*keys, gain.alias("_gain"))
-    return measured.groupBy(*keys).agg(F.sum("_gain").alias("covered"))
+    return starts.select(*keys, "_pb", "_pe", reach.alias("_reach")).select(*keys, gain.alias("covered"))
+
+
+def covered_length(
+    intervals: DataFrame,
+    keys: list[str],
+    start: str = "b",
+    end: str = "e",
+    bucket_tokens: int = BUCKET_TOKENS,
+) -> DataFrame:
+    """Per key, the number of integers in the union of ``[start, end)``.
+
+    ``intervals`` has the key columns and bigint ``start``/``end``; empty
+    intervals are ignored.  Returns ``keys + [covered]``; keys without a
+    non-empty interval are absent.
+    """
+    pieces = coverage_gains(intervals, keys, start, end, bucket_tokens)
+    return pieces.groupBy(*keys).agg(F.sum("covered").alias("covered"))
 
 
 def occurrences(duplications: DataFrame) -> DataFrame:
@@ -100,7 +117,7 @@ def clone_tokens(
     # a missing line count (read as 0) never qualifies while min_lines > 0.
     long_enough = f"lines >= {int(min_lines)}" if min_lines > 0 else "true"
     intervals = occ.where(long_enough).selectExpr("report", "path", "begintoken AS b", "begintoken + tokens AS e")
-    covered = covered_length(intervals, ["report", "path"], bucket_tokens=bucket_tokens).selectExpr(
+    covered = coverage_gains(intervals, ["report", "path"], bucket_tokens=bucket_tokens).selectExpr(
         "report", "path", "CAST(0 AS BIGINT) AS t", "covered AS c"
     )
     return (

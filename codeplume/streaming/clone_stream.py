@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from codeplume.functions.paths import DEFAULT_PREFIX
-from codeplume.operators.coverage import BUCKET_TOKENS, MIN_LINES, clone_ratio, covered_length, occurrences
+from codeplume.operators.coverage import BUCKET_TOKENS, MIN_LINES, clone_ratio, coverage_gains, occurrences
 from codeplume.session import fresh_folder
 from codeplume.sources import tables
 from codeplume.streaming.common import read_latest, read_table_stream, run_available, versioned_writer
@@ -88,7 +88,7 @@ def finish(state: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """Per-file clone table from the current state (a batch over the state rows)."""
     totals = state.where(F.col("bucket").isNull()).select("report", "path", F.col("total").alias("t"), F.lit(0).cast("bigint").alias("c"))
     intervals = state.where(F.col("bucket").isNotNull()).select("report", "path", F.col("start").alias("b"), F.col("end").alias("e"))
-    covered = covered_length(intervals, ["report", "path"]).select(
+    covered = coverage_gains(intervals, ["report", "path"]).select(
         "report", "path", F.lit(0).cast("bigint").alias("t"), F.col("covered").alias("c")
     )
     tokens = totals.unionByName(covered).groupBy("report", "path").agg(
