@@ -41,6 +41,11 @@ NUM_SQL = (
 )
 
 
+def num_sql(name: str) -> str:
+    """``num`` of column ``name`` as SQL expression text."""
+    return NUM_SQL.format(x=f"CAST({sql_name(name)} AS STRING)")
+
+
 def num(c: Column | str) -> Column:
     """Double value of a text cell that is a plain decimal number; 0.0 otherwise.
 
@@ -53,7 +58,7 @@ def num(c: Column | str) -> Column:
     cell.
     """
     if isinstance(c, str):
-        return F.expr(NUM_SQL.format(x=f"CAST({sql_name(c)} AS STRING)"))
+        return F.expr(num_sql(c))
     text = c.cast("string")
     value = F.when(~text.rlike(NON_NUMBER_CHAR), text.try_cast("double"))
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(_INF))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeplume.functions.numeric import num, percent, truncate_to_long
+from codeplume.functions.numeric import num, num_sql, percent, truncate_to_long
 from codeplume.functions.paths import (
     DEFAULT_PREFIX,
     directory_of,
@@ -30,12 +30,13 @@ KIND_SPLITS = ["File", "Function", "Class"]
 
 
 def normalized_entities(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
-    """Every entity row with ``File`` and ``LongName`` normalised, all else unchanged."""
+    """Every entity row with ``File`` and ``LongName`` normalised, all else unchanged.
+
+    The known export columns come first; further columns of the export are
+    kept after them as they are.
+    """
     und = tables.conform_entities(und)
-    cols = [
-        normalize_path(c, prefix).alias(c) if c in ("File", "LongName") else F.col(c)
-        for c in tables.ENTITY_COLUMNS
-    ]
+    cols = [normalize_path(c, prefix).alias(c) if c in ("File", "LongName") else F.col(c) for c in und.columns]
     return und.select(*cols)
 
 
@@ -47,8 +48,9 @@ def file_rows(und: DataFrame) -> DataFrame:
 def kind_split_of(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """One row per (entity row, split it belongs to), with a leading ``split`` column."""
     norm = normalized_entities(und, prefix)
-    splits = F.filter(F.array(*[F.lit(k) for k in KIND_SPLITS]), lambda k: F.col("Kind").contains(k))
-    return norm.select(F.explode(splits).alias("split"), *tables.ENTITY_COLUMNS)
+    splits = ", ".join(f"CASE WHEN contains(Kind, '{k}') THEN '{k}' END" for k in KIND_SPLITS)
+    exploded = norm.select(F.expr(f"explode(array({splits}))").alias("split"), *tables.ENTITY_COLUMNS)
+    return exploded.where("split IS NOT NULL")
 
 
 def split_table(und: DataFrame, word: str, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
@@ -90,6 +92,14 @@ def path_normalize_of(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> Da
 def file_metrics(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """Entity file rows with normalised ``File``, ``Kind`` and numeric metrics."""
     rows = file_rows(und)
+    if "RatioCommentToCountLine" in und.columns:
+        # An export that carries the comment-to-line ratio is used as written.
+        line_ratio = num("RatioCommentToCountLine")
+    else:
+        line_ratio = F.expr(
+            f"CASE WHEN ({num_sql('CountLine')}) != 0 "
+            f"THEN ({num_sql('CountLineComment')}) / ({num_sql('CountLine')}) * 100D ELSE 0D END"
+        )
     return rows.select(
         normalize_path("File", prefix).alias("File"),
         "Kind",
@@ -99,6 +109,7 @@ def file_metrics(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFra
         num("RatioCommentToCode").alias("RatioCommentToCode"),
         num("AvgCyclomatic").alias("AvgCyclomatic"),
         num("AvgEssential").alias("AvgEssential"),
+        line_ratio.alias("RatioCommentToCountLine"),
     )
 
 
@@ -124,7 +135,7 @@ def treemap_of(und: DataFrame, which: str, prefix: str | None = DEFAULT_PREFIX)
     """
     size_col, colour_col = TREEMAPS[which]
     m = file_metrics(und, prefix)
-    colour = F.col(colour_col) if colour_col else percent(F.col("CountLineComment"), F.col("CountLine"))
+    colour = F.col(colour_col or "RatioCommentToCountLine")
     return treemap_nodes(m, F.col("File"), F.col(size_col), colour)
 
 

@@ -76,7 +76,8 @@ class ReportConfig:
     Each source is a path (Parquet table, or the tool's CSV), ``None`` or a
     skip word.  Duplication reports are XML files or globs
     (``cpd_reports``), or the two element tables already extracted from
-    them (``cpd_tables``: files table, duplications table).
+    them (``cpd_tables``: files table, duplications table).  Output tables
+    are written as ``output_format``: ``parquet`` or ``csv`` (with header).
     """
 
     output: str
@@ -87,6 +88,7 @@ class ReportConfig:
     history: str | None = None
     prefix: str | None = DEFAULT_PREFIX
     max_level: int = DEFAULT_MAX_LEVEL
+    output_format: str = "parquet"
 
     @classmethod
     def for_folder(cls, folder: str, output: str, **overrides) -> "ReportConfig":
@@ -122,10 +124,13 @@ class ReportOutcome:
     exit_code: int
     warnings: list[str]
     status_path: str | None
+    output_format: str = "parquet"
 
     def status(self, spark: SparkSession) -> DataFrame:
         if self.status_path is None:
             return spark.createDataFrame([], STATUS_SCHEMA)
+        if self.output_format == "csv":
+            return spark.read.schema(STATUS_SCHEMA).option("header", True).csv(self.status_path)
         return spark.read.parquet(self.status_path)
 
 
@@ -153,6 +158,11 @@ class ReportJob:
                 self.warnings.append(f"PMD: skipped (not found): {files}, {dups}")
         else:
             self.cpd_paths = resolve.resolve_many(config.cpd_reports, "PMD", self.warnings)
+        if config.output_format not in ("parquet", "csv"):
+            raise ValueError(f"output_format must be parquet or csv, not {config.output_format!r}")
+        if not isinstance(config.max_level, int):
+            raise ValueError(f"max_level must be an integer, not {config.max_level!r}")
+        self._schemas: dict[str, T.StructType] = {}
         # Written tables reused by later tasks.
         self._normalized: str | None = None
         self._filtered: str | None = None
@@ -196,11 +206,18 @@ class ReportJob:
 
     def _write(self, df: DataFrame, name: str, outputs: list[str]) -> str:
         path = self._path(name)
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if self.config.output_format == "csv":
+            writer.option("header", True).csv(path)
+            self._schemas[path] = df.schema
+        else:
+            writer.parquet(path)
         outputs.append(path)
         return path
 
     def _read(self, path: str) -> DataFrame:
+        if self.config.output_format == "csv":
+            return self.spark.read.schema(self._schemas[path]).option("header", True).csv(path)
         return self.spark.read.parquet(path)
 
     # -- tasks ----------------------------------------------------------------------
@@ -231,8 +248,8 @@ class ReportJob:
         scratch = fresh_folder(self.spark, "cpd-elements")
         files.write.parquet(os.path.join(scratch, "files"))
         dups.write.parquet(os.path.join(scratch, "duplications"))
-        files = self._read(os.path.join(scratch, "files"))
-        dups = self._read(os.path.join(scratch, "duplications"))
+        files = self.spark.read.parquet(os.path.join(scratch, "files"))
+        dups = self.spark.read.parquet(os.path.join(scratch, "duplications"))
         if files.isEmpty() and dups.isEmpty():
             return "PMD completed (no records)"
         ratio = clone_plans.ratio_of(files, dups, self.config.prefix)
@@ -351,7 +368,7 @@ class ReportJob:
         for w in self.warnings:
             log.warning(w)
         if not self.has_any_source:
-            return ReportOutcome([], 1, self.warnings, None)
+            return ReportOutcome([], 1, self.warnings, None, self.config.output_format)
         has_und = bool(self.entities_path)
         results = [
             self._run_task("und", has_und, "UND skipped", self.task_und),
@@ -363,12 +380,11 @@ class ReportJob:
         ]
         rows = [(r.name, r.executed, r.success, len(r.outputs), r.message) for r in results]
         status = self.spark.createDataFrame(rows, STATUS_SCHEMA)
-        status_path = self._path(STATUS_TABLE)
-        status.coalesce(1).write.mode("overwrite").parquet(status_path)
+        status_path = self._write(status.coalesce(1), STATUS_TABLE, [])
         executed = [r for r in results if r.executed]
         failed = [r for r in executed if not r.success]
         exit_code = 1 if executed and len(failed) == len(executed) else 0
-        return ReportOutcome(results, exit_code, self.warnings, status_path)
+        return ReportOutcome(results, exit_code, self.warnings, status_path, self.config.output_format)
 
 
 def run_report(spark: SparkSession, config: ReportConfig) -> ReportOutcome:

@@ -152,3 +152,34 @@ def test_truncated_report_fails_pmd_task_without_writing(spark, tmp_path):
     status = status_rows(spark, outcome)
     assert status["pmd"][:2] == (True, False)
     assert not os.path.exists(out / "pmd")
+
+
+def test_csv_output_format_and_command_line(spark, tmp_path):
+    from codeplume.__main__ import main
+
+    und, cloc, cpd, hist = _inputs(tmp_path)
+    out = tmp_path / "csvout"
+    outcome = run_report(
+        spark,
+        ReportConfig(output=str(out), entities=und, linecounts=cloc, cpd_reports=cpd, history=hist, prefix=PREFIX, output_format="csv"),
+    )
+    status = status_rows(spark, outcome)
+    assert all(e and s for e, s, _ in status.values()), status
+    header = open([os.path.join(out / "summary_cloc", f) for f in os.listdir(out / "summary_cloc") if f.endswith(".csv")][0]).readline()
+    assert header.strip() == "CountLineCode,CountLineComment,CountLineBlank,Files"
+    code = main([und, "none", "-", str(tmp_path / "cli"), PREFIX, "--max-level", "1"])
+    assert code == 0
+    levels = {r["Level"] for r in spark.read.parquet(str(tmp_path / "cli" / "file_metrics_hierarchy" / "hierarchy")).collect()}
+    assert levels == {0, 1}
+    assert main(["none", "none", "none", str(tmp_path / "cli2")]) == 1
+
+
+def test_extra_export_columns_are_kept(spark):
+    from codeplume.plans import entities
+    from fixtures import entity_frame
+
+    und = entity_frame(spark).withColumn("RatioCommentToCountLine", F.lit("50"))
+    norm = entities.normalized_entities(und, PREFIX)
+    assert norm.columns[-1] == "RatioCommentToCountLine"
+    nodes = {r["id"]: r["colour"] for r in entities.treemap_of(norm, "line_comment", None).collect()}
+    assert nodes["core"] == 50.0
