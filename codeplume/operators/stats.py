@@ -26,24 +26,27 @@ CUMULATIVE_BUCKETS = 64
 
 
 def _box_from_quartiles(values: DataFrame, x: str, quart: Column) -> DataFrame:
-    """Whiskers and outliers of ``values[x]`` given a struct ``n, min, max, q``."""
+    """Box statistics of ``values[x]`` given a scalar struct with quartile array ``q``."""
     q1, q3 = quart["q"][0], quart["q"][2]
     iqr = q3 - q1
     low_fence = q1 - F.lit(1.5) * iqr
     high_fence = q3 + F.lit(1.5) * iqr
     v = F.col(x)
     agg = values.agg(
+        F.count(v).alias("n"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
         F.min(F.when(v >= low_fence, v)).alias("lower_whisker"),
         F.max(F.when(v <= high_fence, v)).alias("upper_whisker"),
         F.count(F.when((v < low_fence) | (v > high_fence), F.lit(1))).alias("outliers"),
     )
     return agg.select(
-        quart["n"].cast("bigint").alias("n"),
-        quart["min"].alias("min"),
+        F.col("n").cast("bigint").alias("n"),
+        "min",
         q1.alias("q1"),
         quart["q"][1].alias("median"),
         q3.alias("q3"),
-        quart["max"].alias("max"),
+        "max",
         "lower_whisker",
         "upper_whisker",
         F.col("outliers").cast("bigint").alias("outliers"),
@@ -57,18 +60,11 @@ def box_stats(values: DataFrame, x: str) -> DataFrame:
     quantiles interpolate linearly at ``p*(n-1)``; whiskers are the extreme
     values within 1.5 IQR of the quartiles; outliers lie beyond them.
 
-    Exact quantiles merge a value-to-count map per column; columns with very
-    many distinct values should use ``box_stats_approx``.
+    Quantiles come from ``quantiles`` (in one task below a checked number of
+    distinct values, distributed above it); ``box_stats_approx`` trades
+    exactness for a single pass with a fixed-size sketch.
     """
-    quart = values.select(
-        F.struct(
-            F.count(F.lit(1)).alias("n"),
-            F.min(x).alias("min"),
-            F.max(x).alias("max"),
-            F.percentile(F.col(x), F.array(*[F.lit(p) for p in QUARTILES])).alias("q"),
-        ).alias("s")
-    ).scalar()
-    return _box_from_quartiles(values, x, quart)
+    return _box_from_quartiles(values, x, quantiles(values, x, QUARTILES))
 
 
 def box_stats_approx(values: DataFrame, x: str, accuracy: int = 10000) -> DataFrame:
@@ -80,9 +76,6 @@ def box_stats_approx(values: DataFrame, x: str, accuracy: int = 10000) -> DataFr
     """
     quart = values.select(
         F.struct(
-            F.count(F.lit(1)).alias("n"),
-            F.min(x).alias("min"),
-            F.max(x).alias("max"),
             F.percentile_approx(F.col(x), [float(p) for p in QUARTILES], accuracy).cast("array<double>").alias("q"),
         ).alias("s")
     ).scalar()
@@ -135,7 +128,8 @@ def cumulative_counts(counts: DataFrame, x: str, weight: str, buckets: int = CUM
     buckets at approximate quantiles (a scalar subquery); each bucket gets its
     running sums in its own window partition, offset by the totals of the
     buckets before it (a table of at most ``buckets`` rows, broadcast).
-    Exact whatever the bucket cuts are.  Returns ``x, weight, cumulative``.
+    Exact whatever the bucket cuts are.  Returns ``x, weight, cumulative,
+    total`` (``total`` is the sum of all weights).
     """
     cuts = counts.select(
         F.percentile_approx(F.col(x), [i / buckets for i in range(1, buckets)], 1000).cast("array<double>").alias("c")
@@ -151,22 +145,80 @@ def cumulative_counts(counts: DataFrame, x: str, weight: str, buckets: int = CUM
         F.coalesce(
             F.sum("_t").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
+        F.sum("_t").over(Window.partitionBy()).alias("total"),
     )
     running = F.sum(weight).over(
         Window.partitionBy("_bucket").orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         bucketed.join(F.broadcast(offsets), "_bucket")
-        .select(x, weight, (running + F.col("_offset")).alias("cumulative"))
+        .select(x, weight, (running + F.col("_offset")).alias("cumulative"), "total")
     )
 
 
 def ecdf(values: DataFrame, x: str) -> DataFrame:
     """Exact empirical CDF: one row per distinct ``x`` with the share of rows ``<= x``."""
     counts = values.groupBy(x).agg(F.count(F.lit(1)).alias("_n"))
-    n = values.select(F.count(F.lit(1))).scalar()
     cum = cumulative_counts(counts, x, "_n")
-    return cum.select(x, (F.col("cumulative") / n).alias("ecdf"))
+    return cum.select(x, (F.col("cumulative") / F.col("total")).alias("ecdf"))
+
+
+def exact_quantiles(values: DataFrame, x: str, probs: list[float]) -> Column:
+    """Scalar subquery: struct ``n`` and ``q`` (array of the exact quantiles of ``x``).
+
+    Quantiles interpolate linearly between the order statistics at ranks
+    ``floor(p*(n-1))`` and ``ceil(p*(n-1))``, nulls ignored.  Computed without
+    gathering the values anywhere: rows are counted per distinct value, the
+    running counts come from ``cumulative_counts`` (parallel over range
+    buckets), and one aggregate picks the value whose rank range holds each
+    wanted rank.  Memory per task does not grow with the number of distinct
+    values, unlike a value-to-count map merged in a single task.
+    """
+    counts = values.where(F.col(x).isNotNull()).groupBy(x).agg(F.count(F.lit(1)).alias("_n"))
+    cum = cumulative_counts(counts, x, "_n").select(
+        F.col(x).cast("double").alias("_v"), (F.col("cumulative") - F.col("_n")).alias("_first"), F.col("cumulative").alias("_end"), "total"
+    )
+    picks = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("total") - 1)
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            hit = (F.col("_first") <= rank) & (rank < F.col("_end"))
+            picks.append(F.max(F.when(hit, F.col("_v"))).alias(f"{side}{i}"))
+    picked = cum.agg(F.max("total").alias("n"), *picks)
+    qs = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        frac = pos - F.floor(pos)
+        qs.append(F.col(f"lo{i}") + frac * (F.col(f"hi{i}") - F.col(f"lo{i}")))
+    return picked.select(
+        F.struct(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), F.array(*qs).alias("q")).alias("s")
+    ).scalar()
+
+
+# Most distinct values whose value-to-count map may be merged in one task
+# (about 16 bytes per entry): above this, quantiles use the distributed plan.
+MAX_DISTINCT_IN_TASK = 1_000_000
+
+
+def quantiles(values: DataFrame, x: str, probs: list[float], max_distinct: int = MAX_DISTINCT_IN_TASK) -> Column:
+    """Scalar subquery: struct ``n`` and ``q``, the exact quantiles of ``x``.
+
+    A HyperLogLog estimate of the number of distinct values (one small job)
+    decides the plan: up to ``max_distinct`` values, Spark's exact
+    ``percentile`` merges its value-to-count maps in a single task, which is
+    the cheapest plan and bounded by that check; beyond it, the
+    distributed ``exact_quantiles`` keeps every task's memory independent of
+    the number of distinct values.  Both give the same result.
+    """
+    distinct = values.select(F.approx_count_distinct(x, 0.02)).first()[0] or 0
+    if distinct <= max_distinct * 0.9:
+        return values.select(
+            F.struct(
+                F.count(x).alias("n"),
+                F.percentile(F.col(x), F.array(*[F.lit(float(p)) for p in probs])).alias("q"),
+            ).alias("s")
+        ).scalar()
+    return exact_quantiles(values, x, probs)
 
 
 def ecdf_on_grid(values: DataFrame, x: str, start: float, stop: float, step: float) -> DataFrame:

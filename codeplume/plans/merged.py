@@ -164,8 +164,8 @@ def risk_rank_of(m: Merge) -> DataFrame:
     return stats.top_n(scored_rows(m), "risk_score", RISK_ROWS).select("rank", "File", "risk_score")
 
 
-def _quadrant(scored: DataFrame, medians: Column) -> DataFrame:
-    high = (F.col("CountLineCode") >= medians["loc"]) & (F.col("risk_score") >= medians["risk"])
+def _quadrant(scored: DataFrame, loc_median: Column, risk_median: Column) -> DataFrame:
+    high = (F.col("CountLineCode") >= loc_median) & (F.col("risk_score") >= risk_median)
     return scored.select(
         "File",
         "CountLineCode",
@@ -177,10 +177,9 @@ def _quadrant(scored: DataFrame, medians: Column) -> DataFrame:
 def risk_quadrant_of(m: Merge) -> DataFrame:
     """Quadrant per merged row, split at the exact medians."""
     scored = scored_rows(m)
-    medians = scored.select(
-        F.struct(F.median("CountLineCode").alias("loc"), F.median("risk_score").alias("risk")).alias("m")
-    ).scalar()
-    return _quadrant(scored, medians)
+    loc = stats.quantiles(scored, "CountLineCode", [0.5])["q"][0]
+    risk = stats.quantiles(scored, "risk_score", [0.5])["q"][0]
+    return _quadrant(scored, loc, risk)
 
 
 def risk_quadrant_approx_of(m: Merge, accuracy: int = 10000) -> DataFrame:
@@ -192,7 +191,7 @@ def risk_quadrant_approx_of(m: Merge, accuracy: int = 10000) -> DataFrame:
             F.percentile_approx("risk_score", 0.5, accuracy).cast("double").alias("risk"),
         ).alias("m")
     ).scalar()
-    return _quadrant(scored, medians)
+    return _quadrant(scored, medians["loc"], medians["risk"])
 
 
 def _kpi(scored: DataFrame, threshold: Column) -> DataFrame:
@@ -207,7 +206,7 @@ def _kpi(scored: DataFrame, threshold: Column) -> DataFrame:
 def risk_kpi_of(m: Merge) -> DataFrame:
     """Total code lines, mean cyclomatic complexity, rows above the exact 0.9 risk quantile."""
     scored = scored_rows(m)
-    q = scored.select(F.percentile("risk_score", HIGH_RISK_QUANTILE)).scalar()
+    q = stats.quantiles(scored, "risk_score", [HIGH_RISK_QUANTILE])["q"][0]
     return _kpi(scored, q)
 
 

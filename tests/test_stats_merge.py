@@ -113,3 +113,26 @@ def test_merge_row_count_law_and_forms_agree(spark):
     assert dm["k1"]["PmdCloneRatio"] == pytest.approx(10.0)
     kpi = {r["metric"]: r["value"] for r in merged_plans.risk_kpi_of(m).collect()}
     assert kpi["total_loc"] == 40.0 and kpi["avg_cyclomatic"] == pytest.approx((1 + 3 + 1 + 0 + 0) / 5)
+
+
+@pytest.mark.parametrize("seed", [4, 6])
+def test_exact_quantiles_match_numpy(spark, seed):
+    random.seed(seed)
+    xs = [random.choice([None, 1.0, 2.0, 2.0, 7.5]) if random.random() < 0.3 else random.gauss(0, 10) for _ in range(900)]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    r = df.select(stats.exact_quantiles(df, "x", probs).alias("s")).first()["s"]
+    a = np.array([x for x in xs if x is not None])
+    assert r["n"] == len(a)
+    assert r["q"] == pytest.approx(list(np.percentile(a, [p * 100 for p in probs])))
+
+
+def test_quantile_plans_agree(spark):
+    random.seed(8)
+    xs = [float(random.randint(0, 300)) for _ in range(2000)] + [None] * 5
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    probs = [0.25, 0.5, 0.75, 0.9]
+    in_task = df.select(stats.quantiles(df, "x", probs).alias("s")).first()["s"]
+    spread = df.select(stats.quantiles(df, "x", probs, max_distinct=10).alias("s")).first()["s"]
+    assert in_task["n"] == spread["n"] == 2000
+    assert in_task["q"] == pytest.approx(spread["q"])
