@@ -67,3 +67,38 @@ def clone_top_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def clone_top_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """The files with the highest duplicated percentage."""
     return stats.top_n(_ratio(spark, folder), "PmdCloneRatio", TOP_FILES)
+
+
+def report_summary_of(files: DataFrame, duplications: DataFrame, min_lines: int = coverage.MIN_LINES) -> DataFrame:
+    """Per duplication report: paths, tokens, duplicated tokens and duplications.
+
+    ``paths`` counts the distinct raw paths the report registers (listed or
+    seen in a duplication); ``total_tokens`` and ``clone_tokens`` add the
+    per-path figures of ``clone_tokens``; ``clone_ratio`` is their percentage
+    (0 without tokens); ``duplications`` counts the report's duplication rows
+    and ``long_duplications`` those with at least ``min_lines`` lines.
+    """
+    per_path = coverage.clone_tokens(files, duplications, min_lines).groupBy("report").agg(
+        F.count(F.lit(1)).alias("paths"),
+        F.sum("total_tokens").alias("total_tokens"),
+        F.sum("clone_tokens").alias("clone_tokens"),
+    )
+    dups = duplications.groupBy("report").agg(
+        F.count(F.lit(1)).alias("duplications"),
+        F.count(F.when(F.col("lines") >= min_lines, F.lit(1))).alias("long_duplications"),
+    )
+    joined = per_path.join(dups, "report", "left")
+    return joined.selectExpr(
+        "report",
+        "paths",
+        "total_tokens",
+        "clone_tokens",
+        "CASE WHEN total_tokens != 0 THEN clone_tokens / total_tokens * 100D ELSE 0D END AS clone_ratio",
+        "coalesce(duplications, 0) AS duplications",
+        "coalesce(long_duplications, 0) AS long_duplications",
+    )
+
+
+def clone_report_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per duplication report: registered paths, tokens, duplicated tokens and duplications."""
+    return report_summary_of(tables.cpd_files(spark, folder), tables.cpd_duplications(spark, folder))
