@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from codeplume.functions.numeric import ratio_or_zero, truncate_to_long
 from codeplume.functions.paths import DEFAULT_PREFIX, top_directory
+from codeplume.session import materialize
 from codeplume.operators import stats
 from codeplume.operators.hierarchy import two_level_nodes
 from codeplume.operators.merge import (
@@ -159,6 +160,11 @@ def scored_rows(m: Merge) -> DataFrame:
     return m.numeric_rows().withColumn("risk_score", risk_score())
 
 
+def written_scored_rows(m: Merge) -> DataFrame:
+    """``scored_rows`` written once to the shared folder, for reports that read them several times."""
+    return materialize(scored_rows(m).select("File", "CountLineCode", "AvgCyclomatic", "risk_score"), "scored-merge")
+
+
 def risk_rank_of(m: Merge) -> DataFrame:
     """The merged rows with the highest risk score."""
     return stats.top_n(scored_rows(m), "risk_score", RISK_ROWS).select("rank", "File", "risk_score")
@@ -176,7 +182,7 @@ def _quadrant(scored: DataFrame, loc_median: Column, risk_median: Column) -> Dat
 
 def risk_quadrant_of(m: Merge) -> DataFrame:
     """Quadrant per merged row, split at the exact medians."""
-    scored = scored_rows(m)
+    scored = written_scored_rows(m)
     loc = stats.quantiles(scored, "CountLineCode", [0.5])["q"][0]
     risk = stats.quantiles(scored, "risk_score", [0.5])["q"][0]
     return _quadrant(scored, loc, risk)
@@ -184,7 +190,7 @@ def risk_quadrant_of(m: Merge) -> DataFrame:
 
 def risk_quadrant_approx_of(m: Merge, accuracy: int = 10000) -> DataFrame:
     """Quadrant per merged row, split at sketch medians (fixed memory)."""
-    scored = scored_rows(m)
+    scored = written_scored_rows(m)
     medians = scored.select(
         F.struct(
             F.percentile_approx("CountLineCode", 0.5, accuracy).cast("double").alias("loc"),
@@ -205,14 +211,14 @@ def _kpi(scored: DataFrame, threshold: Column) -> DataFrame:
 
 def risk_kpi_of(m: Merge) -> DataFrame:
     """Total code lines, mean cyclomatic complexity, rows above the exact 0.9 risk quantile."""
-    scored = scored_rows(m)
+    scored = written_scored_rows(m)
     q = stats.quantiles(scored, "risk_score", [HIGH_RISK_QUANTILE])["q"][0]
     return _kpi(scored, q)
 
 
 def risk_kpi_approx_of(m: Merge, accuracy: int = 10000) -> DataFrame:
     """Headline figures with a sketch 0.9 risk quantile."""
-    scored = scored_rows(m)
+    scored = written_scored_rows(m)
     q = scored.select(F.percentile_approx("risk_score", HIGH_RISK_QUANTILE, accuracy).cast("double")).scalar()
     return _kpi(scored, q)
 

@@ -56,3 +56,16 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of ``purpose``."""
     return os.path.join(shared_root(spark), purpose, uuid.uuid4().hex)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once to a new folder under the shared root and read it back.
+
+    Used where one intermediate feeds several passes (a size check, a
+    quantile, the final rows): the passes read the written table instead of
+    recomputing its lineage, and a lost executor recomputes from the table.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
