@@ -74,8 +74,10 @@ def read_cpd_reports(
     unique = sorted(set(paths))
     report = F.col("_metadata.file_path")
     if report_names:
+        # Names may be keyed by the path as given; Spark reports local files as file:/...
         mapping = F.create_map(*[x for k, v in report_names.items() for x in (F.lit(k), F.lit(v))])
-        report = F.coalesce(mapping[report], report)
+        local = F.regexp_replace(report, "^file:(//)?", "")
+        report = F.coalesce(mapping[report], mapping[local], report)
 
     files = _reader(spark, "file", FILE_ELEMENT_SCHEMA).load(unique).select(
         report.alias("report"),

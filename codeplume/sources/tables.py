@@ -142,15 +142,23 @@ def require_columns(df: DataFrame, required: list[str], table: str) -> None:
         raise MissingColumnsError(table, missing)
 
 
+# A null marker that never occurs in an export, so that empty cells are read
+# as the empty text the export wrote rather than as null.
+NO_NULL_MARKER = "\u0000"
+
+
 def read_entity_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Entity export CSV, every column as text, empty cells kept as ``''``."""
+    """Entity export CSV, every column as text, empty cells kept as ``''``.
+
+    Read line by line (quoted commas are still handled), so a large export is
+    split across many tasks; a multi-line read would make each file one task.
+    """
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", True)
         .option("escape", '"')
         .option("emptyValue", "")
-        .option("nullValue", None)
+        .option("nullValue", NO_NULL_MARKER)
         .csv(path)
     )
     return conform_entities(df)
