@@ -40,8 +40,16 @@ def clone_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clone_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One-row duplication summary."""
-    return coverage.clone_summary(_ratio(spark, folder))
+    """One-row duplication summary.
+
+    Regrouping per normalised file does not change the sums, so they are
+    taken over the per-report rows directly (one shuffle fewer).
+    """
+    tokens = coverage.clone_tokens(tables.cpd_files(spark, folder), tables.cpd_duplications(spark, folder))
+    per_file_columns = tokens.select(
+        F.col("total_tokens").alias("PmdTotalTokens"), F.col("clone_tokens").alias("PmdCloneTokensSum")
+    )
+    return coverage.clone_summary(per_file_columns)
 
 
 def clone_treemap(spark: SparkSession, folder: str) -> DataFrame:
