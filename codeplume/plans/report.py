@@ -24,6 +24,10 @@ marked failed with its message and later tasks still run.  Outputs are
 written with ``overwrite``, so a rerun replaces them in place.  The exit
 status is 1 when no source is present or every executed task failed.
 
+Written tables keep the presentation order of the report: the hierarchy
+by level and then lines descending, the clone ratio by percentage
+descending, the donut data by code lines descending, distributions by value.
+
 Intermediate tables that several outputs reuse (the normalised entity
 table, the clone ratio) are written once and read back, which cuts their
 lineage: later outputs do not recompute the coverage or re-parse the
@@ -238,7 +242,8 @@ class ReportJob:
         self._filtered = self._write(filtered, "cloc/cloc_filtered", outputs)
         kept = self._read(self._filtered)
         self._write(linecounts.summary_of(kept), "summary_cloc", outputs)
-        self._write(linecounts.by_language_of(kept), "cloc/cloc_by_language", outputs)
+        by_language = linecounts.by_language_of(kept).orderBy(F.desc("code"), F.asc("language"))
+        self._write(by_language, "cloc/cloc_by_language", outputs)
         return "CLOC completed"
 
     def task_pmd(self, outputs: list[str]) -> str:
@@ -253,7 +258,8 @@ class ReportJob:
         if files.isEmpty() and dups.isEmpty():
             return "PMD completed (no records)"
         ratio = clone_plans.ratio_of(files, dups, self.config.prefix)
-        self._ratio = self._write(ratio, "pmd/pmd_clone_ratio", outputs)
+        ordered = ratio.orderBy(F.desc("PmdCloneRatio"), F.asc("File"))
+        self._ratio = self._write(ordered, "pmd/pmd_clone_ratio", outputs)
         ratio = self._read(self._ratio)
         self._write(coverage.clone_summary(ratio), "pmd/pmd_clone_ratio_summary", outputs)
         self._write(clone_plans.treemap_of(ratio), "pmd/clone_treemap", outputs)
@@ -274,11 +280,9 @@ class ReportJob:
             "file_metrics_hierarchy/summary",
             outputs,
         )
-        self._write(
-            file_metrics.hierarchy_of(und, self.config.prefix, self.config.max_level),
-            "file_metrics_hierarchy/hierarchy",
-            outputs,
-        )
+        hierarchy = file_metrics.hierarchy_of(und, self.config.prefix, self.config.max_level)
+        ordered = hierarchy.orderBy("Level", F.desc("SourceLines"), F.desc("TotalLines"), "Path")
+        self._write(ordered, "file_metrics_hierarchy/hierarchy", outputs)
         return "file metrics workbook written"
 
     def task_func_metrics(self, outputs: list[str]) -> str | TaskResult:
@@ -289,7 +293,8 @@ class ReportJob:
         self._write(funcs, "func_metrics/functions_with_levels", outputs)
         self._write(function_metrics.level_agg_of(funcs), "func_metrics/level_agg", outputs)
         for metric in function_metrics.FUNCTION_METRICS:
-            self._write(function_metrics.distribution_of(funcs, metric), f"func_metrics/dist_{metric.lower()}", outputs)
+            dist = function_metrics.distribution_of(funcs, metric).orderBy(metric)
+            self._write(dist, f"func_metrics/dist_{metric.lower()}", outputs)
         return "func metrics workbook written"
 
     def chart_datasets(self) -> dict[str, DataFrame]:
