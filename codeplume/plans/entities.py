@@ -53,11 +53,6 @@ def kind_split_of(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFr
     return exploded.where("split IS NOT NULL")
 
 
-def split_table(und: DataFrame, word: str, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
-    """Normalised entity rows whose Kind contains ``word``."""
-    return normalized_entities(und, prefix).where(F.col("Kind").contains(word))
-
-
 def summary_of(und: DataFrame) -> DataFrame:
     """One row: file count, line sums over all rows, comment-to-code percentage."""
     s = und.agg(

@@ -6,9 +6,7 @@ from codeplume.sources.tables import (
     ENTITY_COLUMNS,
     LINECOUNT_REQUIRED,
     MissingColumnsError,
-    ReportInputs,
     conform_entities,
-    load_folder,
     read_entity_csv,
     read_history_csv,
     read_linecount_csv,
@@ -21,10 +19,8 @@ __all__ = [
     "LINECOUNT_REQUIRED",
     "SKIP_WORDS",
     "MissingColumnsError",
-    "ReportInputs",
     "conform_entities",
     "is_skip",
-    "load_folder",
     "read_cpd_reports",
     "read_entity_csv",
     "read_history_csv",

@@ -16,7 +16,6 @@ so every operator downstream sees one shape.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,17 +55,6 @@ CPD_FILES_TABLE = "cpd_files"
 CPD_DUPLICATIONS_TABLE = "cpd_duplications"
 HISTORY_TABLE = "metric_history"
 
-OCCURRENCE_TYPE = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("line", T.LongType()),
-        T.StructField("endline", T.LongType()),
-        T.StructField("begintoken", T.LongType()),
-        T.StructField("endtoken", T.LongType()),
-    ]
-)
-
-
 class MissingColumnsError(ValueError):
     """A table lacks columns a task needs."""
 
@@ -189,45 +177,6 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_any(spark: SparkSession, path: str | list[str], csv_reader) -> DataFrame:
-    """Parquet when the path names a Parquet table, else the given CSV reader."""
-    first = path[0] if isinstance(path, list) else path
-    if first.endswith(".parquet") or os.path.isdir(first):
-        return spark.read.parquet(*(path if isinstance(path, list) else [path]))
-    return csv_reader(spark, path)
-
-
-@dataclass
-class ReportInputs:
-    """The inputs of one report run; ``None`` marks an absent source."""
-
-    entities: DataFrame | None = None
-    linecounts: DataFrame | None = None
-    cpd_files: DataFrame | None = None
-    cpd_duplications: DataFrame | None = None
-    history: DataFrame | None = None
-
-    @property
-    def has_clones(self) -> bool:
-        return self.cpd_files is not None and self.cpd_duplications is not None
-
-
-def load_folder(spark: SparkSession, folder: str) -> ReportInputs:
-    """All five inputs from a folder of Parquet tables (absent tables stay ``None``)."""
-
-    def maybe(name: str) -> DataFrame | None:
-        path = table_path(folder, name)
-        return spark.read.parquet(path) if os.path.exists(path) else None
-
-    return ReportInputs(
-        entities=maybe(ENTITY_TABLE),
-        linecounts=maybe(LINECOUNT_TABLE),
-        cpd_files=maybe(CPD_FILES_TABLE),
-        cpd_duplications=maybe(CPD_DUPLICATIONS_TABLE),
-        history=maybe(HISTORY_TABLE),
-    )
-
-
 def entities(spark: SparkSession, folder: str) -> DataFrame:
     """The entity export table of a folder, conformed to the known columns."""
     return conform_entities(read_table(spark, folder, ENTITY_TABLE))
