@@ -354,7 +354,7 @@ class ReportJob:
             self._write(df, f"visualizations/{name}", outputs)
         return f"chart datasets written ({len(charts)} tables)"
 
-    # -- driver ---------------------------------------------------------------------
+    # -- running the tasks ------------------------------------------------------------
 
     def _run_task(self, name: str, present: bool, absent_message: str, body: Callable[[list[str]], object]) -> TaskResult:
         if not present:

@@ -7,8 +7,7 @@ occurrences.  Spark's XML source reads every report in parallel, one row per
 element (``rowTag``), with namespaces ignored; the report a row came from is
 taken from the scan's file metadata.
 
-As in the tool's own reading, ``rowTag=file`` also yields the occurrences
-nested in duplications.  They carry no token total, so they add 0 tokens but
+``rowTag=file`` also yields the occurrences nested in duplications.  They carry no token total, so they add 0 tokens but
 register their path in that report.  Text inside CDATA is not parsed as
 elements.  A malformed document fails the read (``FAILFAST``): reading
 duplications is what notices a truncated report, so both tables are always

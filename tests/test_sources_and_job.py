@@ -31,6 +31,7 @@ REPORT_TWO = """<n:pmd-cpd xmlns:n="https://example.org/cpd"><n:file path="/p/a.
 """
 REPORT_EMPTY = """<pmd-cpd></pmd-cpd>
 """
+# Deliberately cut off mid-document (made up for the test).
 REPORT_TRUNCATED = """<pmd-cpd><file path="/p/z.c" totalNumberOfTokens="5"/><duplication lines="20" tokens="3"><file begintoken="0" path="/p/z.c"/>
 """
 
@@ -85,6 +86,7 @@ def test_resolve_many(tmp_path):
 
 
 def _inputs(tmp_path):
+    """Made-up entity, line-count, report and history files for a whole run."""
     und = entity_csv(tmp_path / "und.csv")
     cloc = write(
         tmp_path / "cloc.csv",
