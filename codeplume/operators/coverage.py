@@ -30,6 +30,50 @@ MIN_LINES = 10
 BUCKET_TOKENS = 1 << 14
 
 
+# Disjoint pieces of an interval union, per key: intervals are cut at token
+# bucket edges, reduced to the longest piece per start within a bucket, and a
+# running maximum of earlier ends over each (key, bucket) gives the positions
+# every start adds.  Placeholders: {keys} (quoted key columns), {start},
+# {end} (interval columns), {bucket} (bucket width); {intervals} is the input.
+GAINS_SQL = """
+WITH pieces AS (
+  SELECT {keys}, _bucket, greatest(_b, _bucket * {bucket}) AS _pb, least(_e, (_bucket + 1) * {bucket}) AS _pe
+  FROM (SELECT {keys}, {start} AS _b, {end} AS _e FROM {intervals} WHERE {end} > {start})
+  LATERAL VIEW explode(sequence(floor(_b / {bucket}), floor((_e - 1) / {bucket}))) buckets AS _bucket
+),
+starts AS (
+  SELECT {keys}, _bucket, _pb, max(_pe) AS _pe FROM pieces GROUP BY {keys}, _bucket, _pb
+)
+SELECT {keys},
+       greatest(CAST(0 AS BIGINT), _pe - greatest(_pb, coalesce(max(_pe) OVER (
+         PARTITION BY {keys}, _bucket ORDER BY _pb ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), _pb))) AS covered
+FROM starts
+"""
+
+# One row per duplication occurrence; missing tokens and start read as 0.
+OCCURRENCES_SQL = """
+SELECT report, o.path AS path, CAST(lines AS BIGINT) AS lines,
+       CAST(coalesce(tokens, 0) AS BIGINT) AS tokens,
+       CAST(coalesce(o.begintoken, 0) AS BIGINT) AS begintoken
+FROM {duplications} LATERAL VIEW explode(file) occurrences AS o
+"""
+
+# Listed totals, registered paths and coverage gains added per report and path.
+PATH_TOTALS_SQL = """
+SELECT report, path, sum(t) AS total_tokens, sum(c) AS clone_tokens
+FROM (
+  SELECT report, path, CAST(coalesce(totalNumberOfTokens, 0) AS BIGINT) AS t, CAST(0 AS BIGINT) AS c FROM {files}
+  UNION ALL SELECT report, path, CAST(0 AS BIGINT), CAST(0 AS BIGINT) FROM {occurrences}
+  UNION ALL SELECT report, path, CAST(0 AS BIGINT), covered FROM {gains}
+)
+GROUP BY report, path
+"""
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def coverage_gains(
     intervals: DataFrame,
     keys: list[str],
@@ -44,23 +88,13 @@ def coverage_gains(
     that aggregate per key anyway add them into that aggregation directly,
     which saves a shuffle.
     """
-    k = [f"`{c}`" for c in keys]
-    w = int(bucket_tokens)
-    pieces = (
-        intervals.where(f"`{end}` > `{start}`")
-        .selectExpr(
-            *k,
-            f"`{start}` AS _b",
-            f"`{end}` AS _e",
-            f"explode(sequence(floor(`{start}` / {w}), floor((`{end}` - 1) / {w}))) AS _bucket",
-        )
-        .selectExpr(*k, "_bucket", f"greatest(_b, _bucket * {w}) AS _pb", f"least(_e, (_bucket + 1) * {w}) AS _pe")
+    sql = (
+        GAINS_SQL.replace("{keys}", ", ".join(_quoted(k) for k in keys))
+        .replace("{start}", _quoted(start))
+        .replace("{end}", _quoted(end))
+        .replace("{bucket}", str(int(bucket_tokens)))
     )
-    starts = pieces.groupBy(*keys, "_bucket", "_pb").agg(F.max("_pe").alias("_pe"))
-    before = Window.partitionBy(*keys, "_bucket").orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.max("_pe").over(before)
-    gain = F.expr("greatest(CAST(0 AS BIGINT), _pe - greatest(_pb, coalesce(_reach, _pb)))")
-    return starts.select(*keys, "_pb", "_pe", reach.alias("_reach")).select(*keys, gain.alias("covered"))
+    return intervals.sparkSession.sql(sql, intervals=intervals)
 
 
 def covered_length(
@@ -86,12 +120,7 @@ def occurrences(duplications: DataFrame) -> DataFrame:
     Missing ``tokens`` or ``begintoken`` read as 0; ``lines`` stays as given
     (null when missing) so that length filters reach the scan.
     """
-    return duplications.selectExpr(
-        "report",
-        "CAST(lines AS BIGINT) AS lines",
-        "CAST(coalesce(tokens, 0) AS BIGINT) AS tokens",
-        "explode(file) AS o",
-    ).selectExpr("report", "o.path AS path", "lines", "tokens", "CAST(coalesce(o.begintoken, 0) AS BIGINT) AS begintoken")
+    return duplications.sparkSession.sql(OCCURRENCES_SQL, duplications=duplications)
 
 
 def clone_tokens(
@@ -106,26 +135,19 @@ def clone_tokens(
     report's file rows, repeats adding again.  ``clone_tokens`` measures the
     union of the intervals of duplications with at least ``min_lines`` lines.
     A path seen only inside duplications (of any length) is present with
-    total 0.  Columns: ``report, path, total_tokens, clone_tokens``.
+    total 0.  The steps are SQL statements over DataFrames, so the plan is
+    analysed in a few passes.  Columns: ``report, path, total_tokens,
+    clone_tokens``.
     """
     occ = occurrences(duplications)
-    listed = files.selectExpr(
-        "report", "path", "CAST(coalesce(totalNumberOfTokens, 0) AS BIGINT) AS t", "CAST(0 AS BIGINT) AS c"
-    )
-    registered = occ.selectExpr("report", "path", "CAST(0 AS BIGINT) AS t", "CAST(0 AS BIGINT) AS c")
     # Written on the raw column so the scan can skip row groups by statistics;
-    # a missing line count (read as 0) never qualifies while min_lines > 0.
+    # a missing line count never qualifies while min_lines > 0.
     long_enough = f"lines >= {int(min_lines)}" if min_lines > 0 else "true"
-    intervals = occ.where(long_enough).selectExpr("report", "path", "begintoken AS b", "begintoken + tokens AS e")
-    covered = coverage_gains(intervals, ["report", "path"], bucket_tokens=bucket_tokens).selectExpr(
-        "report", "path", "CAST(0 AS BIGINT) AS t", "covered AS c"
-    )
-    return (
-        listed.unionByName(registered)
-        .unionByName(covered)
-        .groupBy("report", "path")
-        .agg(F.sum("t").alias("total_tokens"), F.sum("c").alias("clone_tokens"))
+    intervals = occ.where(f"{long_enough} AND tokens > 0").selectExpr(
+        "report", "path", "begintoken AS b", "begintoken + tokens AS e"
     )
+    gains = coverage_gains(intervals, ["report", "path"], bucket_tokens=bucket_tokens)
+    return files.sparkSession.sql(PATH_TOTALS_SQL, files=files, occurrences=occ, gains=gains)
 
 
 def clone_ratio(tokens: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
