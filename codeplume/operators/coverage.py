@@ -160,7 +160,12 @@ def clone_ratio(tokens: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataF
         F.sum("total_tokens").alias("PmdTotalTokens"),
         F.sum("clone_tokens").alias("PmdCloneTokensSum"),
     )
-    return per_file.withColumn("PmdCloneRatio", percent(F.col("PmdCloneTokensSum"), F.col("PmdTotalTokens")))
+    return per_file.selectExpr(
+        "File",
+        "PmdTotalTokens",
+        "PmdCloneTokensSum",
+        "CASE WHEN PmdTotalTokens != 0 THEN PmdCloneTokensSum / PmdTotalTokens * 100D ELSE 0D END AS PmdCloneRatio",
+    )
 
 
 def clone_summary(ratio: DataFrame) -> DataFrame:

@@ -50,13 +50,24 @@ def entity_file_rows(entities: DataFrame, prefix: str | None = DEFAULT_PREFIX) -
     return files.select(normalize_path("File", prefix).alias("File"), *ENTITY_MERGE_COLUMNS)
 
 
+# Row-level merge: entity rows left-joined to the unique-key clone side, plus
+# clone rows whose File has no entity row (anti join on de-duplicated keys).
+MERGED_ROWS_SQL = """
+SELECT e.File, e.CountLineCode, e.CountLine, e.CountLineComment, e.RatioCommentToCode, e.AvgCyclomatic,
+       e.AvgEssential, c.PmdTotalTokens, c.PmdCloneTokensSum, c.PmdCloneRatio
+FROM {entity} e LEFT JOIN {clone} c ON e.File = c.File
+UNION ALL
+SELECT c.File, CAST(NULL AS STRING), CAST(NULL AS STRING), CAST(NULL AS STRING), CAST(NULL AS STRING),
+       CAST(NULL AS STRING), CAST(NULL AS STRING), c.PmdTotalTokens, c.PmdCloneTokensSum, c.PmdCloneRatio
+FROM {clone} c LEFT ANTI JOIN (SELECT DISTINCT File FROM {entity}) k ON c.File = k.File
+"""
+
+
 def merged_rows(file_rows: DataFrame, ratio: DataFrame) -> DataFrame:
     """Row-level merged table; entity columns as text, clone columns as in ``ratio``."""
+    entity = file_rows.selectExpr("File", *[f"CAST({c} AS STRING) AS {c}" for c in ENTITY_MERGE_COLUMNS])
     clone = ratio.select("File", *CLONE_COLUMNS)
-    matched = file_rows.join(clone, "File", "left")
-    entity_keys = file_rows.select("File").distinct()
-    clone_only = clone.join(entity_keys, "File", "left_anti")
-    return matched.unionByName(clone_only, allowMissingColumns=True)
+    return file_rows.sparkSession.sql(MERGED_ROWS_SQL, entity=entity, clone=clone)
 
 
 def numeric_merged_rows(file_rows: DataFrame, ratio: DataFrame) -> DataFrame:
