@@ -156,7 +156,7 @@ class ReportJob:
         self.cpd_tables: tuple[str, str] | None = None
         if config.cpd_tables is not None and not resolve.is_skip(config.cpd_tables[0]):
             files, dups = config.cpd_tables
-            if os.path.exists(files) and os.path.exists(dups):
+            if all(resolve.is_remote(p) or os.path.exists(p) for p in (files, dups)):
                 self.cpd_tables = (files, dups)
             else:
                 self.warnings.append(f"PMD: skipped (not found): {files}, {dups}")

@@ -34,11 +34,22 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
 
 
+def _hadoop_fs(spark: SparkSession, location: str):
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _is_directory(spark: SparkSession, location: str) -> bool:
+    path, fs = _hadoop_fs(spark, location)
+    return fs.exists(path) and fs.getFileStatus(path).isDirectory()
+
+
 def version_path(output: str, batch_id: int) -> str:
     return os.path.join(output, f"v{batch_id:012d}")
 
@@ -52,19 +63,27 @@ def versioned_writer(output: str, finish: Callable[[DataFrame], DataFrame]) -> C
     return write
 
 
-def latest_version(output: str) -> str | None:
-    """Newest completely written version folder, or ``None``."""
-    if not os.path.isdir(output):
+def latest_version(spark: SparkSession, output: str) -> str | None:
+    """Newest completely written version folder, or ``None``.
+
+    Listed through Hadoop's file system API, so the output may be on any
+    file system the cluster can reach.
+    """
+    path, fs = _hadoop_fs(spark, output)
+    if not fs.exists(path):
         return None
-    done = sorted(
-        d for d in os.listdir(output) if d.startswith("v") and os.path.exists(os.path.join(output, d, SUCCESS_MARKER))
-    )
-    return os.path.join(output, done[-1]) if done else None
+    jvm = spark.sparkContext._jvm
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
+            done.append(name)
+    return f"{output.rstrip('/')}/{max(done)}" if done else None
 
 
 def read_latest(spark: SparkSession, output: str, empty_schema) -> DataFrame:
     """The current result table of a streaming report."""
-    path = latest_version(output)
+    path = latest_version(spark, output)
     if path is None:
         return spark.createDataFrame([], empty_schema)
     return spark.read.parquet(path)

@@ -185,3 +185,26 @@ def test_extra_export_columns_are_kept(spark):
     assert norm.columns[-1] == "RatioCommentToCountLine"
     nodes = {r["id"]: r["colour"] for r in entities.treemap_of(norm, "line_comment", None).collect()}
     assert nodes["core"] == 50.0
+
+
+def test_workbook_tasks_skip_without_usable_rows(spark, tmp_path):
+    # A made-up export whose only file row is hidden and which has no function rows.
+    p = write(
+        tmp_path / "hidden.csv",
+        "Kind,File,LongName,CountLineCode,CountLine,CountLineComment\nCode File,/home/dev/proj/.ci/x.c,x,7,7,0\nClass,/home/dev/proj/a.c,C,1,1,0\n",
+    )
+    outcome = run_report(spark, ReportConfig(output=str(tmp_path / "s"), entities=p, prefix=PREFIX))
+    rows = {r["Task"]: r for r in outcome.status(spark).collect()}
+    for task in ("file_metrics_excel", "func_metrics_excel"):
+        assert (rows[task]["Executed"], rows[task]["Success"], rows[task]["Outputs"]) == (False, True, 0)
+        assert "skipped" in rows[task]["Message"]
+    assert rows["und"]["Success"] and outcome.exit_code == 0
+
+
+def test_remote_locations_pass_through():
+    from codeplume.sources.resolve import resolve_many, resolve_one
+
+    warnings = []
+    assert resolve_one("hdfs://namenode/exports/und.parquet", "Understand", warnings) == "hdfs://namenode/exports/und.parquet"
+    assert resolve_many("hdfs://namenode/reports/cpd/*.xml", "PMD", warnings) == ["hdfs://namenode/reports/cpd/*.xml"]
+    assert warnings == []
