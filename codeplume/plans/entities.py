@@ -53,8 +53,15 @@ def kind_split_of(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFr
     return exploded.where("split IS NOT NULL")
 
 
-def summary_of(und: DataFrame) -> DataFrame:
-    """One row: file count, line sums over all rows, comment-to-code percentage."""
+def summary_of(und: DataFrame, file_rows_only: bool = False) -> DataFrame:
+    """One row: file count, line sums, comment-to-code percentage.
+
+    The line sums cover every entity row (files, functions, classes and
+    other kinds, so nested entities are counted again); ``file_rows_only``
+    restricts them to file rows.
+    """
+    if file_rows_only:
+        und = file_rows(und)
     s = und.agg(
         F.count(F.when(F.col("Kind").contains("File"), F.lit(1))).alias("FileCount"),
         truncate_to_long(F.sum(num("CountLineCode"))).alias("CountLineCode"),

@@ -186,6 +186,12 @@ class ReportJob:
         p = self.entities_path
         return tables.read_entity_csv(self.spark, p) if _is_csv(p) else tables.conform_entities(self.spark.read.parquet(p))
 
+    def entities_have_paths(self) -> bool:
+        """Whether the entity export itself has a ``File`` column (decided on the schema)."""
+        p = self.entities_path
+        raw = self.spark.read.option("header", True).csv(p) if _is_csv(p) else self.spark.read.parquet(p)
+        return "File" in raw.columns
+
     def read_linecounts(self) -> DataFrame:
         p = self.linecount_path
         if _is_csv(p):
@@ -264,6 +270,8 @@ class ReportJob:
         self._write(coverage.clone_summary(ratio), "pmd/pmd_clone_ratio_summary", outputs)
         self._write(clone_plans.treemap_of(ratio), "pmd/clone_treemap", outputs)
         if self.entities_path:
+            if not self.entities_have_paths():
+                return "PMD completed; merge skipped (the entity export has no File column)"
             m = merged.Merge(entity_file_rows(self.read_entities(), self.config.prefix), ratio)
             self._write(m.rows(), "und_pmd_merge", outputs)
             self._write(merged.summary_of(m), "pmd_summary", outputs)

@@ -208,3 +208,22 @@ def test_remote_locations_pass_through():
     assert resolve_one("hdfs://namenode/exports/und.parquet", "Understand", warnings) == "hdfs://namenode/exports/und.parquet"
     assert resolve_many("hdfs://namenode/reports/cpd/*.xml", "PMD", warnings) == ["hdfs://namenode/reports/cpd/*.xml"]
     assert warnings == []
+
+
+def test_export_without_file_column_skips_merge(spark, tmp_path):
+    und = write(tmp_path / "nofile.csv", "Kind,Name,CountLineCode\nCode File,a.c,10\nFunction,f,3\n")
+    (tmp_path / "cpd").mkdir()
+    write(tmp_path / "cpd" / "one.xml", REPORT_ONE)
+    out = tmp_path / "nf"
+    outcome = run_report(spark, ReportConfig(output=str(out), entities=und, cpd_reports=f"{tmp_path}/cpd/*.xml"))
+    rows = {r["Task"]: r for r in outcome.status(spark).collect()}
+    assert rows["pmd"]["Success"] and "merge skipped" in rows["pmd"]["Message"]
+    assert os.path.isdir(out / "pmd" / "pmd_clone_ratio") and not os.path.exists(out / "und_pmd_merge")
+
+
+def test_summary_over_file_rows_only(spark):
+    from codeplume.plans import entities
+    from fixtures import entity_frame
+
+    s = entities.summary_of(entity_frame(spark), file_rows_only=True).first()
+    assert tuple(s)[:4] == (4, 167, 229, 20)
