@@ -211,11 +211,11 @@ class ReportJob:
 
     # -- output helpers ------------------------------------------------------------
 
-    def _path(self, name: str) -> str:
+    def output_path(self, name: str) -> str:
         return os.path.join(self.config.output, name)
 
-    def _write(self, df: DataFrame, name: str, outputs: list[str]) -> str:
-        path = self._path(name)
+    def write_table(self, df: DataFrame, name: str, outputs: list[str]) -> str:
+        path = self.output_path(name)
         writer = df.write.mode("overwrite")
         if self.config.output_format == "csv":
             writer.option("header", True).csv(path)
@@ -225,7 +225,7 @@ class ReportJob:
         outputs.append(path)
         return path
 
-    def _read(self, path: str) -> DataFrame:
+    def read_written(self, path: str) -> DataFrame:
         if self.config.output_format == "csv":
             return self.spark.read.schema(self._schemas[path]).option("header", True).csv(path)
         return self.spark.read.parquet(path)
@@ -234,22 +234,22 @@ class ReportJob:
 
     def task_und(self, outputs: list[str]) -> str:
         norm = entity_plans.normalized_entities(self.read_entities(), self.config.prefix)
-        self._normalized = self._write(norm, "und/und_metrics", outputs)
-        und = self._read(self._normalized)
+        self._normalized = self.write_table(norm, "und/und_metrics", outputs)
+        und = self.read_written(self._normalized)
         for word, name in (("File", "und_file"), ("Function", "und_func"), ("Class", "und_class")):
-            self._write(und.where(F.col("Kind").contains(word)), f"und/{name}", outputs)
-        self._write(entity_plans.summary_of(und), "und_summary", outputs)
+            self.write_table(und.where(F.col("Kind").contains(word)), f"und/{name}", outputs)
+        self.write_table(entity_plans.summary_of(und), "und_summary", outputs)
         for which in entity_plans.TREEMAPS:
-            self._write(entity_plans.treemap_of(und, which, prefix=None), f"und/treemap_{which}", outputs)
+            self.write_table(entity_plans.treemap_of(und, which, prefix=None), f"und/treemap_{which}", outputs)
         return "UND completed"
 
     def task_cloc(self, outputs: list[str]) -> str:
         filtered = linecounts.filtered_of(self.read_linecounts(), self.config.prefix)
-        self._filtered = self._write(filtered, "cloc/cloc_filtered", outputs)
-        kept = self._read(self._filtered)
-        self._write(linecounts.summary_of(kept), "summary_cloc", outputs)
+        self._filtered = self.write_table(filtered, "cloc/cloc_filtered", outputs)
+        kept = self.read_written(self._filtered)
+        self.write_table(linecounts.summary_of(kept), "summary_cloc", outputs)
         by_language = linecounts.by_language_of(kept).orderBy(F.desc("code"), F.asc("language"))
-        self._write(by_language, "cloc/cloc_by_language", outputs)
+        self.write_table(by_language, "cloc/cloc_by_language", outputs)
         return "CLOC completed"
 
     def task_pmd(self, outputs: list[str]) -> str:
@@ -265,16 +265,16 @@ class ReportJob:
             return "PMD completed (no records)"
         ratio = clone_plans.ratio_of(files, dups, self.config.prefix)
         ordered = ratio.orderBy(F.desc("PmdCloneRatio"), F.asc("File"))
-        self._ratio = self._write(ordered, "pmd/pmd_clone_ratio", outputs)
-        ratio = self._read(self._ratio)
-        self._write(coverage.clone_summary(ratio), "pmd/pmd_clone_ratio_summary", outputs)
-        self._write(clone_plans.treemap_of(ratio), "pmd/clone_treemap", outputs)
+        self._ratio = self.write_table(ordered, "pmd/pmd_clone_ratio", outputs)
+        ratio = self.read_written(self._ratio)
+        self.write_table(coverage.clone_summary(ratio), "pmd/pmd_clone_ratio_summary", outputs)
+        self.write_table(clone_plans.treemap_of(ratio), "pmd/clone_treemap", outputs)
         if self.entities_path:
             if not self.entities_have_paths():
                 return "PMD completed; merge skipped (the entity export has no File column)"
             m = merged.Merge(entity_file_rows(self.read_entities(), self.config.prefix), ratio)
-            self._write(m.rows(), "und_pmd_merge", outputs)
-            self._write(merged.summary_of(m), "pmd_summary", outputs)
+            self.write_table(m.rows(), "und_pmd_merge", outputs)
+            self.write_table(merged.summary_of(m), "pmd_summary", outputs)
         return "PMD completed"
 
     def task_file_metrics(self, outputs: list[str]) -> str | TaskResult:
@@ -283,32 +283,32 @@ class ReportJob:
             return TaskResult(
                 "file_metrics_excel", False, True, message="file metrics skipped (no usable understand file metrics)"
             )
-        self._write(
+        self.write_table(
             file_metrics.workbook_summary_of(und, self.config.prefix, self.config.max_level),
             "file_metrics_hierarchy/summary",
             outputs,
         )
         hierarchy = file_metrics.hierarchy_of(und, self.config.prefix, self.config.max_level)
         ordered = hierarchy.orderBy("Level", F.desc("SourceLines"), F.desc("TotalLines"), "Path")
-        self._write(ordered, "file_metrics_hierarchy/hierarchy", outputs)
+        self.write_table(ordered, "file_metrics_hierarchy/hierarchy", outputs)
         return "file metrics workbook written"
 
     def task_func_metrics(self, outputs: list[str]) -> str | TaskResult:
         funcs = function_metrics.function_rows(self.read_entities(), self.config.prefix)
         if funcs.isEmpty():
             return TaskResult("func_metrics_excel", False, True, message="func metrics skipped (no usable function rows)")
-        self._write(function_metrics.summary_of(funcs), "func_metrics/summary", outputs)
-        self._write(funcs, "func_metrics/functions_with_levels", outputs)
-        self._write(function_metrics.level_agg_of(funcs), "func_metrics/level_agg", outputs)
+        self.write_table(function_metrics.summary_of(funcs), "func_metrics/summary", outputs)
+        self.write_table(funcs, "func_metrics/functions_with_levels", outputs)
+        self.write_table(function_metrics.level_agg_of(funcs), "func_metrics/level_agg", outputs)
         for metric in function_metrics.FUNCTION_METRICS:
             dist = function_metrics.distribution_of(funcs, metric).orderBy(metric)
-            self._write(dist, f"func_metrics/dist_{metric.lower()}", outputs)
+            self.write_table(dist, f"func_metrics/dist_{metric.lower()}", outputs)
         return "func metrics workbook written"
 
     def chart_datasets(self) -> dict[str, DataFrame]:
         """Every chart dataset the available inputs allow, by chart name."""
         charts: dict[str, DataFrame] = {}
-        und = self._read(self._normalized) if self._normalized else (self.read_entities() if self.entities_path else None)
+        und = self.read_written(self._normalized) if self._normalized else (self.read_entities() if self.entities_path else None)
         und_prefix = None if self._normalized else self.config.prefix
         if und is not None:
             scatter = entity_plans.scatter_of(und, und_prefix)
@@ -322,12 +322,12 @@ class ReportJob:
             charts["08_violin_essential_density"] = stats.histogram(entity_plans.values_of(und, "AvgEssential"), "x")
             charts["09_hist_cyclomatic"] = stats.histogram(entity_plans.values_of(und, "AvgCyclomatic"), "x")
             charts["10_hist_comment_ratio"] = stats.histogram(entity_plans.values_of(und, "RatioCommentToCode"), "x")
-        ratio = self._read(self._ratio) if self._ratio else None
+        ratio = self.read_written(self._ratio) if self._ratio else None
         if ratio is not None:
             charts["11_ecdf_clone_ratio"] = stats.ecdf(ratio.select("PmdCloneRatio"), "PmdCloneRatio")
             charts["13_top_clone_tokens"] = stats.top_n(ratio, "PmdCloneTokensSum", clone_plans.TOP_FILES)
             charts["18_top_clone_ratio"] = stats.top_n(ratio, "PmdCloneRatio", clone_plans.TOP_FILES)
-        kept = self._read(self._filtered) if self._filtered else None
+        kept = self.read_written(self._filtered) if self._filtered else None
         if kept is not None:
             charts["14_stacked_language_lines"] = linecounts.stacked_of(kept)
             charts["15_stacked100_language_ratio"] = linecounts.stacked100_of(kept)
@@ -356,15 +356,24 @@ class ReportJob:
                 charts["30_delta_loc"] = history.delta_of(h)
         return charts
 
+    def prepare_chart_inputs(self) -> None:
+        """Write the tables the chart datasets are built from, without the other outputs."""
+        self._normalized = self.write_table(
+            entity_plans.normalized_entities(self.read_entities(), self.config.prefix), "und/und_metrics", []
+        )
+        self._filtered = self.write_table(linecounts.filtered_of(self.read_linecounts(), self.config.prefix), "cloc/cloc_filtered", [])
+        files, dups = self.read_cpd()
+        self._ratio = self.write_table(clone_plans.ratio_of(files, dups, self.config.prefix), "pmd/pmd_clone_ratio", [])
+
     def task_visualize(self, outputs: list[str]) -> str:
         charts = self.chart_datasets()
         for name, df in charts.items():
-            self._write(df, f"visualizations/{name}", outputs)
+            self.write_table(df, f"visualizations/{name}", outputs)
         return f"chart datasets written ({len(charts)} tables)"
 
     # -- running the tasks ------------------------------------------------------------
 
-    def _run_task(self, name: str, present: bool, absent_message: str, body: Callable[[list[str]], object]) -> TaskResult:
+    def run_task(self, name: str, present: bool, absent_message: str, body: Callable[[list[str]], object]) -> TaskResult:
         if not present:
             return TaskResult(name, False, True, message=absent_message)
         outputs: list[str] = []
@@ -384,16 +393,16 @@ class ReportJob:
             return ReportOutcome([], 1, self.warnings, None, self.config.output_format)
         has_und = bool(self.entities_path)
         results = [
-            self._run_task("und", has_und, "UND skipped", self.task_und),
-            self._run_task("cloc", bool(self.linecount_path), "CLOC skipped", self.task_cloc),
-            self._run_task("pmd", self.has_clones, "PMD skipped", self.task_pmd),
-            self._run_task("file_metrics_excel", has_und, "file metrics skipped (no entity export)", self.task_file_metrics),
-            self._run_task("func_metrics_excel", has_und, "func metrics skipped (no entity export)", self.task_func_metrics),
-            self._run_task("visualize", True, "", self.task_visualize),
+            self.run_task("und", has_und, "UND skipped", self.task_und),
+            self.run_task("cloc", bool(self.linecount_path), "CLOC skipped", self.task_cloc),
+            self.run_task("pmd", self.has_clones, "PMD skipped", self.task_pmd),
+            self.run_task("file_metrics_excel", has_und, "file metrics skipped (no entity export)", self.task_file_metrics),
+            self.run_task("func_metrics_excel", has_und, "func metrics skipped (no entity export)", self.task_func_metrics),
+            self.run_task("visualize", True, "", self.task_visualize),
         ]
         rows = [(r.name, r.executed, r.success, len(r.outputs), r.message) for r in results]
         status = self.spark.createDataFrame(rows, STATUS_SCHEMA)
-        status_path = self._write(status.coalesce(1), STATUS_TABLE, [])
+        status_path = self.write_table(status.coalesce(1), STATUS_TABLE, [])
         executed = [r for r in results if r.executed]
         failed = [r for r in executed if not r.success]
         exit_code = 1 if executed and len(failed) == len(executed) else 0
@@ -433,15 +442,10 @@ def chart_datasets(spark: SparkSession, folder: str) -> DataFrame:
     ``rows`` (row count of that table).
     """
     job = ReportJob(spark, ReportConfig.for_folder(folder, fresh_folder(spark, "charts")))
-    job._normalized = job._write(
-        entity_plans.normalized_entities(job.read_entities(), job.config.prefix), "und/und_metrics", []
-    )
-    job._filtered = job._write(linecounts.filtered_of(job.read_linecounts(), job.config.prefix), "cloc/cloc_filtered", [])
-    files, dups = job.read_cpd()
-    job._ratio = job._write(clone_plans.ratio_of(files, dups, job.config.prefix), "pmd/pmd_clone_ratio", [])
+    job.prepare_chart_inputs()
     listing = []
     for name, df in job.chart_datasets().items():
-        path = job._write(df, f"visualizations/{name}", [])
+        path = job.write_table(df, f"visualizations/{name}", [])
         listing.append((name, path))
     paths = spark.createDataFrame(listing, "chart string, path string")
     counts = [
@@ -466,12 +470,12 @@ def _one_task(spark: SparkSession, folder: str, task: str, main: str, empty: T.S
         "file_metrics_excel": job.task_file_metrics,
         "func_metrics_excel": job.task_func_metrics,
     }
-    result = job._run_task(task, True, "", bodies[task])
+    result = job.run_task(task, True, "", bodies[task])
     if not result.success:
         raise RuntimeError(result.message)
     if not result.executed:
         return spark.createDataFrame([], empty)
-    return spark.read.parquet(job._path(main))
+    return spark.read.parquet(job.output_path(main))
 
 
 FILE_WORKBOOK_SCHEMA = T.StructType(
