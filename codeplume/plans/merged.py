@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeplume.functions.numeric import ratio_or_zero, truncate_to_long
+from codeplume.functions.numeric import truncate_to_long
 from codeplume.functions.paths import DEFAULT_PREFIX, top_directory
 from codeplume.session import materialize
 from codeplume.operators import stats

@@ -3,8 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
-
 from codeplume.operators.coverage import clone_ratio, clone_summary, clone_tokens, covered_length
 
 FILE_SCHEMA = "report string, path string, totalNumberOfTokens bigint"

@@ -4,8 +4,6 @@ import os
 from xml.sax.saxutils import quoteattr
 
 import pandas as pd
-from pyspark.sql import functions as F
-
 from codeplume.operators.coverage import clone_ratio, clone_tokens
 from codeplume.plans import entities
 from codeplume.sources import read_cpd_reports, read_entity_csv
