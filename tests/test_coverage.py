@@ -88,3 +88,13 @@ def test_empty_inputs(spark):
     assert clone_tokens(f, d).count() == 0
     s = clone_summary(clone_ratio(clone_tokens(f, d))).first()
     assert tuple(s) == (0, 0, 0.0)
+
+
+def test_hot_key_with_copies(spark):
+    """One key carries every interval plus a large group of identical rows."""
+    n = 2_000_000
+    spread = spark.range(n).selectExpr("'hot' AS k", "id * 5 AS b", "id * 5 + 10 AS e")
+    copies = spark.range(500_000).selectExpr("'hot' AS k", "CAST(100 AS BIGINT) AS b", "CAST(110 AS BIGINT) AS e")
+    other = spark.range(1000).selectExpr("'cold' AS k", "id * 20 AS b", "id * 20 + 10 AS e")
+    got = {r["k"]: r["covered"] for r in covered_length(spread.unionByName(copies).unionByName(other), ["k"]).collect()}
+    assert got == {"hot": 5 * (n - 1) + 10, "cold": 1000 * 10}
