@@ -200,25 +200,43 @@ def exact_quantiles(values: DataFrame, x: str, probs: list[float]) -> Column:
 MAX_DISTINCT_IN_TASK = 1_000_000
 
 
-def quantiles(values: DataFrame, x: str, probs: list[float], max_distinct: int = MAX_DISTINCT_IN_TASK) -> Column:
-    """Scalar subquery: struct ``n`` and ``q``, the exact quantiles of ``x``.
-
-    A HyperLogLog estimate of the number of distinct values (one small job)
-    decides the plan: up to ``max_distinct`` values, Spark's exact
-    ``percentile`` merges its value-to-count maps in a single task, which is
-    the cheapest plan and bounded by that check; beyond it, the
-    distributed ``exact_quantiles`` keeps every task's memory independent of
-    the number of distinct values.  Both give the same result.
+def quantiles_of(values: DataFrame, wanted: dict[str, list[float]], max_distinct: int = MAX_DISTINCT_IN_TASK) -> dict[str, Column]:
+    """Scalar subqueries: per column, a struct ``n`` and ``q`` of its exact quantiles.
+
+    One HyperLogLog pass estimates every column's number of distinct values
+    and decides its plan: up to ``max_distinct`` values, Spark's exact
+    ``percentile`` merges its value-to-count maps in a single task (all such
+    columns share one subquery), which is the cheapest plan and bounded by
+    that check; beyond it, the distributed ``exact_quantiles`` keeps every
+    task's memory independent of the number of distinct values.  Both give
+    the same result.
     """
-    distinct = values.select(F.approx_count_distinct(x, 0.02)).first()[0] or 0
-    if distinct <= max_distinct * 0.9:
-        return values.select(
+    names = list(wanted)
+    estimate = values.select(*[F.approx_count_distinct(c, 0.02).alias(f"d{i}") for i, c in enumerate(names)]).first()
+    small = [c for i, c in enumerate(names) if (estimate[f"d{i}"] or 0) <= max_distinct * 0.9]
+    result: dict[str, Column] = {}
+    if small:
+        shared = values.select(
             F.struct(
-                F.count(x).alias("n"),
-                F.percentile(F.col(x), F.array(*[F.lit(float(p)) for p in probs])).alias("q"),
+                *[
+                    F.struct(
+                        F.count(c).alias("n"),
+                        F.percentile(F.col(c), F.array(*[F.lit(float(p)) for p in wanted[c]])).alias("q"),
+                    ).alias(f"c{i}")
+                    for i, c in enumerate(small)
+                ]
             ).alias("s")
         ).scalar()
-    return exact_quantiles(values, x, probs)
+        result.update({c: shared[f"c{i}"] for i, c in enumerate(small)})
+    for c in names:
+        if c not in result:
+            result[c] = exact_quantiles(values, c, wanted[c])
+    return result
+
+
+def quantiles(values: DataFrame, x: str, probs: list[float], max_distinct: int = MAX_DISTINCT_IN_TASK) -> Column:
+    """Scalar subquery: struct ``n`` and ``q``, the exact quantiles of ``x`` (see ``quantiles_of``)."""
+    return quantiles_of(values, {x: probs}, max_distinct)[x]
 
 
 def ecdf_on_grid(values: DataFrame, x: str, start: float, stop: float, step: float) -> DataFrame:

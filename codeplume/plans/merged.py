@@ -183,9 +183,8 @@ def _quadrant(scored: DataFrame, loc_median: Column, risk_median: Column) -> Dat
 def risk_quadrant_of(m: Merge) -> DataFrame:
     """Quadrant per merged row, split at the exact medians."""
     scored = written_scored_rows(m)
-    loc = stats.quantiles(scored, "CountLineCode", [0.5])["q"][0]
-    risk = stats.quantiles(scored, "risk_score", [0.5])["q"][0]
-    return _quadrant(scored, loc, risk)
+    medians = stats.quantiles_of(scored, {"CountLineCode": [0.5], "risk_score": [0.5]})
+    return _quadrant(scored, medians["CountLineCode"]["q"][0], medians["risk_score"]["q"][0])
 
 
 def risk_quadrant_approx_of(m: Merge, accuracy: int = 10000) -> DataFrame:

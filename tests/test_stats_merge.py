@@ -136,3 +136,14 @@ def test_quantile_plans_agree(spark):
     spread = df.select(stats.quantiles(df, "x", probs, max_distinct=10).alias("s")).first()["s"]
     assert in_task["n"] == spread["n"] == 2000
     assert in_task["q"] == pytest.approx(spread["q"])
+
+
+def test_quantiles_of_several_columns_mixed_plans(spark):
+    random.seed(12)
+    rows = [(float(random.randint(0, 50)), random.random()) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = stats.quantiles_of(df, {"a": [0.5, 0.9], "b": [0.5]}, max_distinct=100)
+    r = df.select(got["a"].alias("a"), got["b"].alias("b")).first()
+    arr = np.array(rows)
+    assert r["a"]["q"] == pytest.approx(list(np.percentile(arr[:, 0], [50, 90])))
+    assert r["b"]["q"] == pytest.approx([np.percentile(arr[:, 1], 50)])
