@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeplume.llm.storage import table, written
-from codeplume.llm.words import slices, windows, words
+from codeplume.llm.words import mix, slices, windows, words
 
 _U = np.uint64
 
 EDGE_BLOCK = "bucket int, settled boolean, ids binary, counts binary, starts binary, hashes binary, source_ids binary, source_starts binary"
-REPEATS = "id bigint, starts binary, source_ids binary, source_starts binary"
+REPEATS = "bucket int, ids binary, starts binary, source_ids binary, source_starts binary"
+SPANS = "id bigint, start bigint, words bigint, source_id bigint, source_start bigint"
 
 
 def _runs(x: np.ndarray) -> np.ndarray:
@@ -61,12 +62,8 @@ def edge_blocks(b: pa.RecordBatch, size: int, buckets: int) -> Iterator[tuple]:
     owner = w.owner[at]
     ids, starts = b.column("id").to_numpy(zero_copy_only=False).astype(np.int64)[owner], (at - w.first[owner]).astype(np.int32)
     repeat, source = find_repeats(h, ids, starts)
-    if len(repeat):
-        order = np.argsort(ids[repeat], kind="stable")
-        repeat, source = repeat[order], source[order]
-        first = _runs(ids[repeat])
-        counts = np.diff(np.append(first, len(repeat))).astype(np.int32)
-        yield 0, True, ids[repeat[first]], counts, starts[repeat], None, ids[source], starts[source]
+    for k, own, at, source_ids, source_at in by_document(ids[repeat], starts[repeat], ids[source], starts[source], buckets):
+        yield k, True, own, None, at, None, source_ids, source_at
     open_ = np.ones(len(h), bool)
     open_[repeat] = False
     left = np.flatnonzero(open_)
@@ -85,15 +82,13 @@ def _column(values: list, kind: pa.DataType) -> pa.Array:
     return pa.array([v.tobytes() if isinstance(v, np.ndarray) else v for v in values], kind)
 
 
-def _by_document(ids: np.ndarray, starts: np.ndarray, source_ids: np.ndarray, source_starts: np.ndarray) -> pa.Table:
-    """Repeated edges as one row per document."""
-    order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    first = _runs(ids)
-    parts = lambda x, kind: _column(np.split(x[order].astype(kind), first[1:]) if len(first) else [], pa.binary())
-    return pa.table(
-        {"id": pa.array(ids[first], pa.int64()), "starts": parts(starts, np.int32), "source_ids": parts(source_ids, np.int64), "source_starts": parts(source_starts, np.int32)}
-    )
+def by_document(ids: np.ndarray, starts: np.ndarray, source_ids: np.ndarray, source_starts: np.ndarray, buckets: int) -> Iterator[tuple]:
+    """Repeated edges dealt by their document, one row per bucket that gets any."""
+    bucket = (mix(ids.view(_U)) % _U(buckets)).astype(np.int32)
+    order = np.lexsort((starts, ids, bucket))
+    for part in np.split(order, _runs(bucket[order])[1:]):
+        if len(part):
+            yield int(bucket[part[0]]), ids[part], starts[part], source_ids[part], source_starts[part]
 
 
 def repeated_edges(rows: DataFrame, size: int) -> DataFrame:
@@ -109,57 +104,47 @@ def repeated_edges(rows: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([_column([v], kind) for v, kind in zip(row, kinds)], names)
 
     def match(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        settled, entries = [], []
-        for r in group.to_batches():
-            for i in range(r.num_rows):
-                raw = {c: r.column(c)[i].as_buffer() for c in ("ids", "counts", "starts")}
-                counts = np.frombuffer(raw["counts"], np.int32)
-                ids = np.repeat(np.frombuffer(raw["ids"], np.int64), counts)
-                wide = len(raw["starts"]) == 4 * len(ids)
-                starts = np.frombuffer(raw["starts"], np.int32 if wide else np.uint16).astype(np.int32)
-                if r.column("settled")[i].as_py():
-                    settled.append((ids, starts, np.frombuffer(r.column("source_ids")[i].as_buffer(), np.int64), np.frombuffer(r.column("source_starts")[i].as_buffer(), np.int32)))
-                else:
-                    entries.append((np.frombuffer(r.column("hashes")[i].as_buffer(), _U), ids, starts))
+        out, entries = [], []
+        for r in group.to_pylist():
+            if r["settled"]:
+                out.append([r[c] for c in ("bucket", "ids", "starts", "source_ids", "source_starts")])
+                continue
+            h, counts = np.frombuffer(r["hashes"], _U), np.frombuffer(r["counts"], np.int32)
+            starts = np.frombuffer(r["starts"], np.int32 if len(r["starts"]) == 4 * len(h) else np.uint16)
+            entries.append((h, np.repeat(np.frombuffer(r["ids"], np.int64), counts), starts.astype(np.int32)))
         if entries:
             h, ids, starts = (np.concatenate(x) for x in zip(*entries))
             repeat, source = find_repeats(h, ids, starts)
-            settled.append((ids[repeat], starts[repeat], ids[source], starts[source]))
-        return _by_document(*(np.concatenate(x) for x in zip(*settled)))
+            out += by_document(ids[repeat], starts[repeat], ids[source], starts[source], buckets)
+        columns = zip(*out) if out else [[]] * 5
+        return pa.table([_column(list(c), kind) for c, kind in zip(columns, [pa.int32(), *[pa.binary()] * 4])], REPEATS.replace(" int", "").replace(" binary", "").split(", "))
 
     edges = rows.where("id is not null and text is not null").mapInArrow(cut, EDGE_BLOCK)
-    # What is settled already needs no partner: it is spread evenly.
-    spread = F.expr(f"if(settled, cast(pmod(xxhash64(ids), {buckets}) as int), bucket)")
-    return edges.withColumn("bucket", spread).groupBy("bucket").applyInArrow(match, REPEATS)
+    return edges.groupBy("bucket").applyInArrow(match, REPEATS)
 
 
-def compact(starts: np.ndarray, source_ids: np.ndarray, source_starts: np.ndarray) -> tuple[np.ndarray, ...]:
+def compact(ids: np.ndarray, starts: np.ndarray, source_ids: np.ndarray, source_starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Join edges that follow one another, in the document and at the source, into paths.
 
-    Returns first edge, number of edges, source id and source start of each.
+    Returns id, first edge, number of edges, source id and source start of each.
     """
-    order = np.argsort(starts, kind="stable")
-    starts, source_ids, source_starts = starts[order], source_ids[order], source_starts[order]
-    breaks = (np.diff(starts) != 1) | (np.diff(source_starts) != 1) | (np.diff(source_ids) != 0)
+    order = np.lexsort((starts, ids))
+    ids, starts, source_ids, source_starts = (x[order] for x in (ids, starts, source_ids, source_starts))
+    breaks = (np.diff(ids) != 0) | (np.diff(starts) != 1) | (np.diff(source_starts) != 1) | (np.diff(source_ids) != 0)
     first = np.concatenate([[0], np.flatnonzero(breaks) + 1])
-    return starts[first], np.diff(np.append(first, len(starts))), source_ids[first], source_starts[first]
+    return ids[first], starts[first], np.diff(np.append(first, len(starts))), source_ids[first], source_starts[first]
 
 
 def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
     """Spans of words that an earlier document has: ``id, start, words, source_id, source_start``."""
-    packed = repeated_edges(rows, size).groupBy("id").agg(*[F.collect_list(c).alias(c) for c in ("starts", "source_ids", "source_starts")])
 
-    def paths(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            out = []
-            for i, *parts in zip(f.id, f.starts, f.source_ids, f.source_starts):
-                arrays = [np.frombuffer(b"".join(p), kind) for p, kind in zip(parts, (np.int32, np.int64, np.int32))]
-                start, n, source, at = compact(*arrays)
-                out.append(pd.DataFrame({"id": i, "start": start, "words": n + size - 1, "source_id": source, "source_start": at}))
-            if out:
-                yield pd.concat(out)
-
-    return packed.mapInPandas(paths, "id bigint, start bigint, words bigint, source_id bigint, source_start bigint")
+    def paths(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        kinds = {"ids": np.int64, "starts": np.int32, "source_ids": np.int64, "source_starts": np.int32}
+        arrays = [np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in kinds.items()]
+        ids, start, edges, source, at = compact(*arrays)
+        return pa.table([pa.array(x, pa.int64()) for x in (ids, start, edges + size - 1, source, at)], SPANS.replace(" bigint", "").split(", "))
+
+    return repeated_edges(rows, size).groupBy("bucket").applyInArrow(paths, SPANS)
 
 
 def span_digest(tokens: list[bytes], start: int, n: int) -> bytes:

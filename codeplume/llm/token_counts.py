@@ -25,8 +25,8 @@ VOCABULARY = "word_bpe_49k.json"
 CALL_BYTES = 1 << 18
 REMEMBERED = 1_000_000
 
-_remembered: dict[tuple[int, str], int] = {}
-_encoders: dict[int, object] = {}
+# Encoder and known piece lengths of every vocabulary used in this process.
+_encoders: dict[str, tuple[object, dict[str, int]]] = {}
 
 
 def vocabulary_text(path: str | None = None) -> str:
@@ -35,34 +35,33 @@ def vocabulary_text(path: str | None = None) -> str:
         return fh.read()
 
 
-def _encoder(vocabulary: str):
-    key = hash(vocabulary)
-    if key not in _encoders:
+def _encoder(vocabulary: str) -> tuple[object, dict[str, int]]:
+    if vocabulary not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         encoder = Tokenizer.from_str(vocabulary)
         encoder.no_padding()
         encoder.no_truncation()
-        _encoders[key] = encoder
-    return key, _encoders[key]
+        _encoders[vocabulary] = encoder, {}
+    return _encoders[vocabulary]
 
 
 def piece_lengths(pieces: list[str], vocabulary: str) -> np.ndarray:
     """Number of tokens of every piece."""
-    key, encoder = _encoder(vocabulary)
-    new = [p for p in pieces if (key, p) not in _remembered]
-    if len(_remembered) + len(new) > REMEMBERED:
-        _remembered.clear()
+    encoder, known = _encoder(vocabulary)
+    new = [p for p in pieces if p not in known]
+    if len(known) + len(new) > REMEMBERED:
+        known.clear()
         new = pieces
     ends = np.cumsum([len(p) for p in new]) if new else np.zeros(0, int)
     i = 0
     while i < len(new):
         j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + CALL_BYTES, "right")))
         for p, e in zip(new[i:j], encoder.encode_batch_fast(new[i:j], add_special_tokens=False)):
-            _remembered[key, p] = len(e)
+            known[p] = len(e)
         i = j
-    return np.fromiter((_remembered[key, p] for p in pieces), np.int64, len(pieces))
+    return np.fromiter((known[p] for p in pieces), np.int64, len(pieces))
 
 
 def text_lengths(texts: pa.Array, vocabulary: str) -> np.ndarray:
