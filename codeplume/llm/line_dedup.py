@@ -117,10 +117,12 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
     chunks = written(_chunk_rows(rows), "line-chunks")
     first = chunks.groupBy("hash").agg(F.expr("min(struct(id, start, stop)) as keep"), F.expr("max(struct(id, start, stop)) as other")).where("keep < other")
     first = written(first.select("hash", "keep"), "line-keepers")
+    # Texts are joined by merging at every size: the lists of chunks grow with them.
     # One text per repeated chunk, cut from the document that keeps it.
     wanted = first.groupBy("keep.id").agg(F.expr("collect_list(struct(keep.start, keep.stop, hash)) as spans"))
     copies = (
-        wanted.join(rows, "id")
+        wanted.hint("merge")
+        .join(rows, "id")
         .withColumn("copies", F.pandas_udf(_cut_out, "array<string>")("text", F.expr("flatten(transform(spans, s -> array(s.start, s.stop)))")))
         .selectExpr("inline(arrays_zip(spans.hash, copies))")
         .toDF("hash", "copy")
@@ -136,7 +138,7 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
     removals = written(removals, "line-removals")
     # The whole document travels as one column, so its own column names cannot clash.
     whole = documents.select(F.struct("*").alias("document"))
-    joined = whole.join(removals, F.col(f"document.{id_column}") == F.col("removal_id"), "left")
+    joined = whole.join(removals.hint("merge"), F.col(f"document.{id_column}") == F.col("removal_id"), "left")
     without = F.pandas_udf(_without, "struct<text string, removed long>")
     joined = joined.withColumn("result", without(F.col(f"document.{text_column}"), "removal_starts", "removal_copies"))
     columns = [(F.col("result.text") if c == text_column else F.col(f"document.`{c}`")).alias(c) for c in documents.columns]
