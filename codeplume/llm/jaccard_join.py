@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeplume.llm.components import components
-from codeplume.llm.storage import table, written
+from codeplume.llm.storage import cleaned_shuffles, table, written
 from codeplume.llm.words import mix, slices, windows, words
 
 _U = np.uint64
@@ -79,7 +79,9 @@ def rarity(rows: DataFrame, size: int) -> np.ndarray:
 
     counted = rows.select("text").mapInArrow(count, "block bigint, counts binary")
     out = np.zeros(CELLS, np.uint8)
-    for r in counted.groupBy("block").applyInArrow(add, "block bigint, bits binary").collect():
+    with cleaned_shuffles(rows.sparkSession):
+        blocks = counted.groupBy("block").applyInArrow(add, "block bigint, bits binary").collect()
+    for r in blocks:
         out[r.block * CELL_BLOCK : (r.block + 1) * CELL_BLOCK] = np.frombuffer(r.bits, np.uint8)
     return out
 
@@ -128,10 +130,20 @@ def _shared(a: str, b: str) -> str:
     return " + ".join(f"least({a}[{i}], {b}[{i}])" for i in range(GROUPS))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """Those of the pairs ``(a, b)`` that are similar, by their real shingles."""
+def _verified(pairs: DataFrame, places: DataFrame, rows: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
+    """Those of the pairs ``(a, b)`` that are similar, by their real shingles.
+
+    ``places`` names a document ``id`` for every ``node``, so only texts that
+    are in a pair are read again.
+    """
     num, den = share
 
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "text"):
+            owner, h = shingle_sets(b.column("text"), size)
+            parts = np.split(h, np.cumsum(np.bincount(owner, minlength=b.num_rows))[:-1])
+            yield pa.RecordBatch.from_arrays([b.column("node"), pa.array([p.tobytes() for p in parts], pa.binary())], ["node", "hashes"])
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ok = []
@@ -142,8 +154,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, share: tuple[int, int]) -> Data
                 ok.append(den * common >= num * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.join(places, "node").selectExpr("node", "id as wanted")
+    # Texts are joined by merging at every size: the pairs grow with them.
+    sets = written(rows.join(wanted.hint("merge"), F.expr("id <=> wanted")).select("node", "text").mapInArrow(full, "node bigint, hashes binary"), "jaccard-shingles")
     a, b = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(similar, "a bigint, b bigint")
+    joined = pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b")
+    return written(joined.mapInArrow(similar, "a bigint, b bigint"), "jaccard-links")
 
 
 def similar_sets(documents: DataFrame, id_column: str, text_column: str, size: int, share: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
@@ -157,11 +174,12 @@ def similar_sets(documents: DataFrame, id_column: str, text_column: str, size: i
     num, den = share
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = written(points(rows, size, share), "jaccard-points")
-    distinct = found.where("node is not null").groupBy("node").agg(F.min("id").alias("id"))
-    distinct = written(found.join(distinct.withColumnRenamed("id", "first"), "node").where("id <=> first").dropDuplicates(["node"]).drop("first"), "jaccard-sets")
+    first = found.where("node is not null").groupBy("node").agg(F.min("id").alias("first"))
+    own = found.join(first, "node").where("id <=> first")
+    distinct = written(own.select("node", "id", "n", "groups").dropDuplicates(["node"]), "jaccard-sets")
 
     # The tree's nodes: sets that share one of their rarest shingles.
-    held = distinct.select("node", F.explode("keys").alias("key"))
+    held = own.select("node", F.explode("keys").alias("key"))
     held = written(held.join(held.groupBy("key").count().where("count > 1").select("key"), "key"), "jaccard-postings")
     held = held.join(distinct.select("node", "n", "groups"), "node")
     corner = held.groupBy("key").agg(F.count(F.lit(1)).alias("size"), *[F.max(F.col("groups")[i]).alias(f"g{i}") for i in range(GROUPS)])
@@ -177,28 +195,21 @@ def similar_sets(documents: DataFrame, id_column: str, text_column: str, size: i
     info = distinct.select("node", "n", "groups")
     x, y = info.alias("x"), info.alias("y")
     pairs = pairs.join(x, F.expr("a = x.node")).join(y, F.expr("b = y.node")).where(could("x", "y")).select("a", "b")
-    first = written(pairs, "jaccard-pairs")
-
-    needed = held.select("node").distinct().join(distinct.select("node", "id"), "node").select("id", "node").withColumnRenamed("id", "wanted")
-
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text"):
-            owner, h = shingle_sets(b.column("text"), size)
-            parts = np.split(h, np.cumsum(np.bincount(owner, minlength=b.num_rows))[:-1])
-            yield pa.RecordBatch.from_arrays([b.column("node"), pa.array([p.tobytes() for p in parts], pa.binary())], ["node", "hashes"])
-
-    sets = written(rows.join(needed, F.expr("id <=> wanted")).select("node", "text").mapInArrow(full, "node bigint, hashes binary"), "jaccard-shingles")
-    links = written(_verified(first, sets, share), "jaccard-links")
+    likely = written(pairs, "jaccard-pairs")
+    links = _verified(likely, distinct.select("node", "id"), rows, size, share)
 
     # What shares a node but no component yet is compared pair by pair.
     roots = components(links)
     placed = held.join(roots, "node", "left").withColumn("root", F.expr("coalesce(root, node)"))
     open_keys = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
-    placed = written(placed.join(open_keys, "key"), "jaccard-open")
+    placed = placed.join(open_keys, "key").withColumn("before", F.expr("lag(key) over (partition by node order by key)"))
+    placed = written(placed, "jaccard-open")
     x, y = placed.alias("x"), placed.alias("y")
-    rest = x.join(y, F.expr(f"x.key = y.key and x.node < y.node and x.root <> y.root and {could('x', 'y')}"))
-    rest = rest.selectExpr("x.node as a", "y.node as b").distinct().join(first, ["a", "b"], "left_anti")
-    more = written(_verified(rest, sets, share), "jaccard-links")
+    # Two sets that also share the key before this one have met there.
+    news = "coalesce(x.before <> y.before, true)"
+    rest = x.join(y, F.expr(f"x.key = y.key and x.node < y.node and x.root <> y.root and {news} and {could('x', 'y')}"))
+    rest = rest.selectExpr("x.node as a", "y.node as b").distinct().join(likely, ["a", "b"], "left_anti")
+    more = _verified(written(rest, "jaccard-pairs"), distinct.select("node", "id"), rows, size, share)
     return found.select("id", "n", "node"), links.union(more)
 
 

@@ -13,7 +13,8 @@ CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def _cleaned_shuffles(spark: SparkSession):
+def cleaned_shuffles(spark: SparkSession):
+    """Within this block, finished queries leave no shuffle files behind."""
     before = spark.conf.get(CLEANUP, "false")
     spark.conf.set(CLEANUP, "true")
     try:
@@ -30,7 +31,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
-    with _cleaned_shuffles(spark):
+    with cleaned_shuffles(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

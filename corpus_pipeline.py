@@ -19,7 +19,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped``; rows without an id stay."""
     ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
     whole = docs.select(F.struct("*").alias("document"))
-    kept = whole.join(ids, F.expr("document.doc_id = dropped_id"), "left_anti")
+    kept = whole.join(ids.hint("merge"), F.expr("document.doc_id = dropped_id"), "left_anti")
     return kept.select("document.*")
 
 
