@@ -11,8 +11,9 @@ Two physical forms serve different consumers:
   (listings, top lists, quantiles, correlations).  It is planned as a left
   join of the entity rows to the unique-key clone side plus the clone rows
   whose ``File`` has no entity row (anti join against de-duplicated keys).
-  Unlike a full outer join, both joins let adaptive execution split a skewed
-  entity key and broadcast a small clone side.
+  Unlike a full outer join, both joins let adaptive execution broadcast a
+  small clone side, and split a skewed entity key if the clone side is a
+  written table (an aggregate in the same plan fixes the partitioning).
 * ``merged_by_file`` pre-aggregates the entity rows per ``File`` before the
   join (map-side partial aggregation), so sums and means over merged rows
   shuffle one row per file instead of one per entity row.  Both join sides

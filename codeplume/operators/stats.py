@@ -21,9 +21,6 @@ QUARTILES = [0.25, 0.5, 0.75]
 # Default number of equal-width histogram bins.
 HISTOGRAM_BINS = 60
 
-# Range buckets used to spread a cumulative sum over many tasks.
-CUMULATIVE_BUCKETS = 64
-
 
 def _box_from_quartiles(values: DataFrame, x: str, quart: Column) -> DataFrame:
     """Box statistics of ``values[x]`` given a scalar struct with quartile array ``q``."""
@@ -60,11 +57,10 @@ def box_stats(values: DataFrame, x: str) -> DataFrame:
     quantiles interpolate linearly at ``p*(n-1)``; whiskers are the extreme
     values within 1.5 IQR of the quartiles; outliers lie beyond them.
 
-    Quantiles come from ``quantiles`` (in one task below a checked number of
-    distinct values, distributed above it); ``box_stats_approx`` trades
+    Quantiles come from ``exact_quantiles``; ``box_stats_approx`` trades
     exactness for a single pass with a fixed-size sketch.
     """
-    return _box_from_quartiles(values, x, quantiles(values, x, QUARTILES))
+    return _box_from_quartiles(values, x, exact_quantiles(values, x, QUARTILES))
 
 
 def box_stats_approx(values: DataFrame, x: str, accuracy: int = 10000) -> DataFrame:
@@ -121,18 +117,19 @@ def histogram_2d(values: DataFrame, x: str, y: str, bins: int = HISTOGRAM_BINS)
     )
 
 
-def cumulative_counts(counts: DataFrame, x: str, weight: str, buckets: int = CUMULATIVE_BUCKETS) -> DataFrame:
+def cumulative_counts(counts: DataFrame, x: str, weight: str) -> DataFrame:
     """Running total of ``weight`` in ascending ``x`` order, computed in parallel.
 
     ``counts`` has one row per distinct ``x``.  Values are cut into range
-    buckets at approximate quantiles (a scalar subquery); each bucket gets its
-    running sums in its own window partition, offset by the totals of the
-    buckets before it (a table of at most ``buckets`` rows, broadcast).
+    buckets, as many as there are shuffle partitions, at approximate quantiles
+    (a scalar subquery); each bucket gets its running sums in its own window partition, offset by the totals of the
+    buckets before it (a table of one row per bucket, broadcast).
     Exact whatever the bucket cuts are.  Returns ``x, weight, cumulative,
     total`` (``total`` is the sum of all weights).
     """
+    buckets = max(2, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     cuts = counts.select(
-        F.percentile_approx(F.col(x), [i / buckets for i in range(1, buckets)], 1000).cast("array<double>").alias("c")
+        F.percentile_approx(F.col(x), [i / buckets for i in range(1, buckets)], max(1000, 10 * buckets)).cast("array<double>").alias("c")
     ).scalar()
     # Bucket = 1 + number of distinct cuts below x: the position of x in the
     # sorted union of the cuts and x (no lambda, so the subquery may appear).
@@ -195,50 +192,6 @@ def exact_quantiles(values: DataFrame, x: str, probs: list[float]) -> Column:
     ).scalar()
 
 
-# Most distinct values whose value-to-count map may be merged in one task
-# (about 16 bytes per entry): above this, quantiles use the distributed plan.
-MAX_DISTINCT_IN_TASK = 1_000_000
-
-
-def quantiles_of(values: DataFrame, wanted: dict[str, list[float]], max_distinct: int = MAX_DISTINCT_IN_TASK) -> dict[str, Column]:
-    """Scalar subqueries: per column, a struct ``n`` and ``q`` of its exact quantiles.
-
-    One HyperLogLog pass estimates every column's number of distinct values
-    and decides its plan: up to ``max_distinct`` values, Spark's exact
-    ``percentile`` merges its value-to-count maps in a single task (all such
-    columns share one subquery), which is the cheapest plan and bounded by
-    that check; beyond it, the distributed ``exact_quantiles`` keeps every
-    task's memory independent of the number of distinct values.  Both give
-    the same result.
-    """
-    names = list(wanted)
-    estimate = values.select(*[F.approx_count_distinct(c, 0.02).alias(f"d{i}") for i, c in enumerate(names)]).first()
-    small = [c for i, c in enumerate(names) if (estimate[f"d{i}"] or 0) <= max_distinct * 0.9]
-    result: dict[str, Column] = {}
-    if small:
-        shared = values.select(
-            F.struct(
-                *[
-                    F.struct(
-                        F.count(c).alias("n"),
-                        F.percentile(F.col(c), F.array(*[F.lit(float(p)) for p in wanted[c]])).alias("q"),
-                    ).alias(f"c{i}")
-                    for i, c in enumerate(small)
-                ]
-            ).alias("s")
-        ).scalar()
-        result.update({c: shared[f"c{i}"] for i, c in enumerate(small)})
-    for c in names:
-        if c not in result:
-            result[c] = exact_quantiles(values, c, wanted[c])
-    return result
-
-
-def quantiles(values: DataFrame, x: str, probs: list[float], max_distinct: int = MAX_DISTINCT_IN_TASK) -> Column:
-    """Scalar subquery: struct ``n`` and ``q``, the exact quantiles of ``x`` (see ``quantiles_of``)."""
-    return quantiles_of(values, {x: probs}, max_distinct)[x]
-
-
 def ecdf_on_grid(values: DataFrame, x: str, start: float, stop: float, step: float) -> DataFrame:
     """Share of rows with ``x <= g`` at every point ``g = start, start+step, ..., stop``.
 
@@ -250,15 +203,14 @@ def ecdf_on_grid(values: DataFrame, x: str, start: float, stop: float, step: flo
     """
     points = int(round((stop - start) / step)) + 1
     pos = F.greatest(F.lit(0), F.ceil((F.col(x) - F.lit(start)) / F.lit(step))).cast("int")
-    n = values.select(F.count(F.lit(1))).scalar()
-    hits = values.where(pos < points).groupBy(pos.alias("_pos")).agg(F.count(F.lit(1)).alias("_n"))
-    grid = values.sparkSession.range(points).select(F.col("id").cast("int").alias("_pos"))
-    joined = grid.join(F.broadcast(hits), "_pos", "left")
-    running = F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(
-        Window.orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    # Values above the last point are counted in one bucket more, for the total.
+    hits = values.groupBy(F.least(F.coalesce(pos, F.lit(points)), F.lit(points)).alias("_pos")).agg(F.count(F.lit(1)).alias("_n"))
+    grid = values.sparkSession.range(points + 1).select(F.col("id").cast("int").alias("_pos"))
+    joined = grid.join(F.broadcast(hits), "_pos", "left").withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
+    running = F.sum("_n").over(Window.orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = joined.select("_pos", running.alias("_below"), F.sum("_n").over(Window.partitionBy()).alias("_total")).where(F.col("_pos") < points)
     point = (F.lit(start) + F.col("_pos") * F.lit(step)).alias("x")
-    return joined.select(point, ratio_or_zero(running, n).alias("ecdf"))
+    return joined.select(point, ratio_or_zero(F.col("_below"), F.col("_total")).alias("ecdf"))
 
 
 def pearson_matrix(values: DataFrame, metrics: list[str]) -> DataFrame:

@@ -60,11 +60,22 @@ HIGH_RISK_QUANTILE = 0.9
 
 
 class Merge:
-    """The two inputs of the merged table, built once per report."""
+    """The two inputs of the merged table, built once per report.
 
-    def __init__(self, file_rows: DataFrame, ratio: DataFrame):
+    Row-level outputs join the entity rows to a written clone table
+    (``written`` says that ``ratio`` is one): only then can adaptive execution
+    split a file that has very many entity rows.
+    """
+
+    def __init__(self, file_rows: DataFrame, ratio: DataFrame, written: bool = False):
         self.file_rows = file_rows
         self.ratio = ratio
+        self.written = written
+
+    def clone_table(self) -> DataFrame:
+        if not self.written:
+            self.ratio, self.written = materialize(self.ratio, "clone-ratio"), True
+        return self.ratio
 
     @classmethod
     def of(cls, entities: DataFrame, files: DataFrame, duplications: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> "Merge":
@@ -76,10 +87,10 @@ class Merge:
         return cls.of(tables.entities(spark, folder), tables.cpd_files(spark, folder), tables.cpd_duplications(spark, folder))
 
     def rows(self) -> DataFrame:
-        return merged_rows(self.file_rows, self.ratio)
+        return merged_rows(self.file_rows, self.clone_table())
 
     def numeric_rows(self) -> DataFrame:
-        return numeric_merged_rows(self.file_rows, self.ratio)
+        return numeric_merged_rows(self.file_rows, self.clone_table())
 
     def by_file(self) -> DataFrame:
         return merged_by_file(self.file_rows, self.ratio)
@@ -183,8 +194,8 @@ def _quadrant(scored: DataFrame, loc_median: Column, risk_median: Column) -> Dat
 def risk_quadrant_of(m: Merge) -> DataFrame:
     """Quadrant per merged row, split at the exact medians."""
     scored = written_scored_rows(m)
-    medians = stats.quantiles_of(scored, {"CountLineCode": [0.5], "risk_score": [0.5]})
-    return _quadrant(scored, medians["CountLineCode"]["q"][0], medians["risk_score"]["q"][0])
+    loc, risk = (stats.exact_quantiles(scored, c, [0.5])["q"][0] for c in ("CountLineCode", "risk_score"))
+    return _quadrant(scored, loc, risk)
 
 
 def risk_quadrant_approx_of(m: Merge, accuracy: int = 10000) -> DataFrame:
@@ -211,7 +222,7 @@ def _kpi(scored: DataFrame, threshold: Column) -> DataFrame:
 def risk_kpi_of(m: Merge) -> DataFrame:
     """Total code lines, mean cyclomatic complexity, rows above the exact 0.9 risk quantile."""
     scored = written_scored_rows(m)
-    q = stats.quantiles(scored, "risk_score", [HIGH_RISK_QUANTILE])["q"][0]
+    q = stats.exact_quantiles(scored, "risk_score", [HIGH_RISK_QUANTILE])["q"][0]
     return _kpi(scored, q)
 
 

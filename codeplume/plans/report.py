@@ -52,8 +52,9 @@ from codeplume.operators.merge import entity_file_rows
 from codeplume.plans import clones as clone_plans
 from codeplume.plans import entities as entity_plans
 from codeplume.plans import file_metrics, function_metrics, history, linecounts, merged
-from codeplume.session import fresh_folder
-from codeplume.sources import cpd_xml, resolve, tables
+from codeplume.session import fresh_folder, materialize
+from codeplume.sources import cpd_xml, tables
+from codeplume.sources.location import Source
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +70,9 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
+# How tables are exported as CSV: nothing trimmed, quotes doubled.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # Name of the task-status table in the output folder.
 STATUS_TABLE = "summary_report"
 
@@ -134,7 +138,7 @@ class ReportOutcome:
         if self.status_path is None:
             return spark.createDataFrame([], STATUS_SCHEMA)
         if self.output_format == "csv":
-            return spark.read.schema(STATUS_SCHEMA).option("header", True).csv(self.status_path)
+            return spark.read.schema(STATUS_SCHEMA).options(**CSV_OPTIONS, multiLine=True).csv(self.status_path)
         return spark.read.parquet(self.status_path)
 
 
@@ -149,29 +153,34 @@ class ReportJob:
         self.spark = spark
         self.config = config
         self.warnings: list[str] = []
-        self.entities_path = resolve.resolve_one(config.entities, "Understand", self.warnings)
-        self.linecount_path = resolve.resolve_one(config.linecounts, "CLOC", self.warnings)
-        self.history_path = None if config.history is None else resolve.resolve_one(config.history, "History", self.warnings)
+        self.entities_path = self._only(config.entities, "entity export")
+        self.linecount_path = self._only(config.linecounts, "line counts")
+        self.history_path = None if config.history is None else self._only(config.history, "metric history")
         self.cpd_paths: list[str] = []
         self.cpd_tables: tuple[str, str] | None = None
-        if config.cpd_tables is not None and not resolve.is_skip(config.cpd_tables[0]):
-            files, dups = config.cpd_tables
-            if all(resolve.is_remote(p) or os.path.exists(p) for p in (files, dups)):
-                self.cpd_tables = (files, dups)
-            else:
-                self.warnings.append(f"PMD: skipped (not found): {files}, {dups}")
+        if config.cpd_tables is not None:
+            pair = [self._only(place, "duplication table") for place in config.cpd_tables]
+            self.cpd_tables = tuple(pair) if all(pair) else None
         else:
-            self.cpd_paths = resolve.resolve_many(config.cpd_reports, "PMD", self.warnings)
+            reports = Source.of(config.cpd_reports)
+            self.warnings += reports.remarks("duplication reports")
+            self.cpd_paths = list(reports.locations)
         if config.output_format not in ("parquet", "csv"):
             raise ValueError(f"output_format must be parquet or csv, not {config.output_format!r}")
         if not isinstance(config.max_level, int):
             raise ValueError(f"max_level must be an integer, not {config.max_level!r}")
-        self._schemas: dict[str, T.StructType] = {}
+        self._copies: dict[str, DataFrame] = {}
         # Written tables reused by later tasks.
         self._normalized: str | None = None
         self._filtered: str | None = None
         self._ratio: str | None = None
 
+    def _only(self, setting: str | None, name: str) -> str | None:
+        """The first location of an input that is one table."""
+        source = Source.of(setting)
+        self.warnings += source.remarks(name)
+        return source.locations[0] if source else None
+
     # -- inputs -------------------------------------------------------------------
 
     @property
@@ -215,20 +224,19 @@ class ReportJob:
         return os.path.join(self.config.output, name)
 
     def write_table(self, df: DataFrame, name: str, outputs: list[str]) -> str:
+        """Write an output; as CSV, from a Parquet copy that later tasks read without loss."""
         path = self.output_path(name)
-        writer = df.write.mode("overwrite")
         if self.config.output_format == "csv":
-            writer.option("header", True).csv(path)
-            self._schemas[path] = df.schema
+            self._copies[path] = materialize(df, "report-tables")
+            csv = self._copies[path].coalesce(1) if name == STATUS_TABLE else self._copies[path]
+            csv.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
         else:
-            writer.parquet(path)
+            df.write.mode("overwrite").parquet(path)
         outputs.append(path)
         return path
 
     def read_written(self, path: str) -> DataFrame:
-        if self.config.output_format == "csv":
-            return self.spark.read.schema(self._schemas[path]).option("header", True).csv(path)
-        return self.spark.read.parquet(path)
+        return self._copies[path] if path in self._copies else self.spark.read.parquet(path)
 
     # -- tasks ----------------------------------------------------------------------
 
@@ -241,7 +249,7 @@ class ReportJob:
         self.write_table(entity_plans.summary_of(und), "und_summary", outputs)
         for which in entity_plans.TREEMAPS:
             self.write_table(entity_plans.treemap_of(und, which, prefix=None), f"und/treemap_{which}", outputs)
-        return "UND completed"
+        return "entity tables written"
 
     def task_cloc(self, outputs: list[str]) -> str:
         filtered = linecounts.filtered_of(self.read_linecounts(), self.config.prefix)
@@ -250,19 +258,17 @@ class ReportJob:
         self.write_table(linecounts.summary_of(kept), "summary_cloc", outputs)
         by_language = linecounts.by_language_of(kept).orderBy(F.desc("code"), F.asc("language"))
         self.write_table(by_language, "cloc/cloc_by_language", outputs)
-        return "CLOC completed"
+        return "line-count tables written"
 
     def task_pmd(self, outputs: list[str]) -> str:
         files, dups = self.read_cpd()
-        # Read every report completely before writing anything: an unreadable
-        # report fails the task with no partial output.
-        scratch = fresh_folder(self.spark, "cpd-elements")
-        files.write.parquet(os.path.join(scratch, "files"))
-        dups.write.parquet(os.path.join(scratch, "duplications"))
-        files = self.spark.read.parquet(os.path.join(scratch, "files"))
-        dups = self.spark.read.parquet(os.path.join(scratch, "duplications"))
+        if self.cpd_paths:
+            # Read every report completely before writing anything: an unreadable
+            # report fails the task with no partial output.
+            cpd_xml.require_complete(self.spark, self.cpd_paths)
+            files, dups = materialize(files, "cpd-files"), materialize(dups.drop("codefragment"), "cpd-duplications")
         if files.isEmpty() and dups.isEmpty():
-            return "PMD completed (no records)"
+            return "the duplication reports are empty"
         ratio = clone_plans.ratio_of(files, dups, self.config.prefix)
         ordered = ratio.orderBy(F.desc("PmdCloneRatio"), F.asc("File"))
         self._ratio = self.write_table(ordered, "pmd/pmd_clone_ratio", outputs)
@@ -271,17 +277,17 @@ class ReportJob:
         self.write_table(clone_plans.treemap_of(ratio), "pmd/clone_treemap", outputs)
         if self.entities_path:
             if not self.entities_have_paths():
-                return "PMD completed; merge skipped (the entity export has no File column)"
-            m = merged.Merge(entity_file_rows(self.read_entities(), self.config.prefix), ratio)
+                return "clone tables written; merge skipped, as the entity export has no File column"
+            m = merged.Merge(entity_file_rows(self.read_entities(), self.config.prefix), ratio, written=True)
             self.write_table(m.rows(), "und_pmd_merge", outputs)
             self.write_table(merged.summary_of(m), "pmd_summary", outputs)
-        return "PMD completed"
+        return "clone tables written"
 
     def task_file_metrics(self, outputs: list[str]) -> str | TaskResult:
         und = self.read_entities()
         if file_metrics.usable_file_rows(und, self.config.prefix).isEmpty():
             return TaskResult(
-                "file_metrics_excel", False, True, message="file metrics skipped (no usable understand file metrics)"
+                "file_metrics_excel", False, True, message="skipped: no file rows with a path"
             )
         self.write_table(
             file_metrics.workbook_summary_of(und, self.config.prefix, self.config.max_level),
@@ -291,19 +297,19 @@ class ReportJob:
         hierarchy = file_metrics.hierarchy_of(und, self.config.prefix, self.config.max_level)
         ordered = hierarchy.orderBy("Level", F.desc("SourceLines"), F.desc("TotalLines"), "Path")
         self.write_table(ordered, "file_metrics_hierarchy/hierarchy", outputs)
-        return "file metrics workbook written"
+        return "directory hierarchy written"
 
     def task_func_metrics(self, outputs: list[str]) -> str | TaskResult:
         funcs = function_metrics.function_rows(self.read_entities(), self.config.prefix)
         if funcs.isEmpty():
-            return TaskResult("func_metrics_excel", False, True, message="func metrics skipped (no usable function rows)")
+            return TaskResult("func_metrics_excel", False, True, message="skipped: no function rows")
         self.write_table(function_metrics.summary_of(funcs), "func_metrics/summary", outputs)
         self.write_table(funcs, "func_metrics/functions_with_levels", outputs)
         self.write_table(function_metrics.level_agg_of(funcs), "func_metrics/level_agg", outputs)
         for metric in function_metrics.FUNCTION_METRICS:
             dist = function_metrics.distribution_of(funcs, metric).orderBy(metric)
             self.write_table(dist, f"func_metrics/dist_{metric.lower()}", outputs)
-        return "func metrics workbook written"
+        return "function tables written"
 
     def chart_datasets(self) -> dict[str, DataFrame]:
         """Every chart dataset the available inputs allow, by chart name."""
@@ -312,48 +318,48 @@ class ReportJob:
         und_prefix = None if self._normalized else self.config.prefix
         if und is not None:
             scatter = entity_plans.scatter_of(und, und_prefix)
-            charts["01_scatter_loc_vs_cyclomatic"] = scatter.select("File", "Kind", "CountLineCode", "AvgCyclomatic", "CountLineComment")
-            charts["02_scatter_loc_vs_essential"] = scatter.select("File", "CountLineCode", "AvgEssential")
+            charts["und_scatter"] = scatter.select("File", "Kind", "CountLineCode", "AvgCyclomatic", "CountLineComment")
+            charts["und_scatter_essential"] = scatter.select("File", "CountLineCode", "AvgEssential")
             metrics = entity_plans.file_metrics(und, und_prefix)
-            charts["23_density_loc_vs_cyclomatic"] = stats.histogram_2d(metrics, "CountLineCode", "AvgCyclomatic")
-            charts["06_box_loc"] = stats.box_stats(entity_plans.values_of(und, "CountLineCode"), "x")
-            charts["07_box_cyclomatic"] = stats.box_stats(entity_plans.values_of(und, "AvgCyclomatic"), "x")
-            charts["08_violin_essential"] = stats.box_stats(entity_plans.values_of(und, "AvgEssential"), "x")
-            charts["08_violin_essential_density"] = stats.histogram(entity_plans.values_of(und, "AvgEssential"), "x")
-            charts["09_hist_cyclomatic"] = stats.histogram(entity_plans.values_of(und, "AvgCyclomatic"), "x")
-            charts["10_hist_comment_ratio"] = stats.histogram(entity_plans.values_of(und, "RatioCommentToCode"), "x")
+            charts["loc_cyclomatic_density"] = stats.histogram_2d(metrics, "CountLineCode", "AvgCyclomatic")
+            charts["loc_box"] = stats.box_stats(entity_plans.values_of(und, "CountLineCode"), "x")
+            charts["cyclomatic_box"] = stats.box_stats(entity_plans.values_of(und, "AvgCyclomatic"), "x")
+            charts["essential_violin"] = stats.box_stats(entity_plans.values_of(und, "AvgEssential"), "x")
+            charts["essential_hist"] = stats.histogram(entity_plans.values_of(und, "AvgEssential"), "x")
+            charts["cyclomatic_hist"] = stats.histogram(entity_plans.values_of(und, "AvgCyclomatic"), "x")
+            charts["comment_ratio_hist"] = stats.histogram(entity_plans.values_of(und, "RatioCommentToCode"), "x")
         ratio = self.read_written(self._ratio) if self._ratio else None
         if ratio is not None:
-            charts["11_ecdf_clone_ratio"] = stats.ecdf(ratio.select("PmdCloneRatio"), "PmdCloneRatio")
-            charts["13_top_clone_tokens"] = stats.top_n(ratio, "PmdCloneTokensSum", clone_plans.TOP_FILES)
-            charts["18_top_clone_ratio"] = stats.top_n(ratio, "PmdCloneRatio", clone_plans.TOP_FILES)
+            charts["clone_ecdf"] = stats.ecdf(ratio.select("PmdCloneRatio"), "PmdCloneRatio")
+            charts["clone_top_tokens"] = stats.top_n(ratio, "PmdCloneTokensSum", clone_plans.TOP_FILES)
+            charts["clone_top_ratio"] = stats.top_n(ratio, "PmdCloneRatio", clone_plans.TOP_FILES)
         kept = self.read_written(self._filtered) if self._filtered else None
         if kept is not None:
-            charts["14_stacked_language_lines"] = linecounts.stacked_of(kept)
-            charts["15_stacked100_language_ratio"] = linecounts.stacked100_of(kept)
+            charts["cloc_stacked"] = linecounts.stacked_of(kept)
+            charts["cloc_stacked100"] = linecounts.stacked100_of(kept)
         if und is not None and ratio is not None:
-            m = merged.Merge(entity_file_rows(und, und_prefix), ratio)
-            charts["03_bubble_clone_ratio_vs_loc"] = merged.bubble_of(m)
-            charts["05_correlation"] = merged.correlation_of(m)
-            charts["12_top_loc"] = merged.top_of(m, "CountLineCode")
-            charts["16_top_cyclomatic"] = merged.top_of(m, "AvgCyclomatic")
-            charts["17_top_essential"] = merged.top_of(m, "AvgEssential")
-            charts["04_heatmap_dir_metrics"] = merged.heatmap_of(m)
-            charts["20_sunburst_loc"] = merged.dir_file_sunburst_of(m)
-            charts["21_treemap_loc_clone_ratio"] = merged.dir_file_treemap_clone_of(m)
-            charts["22_treemap_loc_comment_ratio"] = merged.dir_file_treemap_comment_of(m)
-            charts["24_risk_rank"] = merged.risk_rank_of(m)
-            charts["25_radar"] = merged.radar_of(m)
-            charts["26_kpi"] = merged.risk_kpi_of(m)
-            charts["27_quadrant_priority"] = merged.risk_quadrant_of(m)
+            m = merged.Merge(entity_file_rows(und, und_prefix), ratio, written=True)
+            charts["clone_bubble"] = merged.bubble_of(m)
+            charts["metric_correlation"] = merged.correlation_of(m)
+            charts["merge_top_loc"] = merged.top_of(m, "CountLineCode")
+            charts["merge_top_cyclomatic"] = merged.top_of(m, "AvgCyclomatic")
+            charts["merge_top_essential"] = merged.top_of(m, "AvgEssential")
+            charts["dir_heatmap"] = merged.heatmap_of(m)
+            charts["dir_file_sunburst"] = merged.dir_file_sunburst_of(m)
+            charts["dir_file_treemap_clone"] = merged.dir_file_treemap_clone_of(m)
+            charts["dir_file_treemap_comment"] = merged.dir_file_treemap_comment_of(m)
+            charts["risk_rank"] = merged.risk_rank_of(m)
+            charts["dir_radar"] = merged.radar_of(m)
+            charts["risk_kpi"] = merged.risk_kpi_of(m)
+            charts["risk_quadrant"] = merged.risk_quadrant_of(m)
             if kept is not None:
-                charts["19_dir_language"] = linecounts.dir_language_of(kept, None)
+                charts["cloc_dir_language"] = linecounts.dir_language_of(kept, None)
         if self.history_path:
             h = self.read_history()
             if "date" in h.columns:
-                charts["28_trend"] = history.trend_of(h)
-                charts["29_control_chart_cyclomatic"] = history.control_chart_of(h)
-                charts["30_delta_loc"] = history.delta_of(h)
+                charts["history_trend"] = history.trend_of(h)
+                charts["control_chart"] = history.control_chart_of(h)
+                charts["loc_delta"] = history.delta_of(h)
         return charts
 
     def prepare_chart_inputs(self) -> None:
@@ -381,7 +387,7 @@ class ReportJob:
             out = body(outputs)
         except Exception as exc:  # a failed task must not stop the run
             log.exception("task %s failed", name)
-            return TaskResult(name, True, False, outputs, f"{name} failed: {type(exc).__name__}: {exc}"[:2000])
+            return TaskResult(name, True, False, outputs, f"{name} failed: {type(exc).__name__}: {exc}")
         if isinstance(out, TaskResult):
             return out
         return TaskResult(name, True, True, outputs, str(out))
@@ -393,11 +399,11 @@ class ReportJob:
             return ReportOutcome([], 1, self.warnings, None, self.config.output_format)
         has_und = bool(self.entities_path)
         results = [
-            self.run_task("und", has_und, "UND skipped", self.task_und),
-            self.run_task("cloc", bool(self.linecount_path), "CLOC skipped", self.task_cloc),
-            self.run_task("pmd", self.has_clones, "PMD skipped", self.task_pmd),
-            self.run_task("file_metrics_excel", has_und, "file metrics skipped (no entity export)", self.task_file_metrics),
-            self.run_task("func_metrics_excel", has_und, "func metrics skipped (no entity export)", self.task_func_metrics),
+            self.run_task("und", has_und, "skipped: no entity export", self.task_und),
+            self.run_task("cloc", bool(self.linecount_path), "skipped: no line counts", self.task_cloc),
+            self.run_task("pmd", self.has_clones, "skipped: no duplication reports", self.task_pmd),
+            self.run_task("file_metrics_excel", has_und, "skipped: no entity export", self.task_file_metrics),
+            self.run_task("func_metrics_excel", has_und, "skipped: no entity export", self.task_func_metrics),
             self.run_task("visualize", True, "", self.task_visualize),
         ]
         rows = [(r.name, r.executed, r.success, len(r.outputs), r.message) for r in results]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,21 +36,13 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and Spark runs in
-    local mode, a fresh temporary folder is taken and set; on a cluster an
-    unset value is an error, since a machine-local folder would not be seen
-    by other executors.
+    Read from ``spark.checkpoint.dir``.  It must be set, as a folder on one
+    machine would not be seen by the executors on others.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="codeplume-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    return root
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

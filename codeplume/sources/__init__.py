@@ -1,7 +1,7 @@
 """Readers for the report inputs (Parquet tables, entity/line-count CSV, CPD XML)."""
 
 from codeplume.sources.cpd_xml import read_cpd_reports
-from codeplume.sources.resolve import SKIP_WORDS, is_skip, resolve_many, resolve_one
+from codeplume.sources.location import SKIP_WORDS, Source
 from codeplume.sources.tables import (
     ENTITY_COLUMNS,
     LINECOUNT_REQUIRED,
@@ -18,15 +18,13 @@ __all__ = [
     "ENTITY_COLUMNS",
     "LINECOUNT_REQUIRED",
     "SKIP_WORDS",
+    "Source",
     "MissingColumnsError",
     "conform_entities",
-    "is_skip",
     "read_cpd_reports",
     "read_entity_csv",
     "read_history_csv",
     "read_linecount_csv",
     "read_table",
     "require_columns",
-    "resolve_many",
-    "resolve_one",
 ]

@@ -19,7 +19,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Columns of the entity export, in the order the export writes them.
 ENTITY_COLUMNS = [
@@ -68,42 +67,9 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-# Parquet schemas already inferred in this process, by local path and file
-# state; a changed file (size or modification time) is inferred again.
-_SCHEMAS: dict[tuple, T.StructType] = {}
-
-
-def _local_state(path: str) -> tuple | None:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local or not os.path.exists(local):
-        return None
-    st = os.stat(local)
-    if os.path.isdir(local):
-        parts = sorted((e.name, e.stat().st_size, e.stat().st_mtime_ns) for e in os.scandir(local) if e.is_file())
-        return (local, st.st_mtime_ns, tuple(parts))
-    return (local, st.st_size, st.st_mtime_ns)
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, reusing the schema inferred earlier for an unchanged local table.
-
-    Schema inference reads file footers on the driver; for a table read by
-    many reports in one session, doing it once keeps report construction
-    cheap.  Remote paths are always inferred.
-    """
-    state = _local_state(path)
-    schema = _SCHEMAS.get(state) if state else None
-    if schema is not None:
-        return spark.read.schema(schema).parquet(path)
-    df = spark.read.parquet(path)
-    if state:
-        _SCHEMAS[state] = df.schema
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from a folder of Parquet tables."""
-    return read_parquet(spark, table_path(folder, name))
+    return spark.read.parquet(table_path(folder, name))
 
 
 def conform_entities(df: DataFrame) -> DataFrame:
@@ -135,16 +101,20 @@ def require_columns(df: DataFrame, required: list[str], table: str) -> None:
 NO_NULL_MARKER = "\u0000"
 
 
-def read_entity_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def _csv(spark: SparkSession, multiline: bool):
+    """CSV as the tools write it: doubled quotes, and line breaks inside quotes."""
+    return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("multiLine", multiline)
+
+
+def read_entity_csv(spark: SparkSession, path: str | list[str], multiline: bool = True) -> DataFrame:
     """Entity export CSV, every column as text, empty cells kept as ``''``.
 
-    Read line by line (quoted commas are still handled), so a large export is
-    split across many tasks; a multi-line read would make each file one task.
+    Quoted line breaks are read as text, which takes one task per file: give a
+    large export as several files or as Parquet, or turn ``multiline`` off if
+    no cell has a line break.
     """
     df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
+        _csv(spark, multiline)
         .option("emptyValue", "")
         .option("nullValue", NO_NULL_MARKER)
         .csv(path)
@@ -152,13 +122,13 @@ def read_entity_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return conform_entities(df)
 
 
-def read_linecount_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_linecount_csv(spark: SparkSession, path: str | list[str], multiline: bool = True) -> DataFrame:
     """Line-count CSV as written by the counter's by-file report.
 
     Counts are read as text first and then as whole numbers, so a malformed
     count becomes null instead of failing the scan.
     """
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = _csv(spark, multiline).csv(path)
     require_columns(df, LINECOUNT_REQUIRED, "line counts")
     return df.select(
         F.col("language").cast("string").alias("language"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codeplume.operators.coverage import clone_ratio, clone_tokens
 from codeplume.plans.report import TASK_ORDER, ReportConfig, run_report
-from codeplume.sources import read_cpd_reports, read_entity_csv, read_linecount_csv, resolve_many
+from codeplume.sources import read_cpd_reports, read_entity_csv, read_linecount_csv
 from codeplume.sources.tables import MissingColumnsError
 from fixtures import ENTITY_ROWS, PREFIX, entity_csv
 
@@ -75,14 +75,47 @@ def test_linecount_csv_requires_columns(spark, tmp_path):
         read_linecount_csv(spark, p)
 
 
-def test_resolve_many(tmp_path):
+def test_source_settings(tmp_path):
+    from codeplume.sources import Source
+
     for name in ("a.xml", "b.xml"):
         write(tmp_path / name, REPORT_EMPTY)
-    warnings = []
-    got = resolve_many(f"{tmp_path}/*.xml,{tmp_path}/a.xml,{tmp_path}/missing.xml", "PMD", warnings)
-    assert [os.path.basename(p) for p in got] == ["a.xml", "b.xml"]
-    assert any("missing.xml" in w for w in warnings)
-    assert resolve_many("NONE", "PMD", []) == []
+    a, b = f"{tmp_path}/a.xml", f"{tmp_path}/b.xml"
+    for setting in (f"{tmp_path}/*.xml,{a}", f"{a}:{b}", [a, b], f"{b} , {a}"):
+        assert Source.of(setting) == Source((a, b))
+    assert Source.of(f"{a}:{tmp_path}/c.xml").remarks("report") == [f"no report at {tmp_path}/c.xml"]
+    for word in (None, "", "NONE", "-", " false ", ["none"]):
+        assert not Source.of(word) and Source.of(word).remarks("report") == ["no report configured"]
+    remote = "hdfs://namenode:8020/cpd/*.xml"
+    assert Source.of(f"{remote},{a}").locations == (a, remote)
+
+
+@pytest.mark.parametrize("cut", ["", "<?xml version='1.0'?>\n<pmd-cpd>\n<file path='/p/a.c' totalNumberOfTokens='9'/>\n", "<pmd-cpd>\n<file path='/p/a.c' "])
+def test_cut_off_report_fails_the_task(spark, tmp_path, cut):
+    (tmp_path / "cpd").mkdir()
+    write(tmp_path / "cpd" / "one.xml", REPORT_ONE)
+    write(tmp_path / "cpd" / "two.xml", cut)
+    out = tmp_path / "out"
+    rows = {r["Task"]: r for r in run_report(spark, ReportConfig(output=str(out), cpd_reports=f"{tmp_path}/cpd/*.xml")).status(spark).collect()}
+    assert rows["pmd"]["Executed"] and not rows["pmd"]["Success"] and "two.xml" in rows["pmd"]["Message"]
+    assert not os.path.exists(out / "pmd")
+
+
+def test_csv_cells_survive_the_job(spark, tmp_path):
+    """Names with quotes, line breaks, backslashes and outer spaces, made up for the test."""
+    import csv
+
+    names = ['/p/b.c ', ' /p/"q".c', "/p/two\nlines.c", "/p/plain.c"]
+    with open(tmp_path / "und.csv", "w", newline="") as fh:
+        csv.writer(fh).writerows([["Kind", "File", "CountLineCode"], *[["Code File", n, "3"] for n in names]])
+    got = {}
+    for kind in ("parquet", "csv"):
+        out = str(tmp_path / kind)
+        run_report(spark, ReportConfig(output=out, entities=str(tmp_path / "und.csv"), output_format=kind))
+        table = f"{out}/und/und_metrics"
+        df = spark.read.options(header=True, escape='"', multiLine=True).csv(table) if kind == "csv" else spark.read.parquet(table)
+        got[kind] = sorted(r.File for r in df.collect())
+    assert got["csv"] == got["parquet"] == sorted(names)
 
 
 def _inputs(tmp_path):
@@ -116,7 +149,7 @@ def test_full_run_and_rerun(spark, tmp_path):
     assert merge.where(F.col("File") == "/core/only.c").count() == 1
     summary = spark.read.parquet(f"{out}/summary_cloc").first()
     assert tuple(summary) == (140, 25, 15, 2)
-    assert os.path.isdir(f"{out}/visualizations/30_delta_loc")
+    assert os.path.isdir(f"{out}/visualizations/loc_delta")
     again = run_report(spark, config)
     assert again.exit_code == 0
     assert spark.read.parquet(f"{out}/und/und_metrics").count() == len(ENTITY_ROWS)
@@ -201,15 +234,6 @@ def test_workbook_tasks_skip_without_usable_rows(spark, tmp_path):
     assert rows["und"]["Success"] and outcome.exit_code == 0
 
 
-def test_remote_locations_pass_through():
-    from codeplume.sources.resolve import resolve_many, resolve_one
-
-    warnings = []
-    assert resolve_one("hdfs://namenode/exports/und.parquet", "Understand", warnings) == "hdfs://namenode/exports/und.parquet"
-    assert resolve_many("hdfs://namenode/reports/cpd/*.xml", "PMD", warnings) == ["hdfs://namenode/reports/cpd/*.xml"]
-    assert warnings == []
-
-
 def test_export_without_file_column_skips_merge(spark, tmp_path):
     und = write(tmp_path / "nofile.csv", "Kind,Name,CountLineCode\nCode File,a.c,10\nFunction,f,3\n")
     (tmp_path / "cpd").mkdir()

@@ -127,23 +127,16 @@ def test_exact_quantiles_match_numpy(spark, seed):
     assert r["q"] == pytest.approx(list(np.percentile(a, [p * 100 for p in probs])))
 
 
-def test_quantile_plans_agree(spark):
-    random.seed(8)
-    xs = [float(random.randint(0, 300)) for _ in range(2000)] + [None] * 5
-    df = spark.createDataFrame([(x,) for x in xs], "x double")
-    probs = [0.25, 0.5, 0.75, 0.9]
-    in_task = df.select(stats.quantiles(df, "x", probs).alias("s")).first()["s"]
-    spread = df.select(stats.quantiles(df, "x", probs, max_distinct=10).alias("s")).first()["s"]
-    assert in_task["n"] == spread["n"] == 2000
-    assert in_task["q"] == pytest.approx(spread["q"])
-
-
-def test_quantiles_of_several_columns_mixed_plans(spark):
-    random.seed(12)
-    rows = [(float(random.randint(0, 50)), random.random()) for _ in range(3000)]
-    df = spark.createDataFrame(rows, "a double, b double")
-    got = stats.quantiles_of(df, {"a": [0.5, 0.9], "b": [0.5]}, max_distinct=100)
-    r = df.select(got["a"].alias("a"), got["b"].alias("b")).first()
-    arr = np.array(rows)
-    assert r["a"]["q"] == pytest.approx(list(np.percentile(arr[:, 0], [50, 90])))
-    assert r["b"]["q"] == pytest.approx([np.percentile(arr[:, 1], 50)])
+def test_building_box_statistics_starts_no_job(spark, data_root):
+    from codeplume.plans import entities
+
+    seen = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup("box"))
+    spark.sparkContext.setJobGroup("box", "")
+    # Reading a table's schema may take a job; a plain read shows how many.
+    spark.read.parquet(f"{data_root}/sf0.001/und_entities.parquet")
+    before = seen()
+    entities.loc_box(spark, f"{data_root}/sf0.001")
+    assert seen() == 2 * before
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
