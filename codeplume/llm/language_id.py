@@ -31,7 +31,7 @@ MOST_LANGUAGES = 200
 PIECE_BYTES = 14
 SMOOTHING = 0.1
 UNKNOWN_BYTE = 1e-8
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 WORD_START = "▁"
 UNDETERMINED = "und"
 

@@ -99,7 +99,8 @@ def repeated_edges(rows: DataFrame, size: int) -> DataFrame:
     names = [x.split()[0] for x in EDGE_BLOCK.split(", ")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text"):
+        # Larger blocks settle more repeats at once.
+        for b in slices(batches, "text", most=8 << 20):
             for row in edge_blocks(b, size, buckets):
                 yield pa.RecordBatch.from_arrays([_column([v], kind) for v, kind in zip(row, kinds)], names)
 

@@ -23,7 +23,7 @@ from codeplume.llm.words import slices
 VOCABULARY = "word_bpe_49k.json"
 # Bytes of text in one call of the encoder, and pieces remembered per worker.
 CALL_BYTES = 1 << 18
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 # Encoder and known piece lengths of every vocabulary used in this process.
 _encoders: dict[str, tuple[object, dict[str, int]]] = {}

@@ -137,7 +137,7 @@ def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, mix(total[at])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20, rows: int = 4096) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20, rows: int = 4096) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows`` rows and ``most`` text bytes; a longer text comes alone."""
     for batch in batches:
         _, bounds = text_bytes(batch.column(column))
