@@ -12,7 +12,7 @@ rare to common by any fixed order, each has a common shingle among the first
 ``n - ceil(t * n) + 1``.
 
 Equal sets are one point.  In a node with many similar sets all are first
-compared with the one that shares most nodes with others; only pairs that this
+compared with the one that has the fewest rarer shingles; only pairs that this
 leaves in different components are compared one by one.
 """
 
@@ -178,24 +178,24 @@ def similar_sets(documents: DataFrame, id_column: str, text_column: str, size: i
     own = found.join(first, "node").where("id <=> first")
     distinct = written(own.select("node", "id", "n", "groups").dropDuplicates(["node"]), "jaccard-sets")
 
-    # The tree's nodes: sets that share one of their rarest shingles.
-    held = own.select("node", F.explode("keys").alias("key"))
-    held = written(held.join(held.groupBy("key").count().where("count > 1").select("key"), "key"), "jaccard-postings")
-    held = held.join(distinct.select("node", "n", "groups"), "node")
+    # The tree's nodes: sets that share one of their rarest shingles.  Of two
+    # similar sets, the smaller has a common one among its first few.
+    held = own.select("node", "n", F.posexplode("keys").alias("place", "key")).withColumn("early", F.expr(f"{num + den} * (n - place) >= {2 * num} * n"))
+    shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.expr("min(if(early, n, null)) as least")).where("size > 1 and least is not null")
+    held = held.join(shared.drop("size"), "key").where("early or n > least").select("key", "node", "n", "place")
+    held = written(held, "jaccard-postings").join(distinct.select("node", "groups"), "node")
     corner = held.groupBy("key").agg(F.count(F.lit(1)).alias("size"), *[F.max(F.col("groups")[i]).alias(f"g{i}") for i in range(GROUPS)])
     corner = corner.where("size > 1").selectExpr("key", f"array({', '.join(f'g{i}' for i in range(GROUPS))}) as corner")
     held = written(held.join(corner, "key").where(f"{den} * ({_shared('groups', 'corner')}) >= {num} * n").drop("corner"), "jaccard-nodes")
 
-    # Of two sets, what they may share at most decides whether the pair is worth verifying.
-    could = lambda a, b: f"{den} * least({a}.n, {b}.n, {_shared(a + '.groups', b + '.groups')}) >= {num} * ({a}.n + {b}.n - least({a}.n, {b}.n, {_shared(a + '.groups', b + '.groups')}))"
+    # What two sets may share at most decides whether the pair is worth verifying: the smaller counts of
+    # their points, and the shingles from the first common one on.
+    could = lambda a, b: f"{num + den} * least({a}.n - {a}.place, {b}.n - {b}.place, {_shared(a + '.groups', b + '.groups')}) >= {num} * ({a}.n + {b}.n)"
 
-    weight = held.groupBy("node").agg(F.count(F.lit(1)).alias("weight"))
-    leader = held.join(weight, "node").groupBy("key").agg(F.expr("max(struct(weight, node))").alias("top")).selectExpr("key", "top.node as leader")
-    pairs = held.join(leader, "key").where("node <> leader").selectExpr("least(node, leader) as a", "greatest(node, leader) as b").distinct()
-    info = distinct.select("node", "n", "groups")
-    x, y = info.alias("x"), info.alias("y")
-    pairs = pairs.join(x, F.expr("a = x.node")).join(y, F.expr("b = y.node")).where(could("x", "y")).select("a", "b")
-    likely = written(pairs, "jaccard-pairs")
+    # The set with the fewest shingles before the common one is closest to what all share.
+    leader = held.groupBy("key").agg(F.expr("min(struct(place, node, n, groups)) as leader"))
+    pairs = held.alias("x").join(leader, "key").where(f"x.node <> leader.node and {could('x', 'leader')}")
+    likely = written(pairs.selectExpr("least(x.node, leader.node) as a", "greatest(x.node, leader.node) as b").distinct(), "jaccard-pairs")
     links = _verified(likely, distinct.select("node", "id"), rows, size, share)
 
     # What shares a node but no component yet is compared pair by pair.
