@@ -72,10 +72,8 @@ def test_passages_match_brute_force(documents, empty, texts):
     assert rows(remove_repeats(empty)) == []
 
 
-@pytest.mark.parametrize("size, num, den", [(3, 9, 10), (5, 4, 5)])
-def test_similar_groups_match_brute_force(documents, texts, size, num, den):
-    from codeplume.llm.jaccard_join import similar_groups
-
+def similar_by_brute_force(texts, size, num, den):
+    """Id, number of shingles and smallest linked id of every text, from all pairs."""
     sets = []
     for _, t in texts:
         w = split((t or "").translate(LOWER))
@@ -89,10 +87,35 @@ def test_similar_groups_match_brute_force(documents, texts, size, num, den):
     for (i, _), g in zip(texts, group):
         if i is not None:
             least[g] = min(i, least.get(g, i))
-    want = [(i, len(s), least.get(g)) for (i, _), s, g in zip(texts, sets, group)]
+    return [(i, len(s), least.get(g)) for (i, _), s, g in zip(texts, sets, group)]
+
+
+@pytest.mark.parametrize("size, num, den", [(3, 9, 10), (5, 4, 5)])
+def test_similar_groups_match_brute_force(documents, texts, size, num, den):
+    from codeplume.llm.jaccard_join import similar_groups
+
+    want = similar_by_brute_force(texts, size, num, den)
     assert rows(similar_groups(documents, size=size, share=(num, den))) == sorted(want, key=repr)
 
 
+def test_similar_groups_at_the_threshold(spark):
+    from codeplume.llm.jaccard_join import similar_groups
+
+    # Made-up copies of one text with one to three words changed: some pairs are just similar, others just not.
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(200)]
+    texts = []
+    for i in range(60):
+        copy = base[: rng.randint(197, 200)]
+        for k in rng.sample(range(len(copy)), rng.randint(1, 3)):
+            copy[k] = f"x{rng.randrange(200)}"
+        texts.append((i, " ".join(copy)))
+    want = similar_by_brute_force(texts, 3, 9, 10)
+    assert 1 < len({x[2] for x in want}) < 60
+    found = similar_groups(spark.createDataFrame(texts, "doc_id bigint, text string"), size=3, share=(9, 10))
+    assert rows(found) == sorted(want, key=repr)
+
+
 def test_similar_groups_of_nothing(empty):
     from codeplume.llm.jaccard_join import similar_groups
 
