@@ -29,72 +29,56 @@ MIN_LINES = 10
 # Token positions per bucket; a window partition never exceeds this many rows.
 BUCKET_TOKENS = 1 << 14
 
+# What duplicated tokens are counted by.
+PATH_KEYS = ["report", "path"]
 
-# Disjoint pieces of an interval union, per key: intervals are cut at token
-# bucket edges, reduced to the longest piece per start within a bucket, and a
-# running maximum of earlier ends over each (key, bucket) gives the positions
-# every start adds.  Placeholders: {keys} (quoted key columns), {start},
-# {end} (interval columns), {bucket} (bucket width); {intervals} is the input.
-GAINS_SQL = """
-WITH pieces AS (
-  SELECT {keys}, _bucket, greatest(_b, _bucket * {bucket}) AS _pb, least(_e, (_bucket + 1) * {bucket}) AS _pe
-  FROM (SELECT {keys}, {start} AS _b, {end} AS _e FROM {intervals} WHERE {end} > {start})
-  LATERAL VIEW explode(sequence(floor(_b / {bucket}), floor((_e - 1) / {bucket}))) buckets AS _bucket
-),
-starts AS (
-  SELECT {keys}, _bucket, _pb, max(_pe) AS _pe FROM pieces GROUP BY {keys}, _bucket, _pb
-)
-SELECT {keys},
-       greatest(CAST(0 AS BIGINT), _pe - greatest(_pb, coalesce(max(_pe) OVER (
-         PARTITION BY {keys}, _bucket ORDER BY _pb ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), _pb))) AS covered
-FROM starts
-"""
 
-# One row per duplication occurrence; missing tokens and start read as 0.
-OCCURRENCES_SQL = """
-SELECT report, o.path AS path, CAST(lines AS BIGINT) AS lines,
-       CAST(coalesce(tokens, 0) AS BIGINT) AS tokens,
-       CAST(coalesce(o.begintoken, 0) AS BIGINT) AS begintoken
-FROM {duplications} LATERAL VIEW explode(file) occurrences AS o
-"""
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-# Listed totals, registered paths and coverage gains added per report and path.
-PATH_TOTALS_SQL = """
-SELECT report, path, sum(t) AS total_tokens, sum(c) AS clone_tokens
-FROM (
-  SELECT report, path, CAST(coalesce(totalNumberOfTokens, 0) AS BIGINT) AS t, CAST(0 AS BIGINT) AS c FROM {files}
-  UNION ALL SELECT report, path, CAST(0 AS BIGINT), CAST(0 AS BIGINT) FROM {occurrences}
-  UNION ALL SELECT report, path, CAST(0 AS BIGINT), covered FROM {gains}
-)
-GROUP BY report, path
-"""
 
+def interval_pieces(intervals: DataFrame, keys: list[str], start: str, end: str, bucket_tokens: int = BUCKET_TOKENS) -> DataFrame:
+    """Intervals cut at token-bucket edges: ``keys + [_bucket, _start, _total, _end]``.
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    Every input row also gives one row without a bucket, which registers its
+    keys; a row with an empty interval gives nothing else.
+    """
+    names, w = [_quoted(k) for k in keys], int(bucket_tokens)
+    slots = (
+        "explode(concat(array(CAST(NULL AS BIGINT)), "
+        f"IF(_e > _b, sequence(floor(_b / {w}), floor((_e - 1) / {w})), CAST(array() AS ARRAY<BIGINT>)))) AS _bucket"
+    )
+    cut = intervals.selectExpr(*names, f"{_quoted(start)} AS _b", f"{_quoted(end)} AS _e").selectExpr(*names, "_b", "_e", slots)
+    return cut.selectExpr(
+        *names,
+        "_bucket",
+        f"IF(_bucket IS NULL, NULL, greatest(_b, _bucket * {w})) AS _start",
+        "CAST(0 AS BIGINT) AS _total",
+        f"IF(_bucket IS NULL, NULL, least(_e, (_bucket + 1) * {w})) AS _end",
+    )
 
 
-def coverage_gains(
-    intervals: DataFrame,
-    keys: list[str],
-    start: str = "b",
-    end: str = "e",
-    bucket_tokens: int = BUCKET_TOKENS,
-) -> DataFrame:
-    """Disjoint pieces of the union of ``[start, end)`` per key: ``keys + [covered]``.
+def longest_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """The longest piece per start, and the summed totals of every key."""
+    return pieces.groupBy(*keys, "_bucket", "_start").agg(F.sum("_total").alias("_total"), F.max("_end").alias("_end"))
 
-    Every row is the number of new positions one interval start adds within
-    its token bucket; summed per key they give the size of the union.  Callers
-    that aggregate per key anyway add them into that aggregation directly,
-    which saves a shuffle.
+
+def measured(pieces: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, from ``longest_pieces``: summed ``total`` and the size of the interval union, ``covered``.
+
+    Within a bucket, the running maximum of the earlier ends tells how many
+    new positions each start adds.
     """
-    sql = (
-        GAINS_SQL.replace("{keys}", ", ".join(_quoted(k) for k in keys))
-        .replace("{start}", _quoted(start))
-        .replace("{end}", _quoted(end))
-        .replace("{bucket}", str(int(bucket_tokens)))
+    names = ", ".join(_quoted(k) for k in keys)
+    reached = (
+        f"max(_end) OVER (PARTITION BY {names}, _bucket ORDER BY _start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    )
+    added = f"IF(_bucket IS NULL, 0, greatest(0, _end - greatest(_start, coalesce({reached}, _start)))) AS _added"
+    return (
+        pieces.selectExpr(*[_quoted(k) for k in keys], "_total", added)
+        .groupBy(*keys)
+        .agg(F.sum("_total").alias("total"), F.sum("_added").alias("covered"))
     )
-    return intervals.sparkSession.sql(sql, intervals=intervals)
 
 
 def covered_length(
@@ -110,17 +94,39 @@ def covered_length(
     intervals are ignored.  Returns ``keys + [covered]``; keys without a
     non-empty interval are absent.
     """
-    pieces = coverage_gains(intervals, keys, start, end, bucket_tokens)
-    return pieces.groupBy(*keys).agg(F.sum("covered").alias("covered"))
+    filled = intervals.where(F.col(end) > F.col(start))
+    return measured(longest_pieces(interval_pieces(filled, keys, start, end, bucket_tokens), keys), keys).drop("total")
 
 
-def occurrences(duplications: DataFrame) -> DataFrame:
-    """One row per duplication occurrence: ``report, path, lines, tokens, begintoken``.
+def element_rows(
+    files: DataFrame, duplications: DataFrame, min_lines: int = MIN_LINES, bucket_tokens: int = BUCKET_TOKENS
+) -> DataFrame:
+    """Listed files and duplication occurrences in the row shape of ``interval_pieces``, per report and path.
 
-    Missing ``tokens`` or ``begintoken`` read as 0; ``lines`` stays as given
-    (null when missing) so that length filters reach the scan.
+    Each table is read once.  A missing token count or start reads as 0; an
+    occurrence in a duplication of fewer than ``min_lines`` lines (or of
+    unknown length) only registers its path.
     """
-    return duplications.sparkSession.sql(OCCURRENCES_SQL, duplications=duplications)
+    nothing = "CAST(NULL AS BIGINT)"
+    listed = files.selectExpr(
+        "report",
+        "path",
+        f"{nothing} AS _bucket",
+        f"{nothing} AS _start",
+        "CAST(coalesce(totalNumberOfTokens, 0) AS BIGINT) AS _total",
+        f"{nothing} AS _end",
+    )
+    counted = f"IF(lines >= {int(min_lines)}, coalesce(tokens, 0), 0)" if min_lines > 0 else "coalesce(tokens, 0)"
+    found = duplications.selectExpr("report", f"CAST({counted} AS BIGINT) AS n", "explode(file) AS o")
+    found = found.selectExpr("report", "o.path AS path", "n", "CAST(coalesce(o.begintoken, 0) AS BIGINT) AS b")
+    return listed.unionByName(
+        interval_pieces(found.selectExpr("report", "path", "b", "b + n AS e"), PATH_KEYS, "b", "e", bucket_tokens)
+    )
+
+
+def path_tokens(pieces: DataFrame) -> DataFrame:
+    """``report, path, total_tokens, clone_tokens`` from the longest pieces of ``element_rows``."""
+    return measured(pieces, PATH_KEYS).withColumnsRenamed({"total": "total_tokens", "covered": "clone_tokens"})
 
 
 def clone_tokens(
@@ -135,19 +141,9 @@ def clone_tokens(
     report's file rows, repeats adding again.  ``clone_tokens`` measures the
     union of the intervals of duplications with at least ``min_lines`` lines.
     A path seen only inside duplications (of any length) is present with
-    total 0.  The steps are SQL statements over DataFrames, so the plan is
-    analysed in a few passes.  Columns: ``report, path, total_tokens,
-    clone_tokens``.
+    total 0.  Columns: ``report, path, total_tokens, clone_tokens``.
     """
-    occ = occurrences(duplications)
-    # Written on the raw column so the scan can skip row groups by statistics;
-    # a missing line count never qualifies while min_lines > 0.
-    long_enough = f"lines >= {int(min_lines)}" if min_lines > 0 else "true"
-    intervals = occ.where(f"{long_enough} AND tokens > 0").selectExpr(
-        "report", "path", "begintoken AS b", "begintoken + tokens AS e"
-    )
-    gains = coverage_gains(intervals, ["report", "path"], bucket_tokens=bucket_tokens)
-    return files.sparkSession.sql(PATH_TOTALS_SQL, files=files, occurrences=occ, gains=gains)
+    return path_tokens(longest_pieces(element_rows(files, duplications, min_lines, bucket_tokens), PATH_KEYS))
 
 
 def clone_ratio(tokens: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:

@@ -22,12 +22,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from codeplume.functions.paths import DEFAULT_PREFIX
-from codeplume.operators.coverage import BUCKET_TOKENS, MIN_LINES, clone_ratio, coverage_gains, occurrences
+from codeplume.operators.coverage import PATH_KEYS, clone_ratio, element_rows, longest_pieces, path_tokens
 from codeplume.session import fresh_folder
 from codeplume.sources import tables
 from codeplume.streaming.common import read_latest, read_table_stream, run_available, versioned_writer
@@ -42,61 +41,6 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
-def _null_long():
-    return F.lit(None).cast("bigint")
-
-
-def element_rows(files: DataFrame, duplications: DataFrame, min_lines: int = MIN_LINES, bucket_tokens: int = BUCKET_TOKENS) -> DataFrame:
-    """Both element streams as ``report, path, bucket, start, total, end`` rows."""
-    listed = files.select(
-        "report",
-        "path",
-        _null_long().alias("bucket"),
-        _null_long().alias("start"),
-        F.coalesce(F.col("totalNumberOfTokens"), F.lit(0)).cast("bigint").alias("total"),
-        _null_long().alias("end"),
-    )
-    occ = occurrences(duplications)
-    w = F.lit(bucket_tokens).cast("bigint")
-    b = F.col("begintoken")
-    e = F.col("begintoken") + F.col("tokens")
-    qualifies = F.coalesce(F.col("lines") >= min_lines, F.lit(min_lines <= 0)) & (F.col("tokens") > 0)
-    # A registration row (bucket null) plus one row per bucket the interval touches.
-    buckets = F.when(qualifies, F.sequence(F.floor(b / w), F.floor((e - 1) / w))).otherwise(F.array().cast("array<bigint>"))
-    slots = F.concat(F.array(_null_long()), buckets)
-    exploded = occ.select("report", "path", "begintoken", "tokens", F.explode(slots).alias("bucket"))
-    bk = F.col("bucket")
-    pieces = exploded.select(
-        "report",
-        "path",
-        "bucket",
-        F.when(bk.isNotNull(), F.greatest(b, bk * w)).alias("start"),
-        F.lit(0).cast("bigint").alias("total"),
-        F.when(bk.isNotNull(), F.least(e, (bk + 1) * w)).alias("end"),
-    )
-    return listed.unionByName(pieces)
-
-
-def state_rows(elements: DataFrame) -> DataFrame:
-    """The running aggregate: token totals per path, longest interval per start."""
-    return elements.groupBy("report", "path", "bucket", "start").agg(
-        F.sum("total").alias("total"), F.max("end").alias("end")
-    )
-
-
-def finish(state: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
-    """Per-file clone table from the current state (a batch over the state rows)."""
-    totals = state.where(F.col("bucket").isNull()).select("report", "path", F.col("total").alias("t"), F.lit(0).cast("bigint").alias("c"))
-    intervals = state.where(F.col("bucket").isNotNull()).select("report", "path", F.col("start").alias("b"), F.col("end").alias("e"))
-    covered = coverage_gains(intervals, ["report", "path"]).select(
-        "report", "path", F.lit(0).cast("bigint").alias("t"), F.col("covered").alias("c")
-    )
-    tokens = totals.unionByName(covered).groupBy("report", "path").agg(
-        F.sum("t").alias("total_tokens"), F.sum("c").alias("clone_tokens")
-    )
-    return clone_ratio(tokens, prefix)
-
-
 def start(
     files: DataFrame,
     duplications: DataFrame,
@@ -108,10 +52,10 @@ def start(
 ) -> StreamingQuery:
     """Start maintaining the per-file clone table of the two streams into ``output``."""
     writer = (
-        state_rows(element_rows(files, duplications))
+        longest_pieces(element_rows(files, duplications), PATH_KEYS)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(versioned_writer(output, lambda state: finish(state, prefix)))
+        .foreachBatch(versioned_writer(output, lambda state: clone_ratio(path_tokens(state), prefix)))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
