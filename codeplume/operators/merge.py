@@ -45,9 +45,12 @@ CLONE_COLUMNS = ["PmdTotalTokens", "PmdCloneTokensSum", "PmdCloneRatio"]
 NUMERIC_METRICS = ENTITY_MERGE_COLUMNS + CLONE_COLUMNS
 
 
-def entity_file_rows(entities: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
-    """Entity rows whose Kind contains ``File``: normalised ``File`` and the merge columns."""
-    files = entities.where("contains(Kind, 'File')")
+def entity_file_rows(entities: DataFrame, prefix: str | None = DEFAULT_PREFIX, has_kinds: bool = True) -> DataFrame:
+    """Entity rows whose Kind contains ``File``: normalised ``File`` and the merge columns.
+
+    An export without kinds (``has_kinds`` off) gives all its rows.
+    """
+    files = entities.where("contains(Kind, 'File')") if has_kinds else entities
     return files.select(normalize_path("File", prefix).alias("File"), *ENTITY_MERGE_COLUMNS)
 
 

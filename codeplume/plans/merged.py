@@ -7,6 +7,8 @@ per-file pre-aggregated form ``merged_by_file`` (see ``operators.merge``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +73,12 @@ class Merge:
         self.file_rows = file_rows
         self.ratio = ratio
         self.written = written
+        self.kept: tuple[DataFrame, DataFrame] | None = None
+
+    def keep(self, write: Callable[[DataFrame], DataFrame]) -> "Merge":
+        """Merge once for many reports: ``write`` stores both forms and returns them as read back."""
+        self.kept = write(self.numeric_rows()), write(self.by_file())
+        return self
 
     def clone_table(self) -> DataFrame:
         if not self.written:
@@ -90,10 +98,10 @@ class Merge:
         return merged_rows(self.file_rows, self.clone_table())
 
     def numeric_rows(self) -> DataFrame:
-        return numeric_merged_rows(self.file_rows, self.clone_table())
+        return self.kept[0] if self.kept else numeric_merged_rows(self.file_rows, self.clone_table())
 
     def by_file(self) -> DataFrame:
-        return merged_by_file(self.file_rows, self.ratio)
+        return self.kept[1] if self.kept else merged_by_file(self.file_rows, self.ratio)
 
 
 def summary_of(m: Merge) -> DataFrame:
@@ -172,8 +180,9 @@ def scored_rows(m: Merge) -> DataFrame:
 
 
 def written_scored_rows(m: Merge) -> DataFrame:
-    """``scored_rows`` written once to the shared folder, for reports that read them several times."""
-    return materialize(scored_rows(m).select("File", "CountLineCode", "AvgCyclomatic", "risk_score"), "scored-merge")
+    """``scored_rows`` from a written table, for reports that read them several times."""
+    scored = scored_rows(m).select("File", "CountLineCode", "AvgCyclomatic", "risk_score")
+    return scored if m.kept else materialize(scored, "scored-merge")
 
 
 def risk_rank_of(m: Merge) -> DataFrame:

@@ -52,7 +52,7 @@ from codeplume.operators.merge import entity_file_rows
 from codeplume.plans import clones as clone_plans
 from codeplume.plans import entities as entity_plans
 from codeplume.plans import file_metrics, function_metrics, history, linecounts, merged
-from codeplume.session import fresh_folder, materialize
+from codeplume.session import Scratch, fresh_folder
 from codeplume.sources import cpd_xml, tables
 from codeplume.sources.location import Source
 
@@ -73,6 +73,12 @@ STATUS_SCHEMA = T.StructType(
 # How tables are exported as CSV: nothing trimmed, quotes doubled.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Metrics that some exports lack, and the charts that need each.
+COMPLEXITIES = {
+    "AvgCyclomatic": ["loc_cyclomatic_density", "cyclomatic_box", "cyclomatic_hist", "merge_top_cyclomatic"],
+    "AvgEssential": ["und_scatter_essential", "essential_violin", "essential_hist", "merge_top_essential"],
+}
+
 # Name of the task-status table in the output folder.
 STATUS_TABLE = "summary_report"
 
@@ -170,6 +176,8 @@ class ReportJob:
         if not isinstance(config.max_level, int):
             raise ValueError(f"max_level must be an integer, not {config.max_level!r}")
         self._copies: dict[str, DataFrame] = {}
+        self.scratch = Scratch(spark, "report-tables")
+        self._columns: list[str] | None = None
         # Written tables reused by later tasks.
         self._normalized: str | None = None
         self._filtered: str | None = None
@@ -195,11 +203,16 @@ class ReportJob:
         p = self.entities_path
         return tables.read_entity_csv(self.spark, p) if _is_csv(p) else tables.conform_entities(self.spark.read.parquet(p))
 
-    def entities_have_paths(self) -> bool:
-        """Whether the entity export itself has a ``File`` column (decided on the schema)."""
-        p = self.entities_path
-        raw = self.spark.read.option("header", True).csv(p) if _is_csv(p) else self.spark.read.parquet(p)
-        return "File" in raw.columns
+    def exported(self, column: str) -> bool:
+        """Whether the entity export itself has ``column`` (decided on the schema)."""
+        if self._columns is None:
+            p = self.entities_path
+            self._columns = (self.spark.read.option("header", True).csv(p) if _is_csv(p) else self.spark.read.parquet(p)).columns
+        return column in self._columns
+
+    def merge_of(self, entities: DataFrame, prefix: str | None, ratio: DataFrame) -> merged.Merge:
+        """The merge with the written clone table; an export without ``Kind`` merges all its rows."""
+        return merged.Merge(entity_file_rows(entities, prefix, self.exported("Kind")), ratio, written=True)
 
     def read_linecounts(self) -> DataFrame:
         p = self.linecount_path
@@ -227,7 +240,7 @@ class ReportJob:
         """Write an output; as CSV, from a Parquet copy that later tasks read without loss."""
         path = self.output_path(name)
         if self.config.output_format == "csv":
-            self._copies[path] = materialize(df, "report-tables")
+            self._copies[path] = self.scratch.keep(df)
             csv = self._copies[path].coalesce(1) if name == STATUS_TABLE else self._copies[path]
             csv.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
         else:
@@ -247,7 +260,9 @@ class ReportJob:
         for word, name in (("File", "und_file"), ("Function", "und_func"), ("Class", "und_class")):
             self.write_table(und.where(F.col("Kind").contains(word)), f"und/{name}", outputs)
         self.write_table(entity_plans.summary_of(und), "und_summary", outputs)
-        for which in entity_plans.TREEMAPS:
+        for which, (_, colour) in entity_plans.TREEMAPS.items():
+            if colour in COMPLEXITIES and not self.exported(colour):
+                continue
             self.write_table(entity_plans.treemap_of(und, which, prefix=None), f"und/treemap_{which}", outputs)
         return "entity tables written"
 
@@ -266,7 +281,7 @@ class ReportJob:
             # Read every report completely before writing anything: an unreadable
             # report fails the task with no partial output.
             cpd_xml.require_complete(self.spark, self.cpd_paths)
-            files, dups = materialize(files, "cpd-files"), materialize(dups.drop("codefragment"), "cpd-duplications")
+            files, dups = self.scratch.keep(files), self.scratch.keep(dups.drop("codefragment"))
         if files.isEmpty() and dups.isEmpty():
             return "the duplication reports are empty"
         ratio = clone_plans.ratio_of(files, dups, self.config.prefix)
@@ -276,9 +291,9 @@ class ReportJob:
         self.write_table(coverage.clone_summary(ratio), "pmd/pmd_clone_ratio_summary", outputs)
         self.write_table(clone_plans.treemap_of(ratio), "pmd/clone_treemap", outputs)
         if self.entities_path:
-            if not self.entities_have_paths():
+            if not self.exported("File"):
                 return "clone tables written; merge skipped, as the entity export has no File column"
-            m = merged.Merge(entity_file_rows(self.read_entities(), self.config.prefix), ratio, written=True)
+            m = self.merge_of(self.read_entities(), self.config.prefix, ratio)
             self.write_table(m.rows(), "und_pmd_merge", outputs)
             self.write_table(merged.summary_of(m), "pmd_summary", outputs)
         return "clone tables written"
@@ -338,7 +353,7 @@ class ReportJob:
             charts["cloc_stacked"] = linecounts.stacked_of(kept)
             charts["cloc_stacked100"] = linecounts.stacked100_of(kept)
         if und is not None and ratio is not None:
-            m = merged.Merge(entity_file_rows(und, und_prefix), ratio, written=True)
+            m = self.merge_of(und, und_prefix, ratio).keep(self.scratch.keep)
             charts["clone_bubble"] = merged.bubble_of(m)
             charts["metric_correlation"] = merged.correlation_of(m)
             charts["merge_top_loc"] = merged.top_of(m, "CountLineCode")
@@ -354,6 +369,10 @@ class ReportJob:
             charts["risk_quadrant"] = merged.risk_quadrant_of(m)
             if kept is not None:
                 charts["cloc_dir_language"] = linecounts.dir_language_of(kept, None)
+        if und is not None:
+            for metric in COMPLEXITIES:
+                if not self.exported(metric):
+                    charts = {name: df for name, df in charts.items() if name not in COMPLEXITIES[metric]}
         if self.history_path:
             h = self.read_history()
             if "date" in h.columns:
@@ -416,8 +435,12 @@ class ReportJob:
 
 
 def run_report(spark: SparkSession, config: ReportConfig) -> ReportOutcome:
-    """Run the whole report for ``config``."""
-    return ReportJob(spark, config).run()
+    """Run the whole report for ``config``; its intermediate tables are removed at the end."""
+    job = ReportJob(spark, config)
+    try:
+        return job.run()
+    finally:
+        job.scratch.remove()
 
 
 # -- reports over a folder of tables ------------------------------------------------
@@ -448,11 +471,14 @@ def chart_datasets(spark: SparkSession, folder: str) -> DataFrame:
     ``rows`` (row count of that table).
     """
     job = ReportJob(spark, ReportConfig.for_folder(folder, fresh_folder(spark, "charts")))
-    job.prepare_chart_inputs()
     listing = []
-    for name, df in job.chart_datasets().items():
-        path = job.write_table(df, f"visualizations/{name}", [])
-        listing.append((name, path))
+    try:
+        job.prepare_chart_inputs()
+        for name, df in job.chart_datasets().items():
+            path = job.write_table(df, f"visualizations/{name}", [])
+            listing.append((name, path))
+    finally:
+        job.scratch.remove()
     paths = spark.createDataFrame(listing, "chart string, path string")
     counts = [
         spark.read.parquet(p).select(F.lit(name).alias("chart"), F.count(F.lit(1)).alias("rows"))
@@ -477,6 +503,7 @@ def _one_task(spark: SparkSession, folder: str, task: str, main: str, empty: T.S
         "func_metrics_excel": job.task_func_metrics,
     }
     result = job.run_task(task, True, "", bodies[task])
+    job.scratch.remove()
     if not result.success:
         raise RuntimeError(result.message)
     if not result.executed:

@@ -50,6 +50,27 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_root(spark), purpose, uuid.uuid4().hex)
 
 
+class Scratch:
+    """Intermediate tables of one run, under a new folder of the shared root; ``remove`` deletes that folder."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose = spark, purpose
+        self.folder: str | None = None
+
+    def keep(self, df):
+        """Write ``df`` once and read it back."""
+        self.folder = self.folder or fresh_folder(self.spark, self.purpose)
+        path = os.path.join(self.folder, uuid.uuid4().hex)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def remove(self) -> None:
+        if self.folder:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self.folder = None
+
+
 def materialize(df, purpose: str):
     """Write ``df`` once to a new folder under the shared root and read it back.
 

@@ -251,3 +251,24 @@ def test_summary_over_file_rows_only(spark):
 
     s = entities.summary_of(entity_frame(spark), file_rows_only=True).first()
     assert tuple(s)[:4] == (4, 167, 229, 20)
+
+
+def test_absent_columns_and_intermediates(spark, tmp_path):
+    """A made-up export without kinds and essential complexity: all rows merge, no charts of the absent metric."""
+    from codeplume.session import shared_root
+
+    scratch = os.path.join(shared_root(spark).removeprefix("file:"), "report-tables")
+    kept = lambda: set(os.listdir(scratch)) if os.path.isdir(scratch) else set()
+    before = kept()
+    und = write(tmp_path / "und.csv", "File,CountLineCode,AvgCyclomatic\n/p/a.c,10,2\n/p/x.c,3,1\n")
+    (tmp_path / "cpd").mkdir()
+    write(tmp_path / "cpd" / "one.xml", REPORT_ONE)
+    out = tmp_path / "out"
+    outcome = run_report(spark, ReportConfig(output=str(out), entities=und, cpd_reports=f"{tmp_path}/cpd/*.xml", prefix=None))
+    assert status_rows(spark, outcome)["visualize"][:2] == (True, True)
+    merge = {r["File"]: r["CountLineCode"] for r in spark.read.parquet(f"{out}/und_pmd_merge").collect()}
+    assert merge == {"/p/a.c": "10", "/p/x.c": "3", "/p/b.c": None, "/p/only.c": None}
+    assert os.path.exists(out / "und" / "treemap_loc_cyclomatic") and not os.path.exists(out / "und" / "treemap_loc_essential")
+    charts = set(os.listdir(out / "visualizations"))
+    assert "cyclomatic_box" in charts and not charts & {"essential_violin", "essential_hist", "merge_top_essential"}
+    assert kept() == before

@@ -140,3 +140,34 @@ def test_building_box_statistics_starts_no_job(spark, data_root):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
+def test_density_grid_matches_numpy(spark):
+    random.seed(12)
+    points = [(random.gauss(50, 20), float(random.randint(0, 9))) for _ in range(800)]
+    df = spark.createDataFrame(points, "x double, y double")
+    got = {(r["x_bin"], r["y_bin"]): r["count"] for r in stats.histogram_2d(df, "x", "y", 8).collect()}
+    expected, _, _ = np.histogram2d(*zip(*points), bins=8)
+    assert got == {(i, j): int(n) for (i, j), n in np.ndenumerate(expected) if n}
+
+
+def test_approximate_reports_stay_near_the_exact_ones(spark, data_root):
+    from codeplume.plans import function_metrics
+
+    folder = f"{data_root}/sf0.001"
+    functions = function_metrics.function_rows(merged_plans.tables.entities(spark, folder))
+    exact, approx = function_metrics.summary_of(functions).first(), function_metrics.func_summary_approx(spark, folder).first()
+    assert approx["Rows"] == exact["Rows"]
+    assert approx["UniqueFiles"] == pytest.approx(exact["UniqueFiles"], rel=0.05)
+    assert approx["UniqueLevel0"] == pytest.approx(exact["UniqueLevel0"], rel=0.05, abs=1)
+    assert tuple(approx)[3:] == pytest.approx(tuple(exact)[3:])
+
+    m = merged_plans.Merge.from_folder(spark, folder)
+    rows = merged_plans.scored_rows(m).select("CountLineCode", "risk_score").toPandas()
+    n = len(rows)
+    kpi = {r["metric"]: r["value"] for r in merged_plans.risk_kpi_approx_of(m).collect()}
+    assert kpi["total_loc"] == pytest.approx(rows.CountLineCode.sum())
+    # A threshold within one rank percent of the 0.9 quantile leaves so many rows above it.
+    low, high = (int((rows.risk_score > rows.risk_score.quantile(q)).sum()) for q in (0.91, 0.89))
+    assert low <= kpi["high_risk_files"] <= high
+    quadrants = merged_plans.risk_quadrant_approx_of(m).toPandas()
+    above = lambda q: int(((rows.CountLineCode >= rows.CountLineCode.quantile(q)) & (rows.risk_score >= rows.risk_score.quantile(q))).sum())
+    assert len(quadrants) == n and above(0.51) <= (quadrants.quadrant == "High-High").sum() <= above(0.49)
