@@ -1,11 +1,12 @@
-"""Removal of multi-line passages that repeat across documents.
-
-Texts are cut into chunks of whole lines.  A chunk ends where a rolling hash
-over the last lines' hashes has a certain remainder, so boundaries follow the
-content: text inserted above a repeated passage does not shift the chunks
-inside it.  Of every chunk of several lines that more than one document holds,
-the first document's copy stays and the others go, after a byte comparison
-with the copy that stays.
+"""Removal of passages of whole lines that repeat across documents.
+
+A passage is a run of lines with at least ``LEAST_BYTES`` bytes: one long line
+or several short ones.  Every text is covered by its shortest passages, one
+from each line on and one up to each line.  Together those inside a run of
+lines cover the run, so whatever passage two documents share is found whole,
+wherever it begins or ends.  Of every passage that occurs more than once, the
+first document's copy stays and the others go, after a byte comparison with the
+copy that stays.
 """
 
 from __future__ import annotations
@@ -19,20 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeplume.llm.storage import table, written
-from codeplume.llm.words import mix, slices, span_hashes, text_bytes
+from codeplume.llm.words import slices, span_hashes, text_bytes
 
-# Lines in the rolling hash, mean lines in a chunk, and fewest lines and bytes
-# of a chunk that may be removed.
-ROLL = 2
-MEAN_LINES = 4
-LEAST_LINES = 2
+# Fewest bytes of a passage that may be removed.
 LEAST_BYTES = 40
 
-CHUNKS = "start bigint, stop bigint, hash bigint"
+PASSAGES = "start bigint, stop bigint, hash bigint"
 
 
-def chunk_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Chunks of all texts: text number, first and last byte in the text, lines, hash."""
+def shortest_passages(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The shortest passages from and up to each line of all texts: text number, first and last byte in the text, hash."""
     data, bounds = text_bytes(texts)
     filled = np.flatnonzero(np.diff(bounds))
     ends = np.union1d(np.flatnonzero(data == 10) + 1, bounds[filled + 1])
@@ -40,38 +37,33 @@ def chunk_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
     starts = starts[: len(ends)] if not len(data) or starts[-1] < len(data) else starts[:-1]
     if not len(ends):
         none = np.zeros(0, np.int64)
-        return none, none, none, none, none
+        return none, none, none, none
     owner = np.searchsorted(bounds, starts, "right") - 1
     # A text's last line counts like one that ends in a line break.
     stop = ends - (data[ends - 1] == 10)
-    lines = span_hashes(data, starts, np.maximum(stop, starts))
-    roll = np.zeros(len(lines), np.uint64)
-    for back in range(ROLL):
-        same = np.zeros(len(lines), bool)
-        same[back:] = owner[back:] == owner[: len(lines) - back]
-        shifted = np.concatenate([np.zeros(back, np.uint64), lines[: len(lines) - back]])
-        roll += np.where(same, shifted, np.uint64(0)) * np.uint64(2 * back + 0x9E3779B97F4A7C15)
-    last = mix(roll) % np.uint64(MEAN_LINES) == 0
-    last[np.flatnonzero(np.diff(owner))] = True
-    last[-1] = True
-    end = np.flatnonzero(last)
-    begin = np.concatenate([[0], end[:-1] + 1])
-    hashes = span_hashes(data, starts[begin], np.maximum(stop[end], starts[begin]))
+    line = np.arange(len(starts))
+    last = np.searchsorted(stop, starts + LEAST_BYTES)
+    first = np.searchsorted(starts, stop - LEAST_BYTES, "right") - 1
+    # Most passages up to a line are also the shortest from their first line on.
+    new = (first >= 0) & (last[first] != line)
+    begin, end = np.concatenate([line, first[new]]), np.concatenate([last, line[new]])
+    begin, end = begin[end < len(line)], end[end < len(line)]
+    inside = owner[begin] == owner[end]
+    begin, end = begin[inside], end[inside]
     base = bounds[owner[begin]]
-    return owner[begin], starts[begin] - base, stop[end] - base, end - begin + 1, hashes.view(np.int64)
+    return owner[begin], starts[begin] - base, stop[end] - base, span_hashes(data, starts[begin], stop[end]).view(np.int64)
 
 
-def _chunk_rows(rows: DataFrame) -> DataFrame:
-    """``(id, start, stop, hash)`` of every chunk that may be removed."""
+def _passage_rows(rows: DataFrame) -> DataFrame:
+    """``(id, start, stop, hash)`` of every passage that is compared."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
-            owner, start, stop, lines, hashes = chunk_lines(b.column("text"))
-            ok = (lines >= LEAST_LINES) & (stop - start >= LEAST_BYTES)
-            columns = [b.column("id").take(pa.array(owner[ok])), *[pa.array(x[ok], pa.int64()) for x in (start, stop, hashes)]]
+            owner, *numbers = shortest_passages(b.column("text"))
+            columns = [b.column("id").take(pa.array(owner)), *[pa.array(x, pa.int64()) for x in numbers]]
             yield pa.RecordBatch.from_arrays(columns, ["id", "start", "stop", "hash"])
 
-    return rows.mapInArrow(cut, f"id {rows.schema['id'].dataType.simpleString()}, {CHUNKS}")
+    return rows.mapInArrow(cut, f"id {rows.schema['id'].dataType.simpleString()}, {PASSAGES}")
 
 
 def _cut_out(text: pd.Series, spans: pd.Series) -> pd.Series:
@@ -90,14 +82,16 @@ def _without(text: pd.Series, starts: pd.Series, copies: pd.Series) -> pd.DataFr
     for t, at, same in zip(text, starts, copies):
         n = 0
         if t is not None and at is not None:
-            raw, kept, done = t.encode(), [], 0
+            raw, kept, done, last = t.encode(), [], 0, -1
             for a, c in sorted(zip(at, same)):
                 c = c.encode()
-                if a >= done and raw[a : a + len(c)] == c:
+                end = a + len(c)
+                # Passages overlap; one may add lines to those that went before it.
+                if end > last and raw[a:end] == c and raw[a - 1 : a] in (b"", b"\n") and raw[end : end + 1] in (b"", b"\n"):
                     kept.append(raw[done:a])
-                    # The line break goes with the chunk.
-                    done = a + len(c) + (raw[a + len(c) : a + len(c) + 1] == b"\n")
-                    n += c.count(b"\n") + 1
+                    n += raw.count(b"\n", max(a, done), end) + 1
+                    # The line break goes with the passage.
+                    last, done = end, end + (raw[end : end + 1] == b"\n")
             t = b"".join([*kept, raw[done:]]).decode() if n else t
         out.append(t)
         removed.append(n)
@@ -105,7 +99,7 @@ def _without(text: pd.Series, starts: pd.Series, copies: pd.Series) -> pd.DataFr
 
 
 def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", removed_column: str | None = None) -> DataFrame:
-    """``documents`` with repeated multi-line chunks removed from ``text_column``.
+    """``documents`` with repeated passages removed from ``text_column``.
 
     The copy in the document with the smallest id stays, or its first copy
     there; rows that share an id count as one document.  Null texts stay null,
@@ -114,11 +108,11 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
     lines.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    chunks = written(_chunk_rows(rows), "line-chunks")
-    first = chunks.groupBy("hash").agg(F.expr("min(struct(id, start, stop)) as keep"), F.expr("max(struct(id, start, stop)) as other")).where("keep < other")
+    passages = written(_passage_rows(rows), "line-passages")
+    first = passages.groupBy("hash").agg(F.expr("min(struct(id, start, stop)) as keep"), F.expr("max(struct(id, start, stop)) as other")).where("keep < other")
     first = written(first.select("hash", "keep"), "line-keepers")
-    # Texts are joined by merging at every size: the lists of chunks grow with them.
-    # One text per repeated chunk, cut from the document that keeps it.
+    # Texts are joined by merging at every size: the lists of passages grow with them.
+    # One text per repeated passage, cut from the document that keeps it.
     wanted = first.groupBy("keep.id").agg(F.expr("collect_list(struct(keep.start, keep.stop, hash)) as spans"))
     copies = (
         wanted.hint("merge")
@@ -128,7 +122,7 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
         .toDF("hash", "copy")
     )
     copies = copies.groupBy("hash").agg(F.min("copy").alias("copy"))
-    repeats = chunks.join(first, "hash").where("struct(id, start) > struct(keep.id, keep.start)").select("hash", "id", "start").distinct()
+    repeats = passages.join(first, "hash").where("struct(id, start) > struct(keep.id, keep.start)").select("hash", "id", "start").distinct()
     removals = (
         repeats.join(copies, "hash")
         .groupBy("id")

@@ -177,13 +177,31 @@ def test_repeated_lines_go_and_the_rest_stays(spark, empty):
     got = {r.doc_id: r for r in dedup_lines(docs, removed_column="gone").collect()}
     assert got[0].text == texts[0] and [got[i].text for i in range(6, 10)] == texts[6:]
     for i in range(1, 6):
-        lines = got[i].text.split("\n")
-        # Chunks of a single line stay, so not every shared line goes.
-        assert set(own[i]) <= set(lines) and got[i].gone >= 20 and len(lines) + got[i].gone == 46
+        assert got[i].text.split("\n") == own[i] and got[i].gone == 40
     assert got[1].removal_id == "k"
     assert dedup_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 5])
+def test_short_repeated_passages_go_whole(spark, size):
+    from codeplume.llm.line_dedup import dedup_lines
+
+    rng = random.Random(size)
+    line = lambda words: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(words))
+    # One long line, or several that are only together long enough, with an empty one among them.
+    shared = [line(7)] if size == 1 else [line(max(3, 6 // (size - 1))) for _ in range(size - 1)] + [""]
+    own = [[line(4) for _ in range(6)] for _ in range(12)]
+    texts = ["\n".join(own[i][: i % 6] + shared + own[i][i % 6 :]) for i in range(12)]
+    # Copies of whole texts, with and without a last line break, and a short line that repeats alone.
+    texts += [texts[0], texts[1] + "\n", "\n".join([line(9), own[0][0][:20], line(9)]), "\n".join([line(9), own[0][0][:20], line(9)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r for r in dedup_lines(docs, removed_column="gone").collect()}
+    assert got[0].text == texts[0]
+    assert all(got[i].text.split("\n") == own[i] and got[i].gone == size for i in range(1, 12))
+    assert [(got[i].text, got[i].gone) for i in (12, 13)] == [("", 6 + size)] * 2
+    assert [got[i].text for i in (14, 15)] == texts[14:]
+
+
 def test_archives_round_trip(spark, tmp_path):
     from codeplume.llm.warc import ArchiveError, digest, member, read_archives, records, write_archives
 
