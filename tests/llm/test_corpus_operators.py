@@ -334,6 +334,22 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert kept == {*range(20), None}
 
 
+def remaining(spark, folder, data, item="a b"):
+    """Ids that the pipeline keeps of ``(doc_id, text, lang)`` rows."""
+    import corpus_pipeline
+
+    spark.createDataFrame(data, "doc_id bigint, text string, lang string").write.parquet(str(folder / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
+    return sorted({r.doc_id for r in corpus_pipeline.run(spark, str(folder)).collect()}, key=str)
+
+
+def test_copies_of_many_lines_leave_nothing(spark, tmp_path):
+    rng = random.Random(9)
+    line = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(9))
+    texts = ["\n".join(line() for _ in range(12)) for _ in range(10)]
+    assert remaining(spark, tmp_path, [(i, t, "en") for i, t in enumerate(texts * 2)]) == list(range(10))
+
+
 def test_empty_corpus_passes_the_pipeline(spark, tmp_path):
     import corpus_pipeline
 
