@@ -26,9 +26,12 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and texts without letters.
 
-    The model learns from the labelled documents of the input.
+    The model learns from the labelled documents of the input.  Without any, no
+    language can be told, and every text with letters stays.
     """
     model = language_id.learn(docs, "doc_id", "text", "lang")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
 

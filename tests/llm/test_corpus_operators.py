@@ -350,6 +350,11 @@ def test_copies_of_many_lines_leave_nothing(spark, tmp_path):
     assert remaining(spark, tmp_path, [(i, t, "en") for i, t in enumerate(texts * 2)]) == list(range(10))
 
 
+def test_corpus_without_labels_keeps_its_texts(spark, tmp_path):
+    data = [(1, "some words of a first text", None), (2, "été à la mer avec eux", None), (3, "12 !?", None), (4, None, None)]
+    assert remaining(spark, tmp_path, data) == [1, 2]
+
+
 def test_empty_corpus_passes_the_pipeline(spark, tmp_path):
     import corpus_pipeline
 
