@@ -15,11 +15,19 @@ from codeplume.llm import decontamination, jaccard_join, language_id, line_dedup
 from codeplume.llm.storage import table, written
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; rows without an id stay."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    whole = docs.select(F.struct("*").alias("document"))
-    kept = whole.join(ids.hint("merge"), F.expr("document.doc_id = dropped_id"), "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc_id, text, document``: every row with a number of its own, as ids can be missing or shared.
+
+    Written, so that the numbers are the same whenever they are read.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    return written(rows, "numbered-documents").selectExpr("row", "document.doc_id", "document.text", "document")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of numbered ``rows`` without the numbers in ``dropped``."""
+    numbers = dropped.select(F.col("row").alias("dropped_row"))
+    kept = rows.select("row", "document").join(numbers.hint("merge"), F.expr("row = dropped_row"), "left_anti")
     return kept.select("document.*")
 
 
@@ -32,8 +40,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language_id.learn(docs, "doc_id", "text", "lang")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify(docs, model)
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
+    rows = _numbered(docs)
+    found = language_id.identify(rows, model, "row")
+    return _without(rows, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,21 +55,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group that shares four fifths of its five-word shingles."""
-    groups = written(jaccard_join.similar_groups(docs, size=5, share=(4, 5)), "similar-groups")
-    kept = _without(docs, groups.where("component_id < doc_id"))
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    if repeated.isEmpty():
-        return kept
-    # Rows that repeat an id and its text are copies, too.
-    twice = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-    return _without(kept, repeated).unionByName(twice.dropDuplicates(["doc_id", "text"]))
+    """Keep one document of every group that shares four fifths of its five-word shingles: the one with the smallest id."""
+    rows = _numbered(docs)
+    # Documents without an id come last.
+    ordered = rows.select(F.expr("struct(doc_id is null as missing, doc_id, row)").alias("place"), "text")
+    groups = jaccard_join.similar_groups(ordered, "place", size=5, share=(4, 5))
+    return _without(rows, groups.where("component_id < place").select("place.row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are benchmark passages."""
-    found = decontamination.contamination(docs, table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    rows = _numbered(docs)
+    found = decontamination.contamination(rows, table(spark, sf_dir, "benchmark"), "row")
+    return _without(rows, found.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

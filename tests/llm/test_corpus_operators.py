@@ -355,6 +355,21 @@ def test_corpus_without_labels_keeps_its_texts(spark, tmp_path):
     assert remaining(spark, tmp_path, data) == [1, 2]
 
 
+def test_rows_are_dropped_one_by_one(spark, tmp_path):
+    """Ids that are missing or shared neither save a row nor cost one."""
+    import corpus_pipeline
+
+    rng = random.Random(10)
+    text = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(40))
+    item, first, clean, other = text(), text(), text(), text()
+    data = [(1, first), (None, first + " more"), (None, item), (None, "??"), (None, clean), (7, other), (7, item), (7, "12")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in data], "doc_id bigint, text string, lang string")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.keep_one_of_similar, corpus_pipeline.drop_contaminated):
+        docs = stage(spark, docs, str(tmp_path))
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(1, first), (None, clean), (7, other)}
+
+
 def test_empty_corpus_passes_the_pipeline(spark, tmp_path):
     import corpus_pipeline
 
