@@ -63,7 +63,14 @@ def directory_rollup(
     return exploded.groupBy("Level", "Path").agg(*sums, F.count(F.lit(1)).alias("FileCount"))
 
 
-def treemap_nodes(rows: DataFrame, path: Column, size: Column, colour: Column) -> DataFrame:
+def _names(depth: Column) -> list[Column]:
+    """``id, parent, label`` of nodes with an ``id``; the last part may hold any character but ``/``."""
+    label = F.substring_index("id", "/", -1)
+    parent = F.when(depth == 1, F.lit("")).otherwise(F.col("id").substr(F.lit(1), F.length("id") - F.length(label) - 1))
+    return [F.col("id"), parent.alias("parent"), label.alias("label")]
+
+
+def treemap_nodes(rows: DataFrame, path: Column, size: Column, colour: Column, max_depth: int | None = None) -> DataFrame:
     """Treemap node table of a path hierarchy.
 
     Rows with ``size > 0`` contribute to every prefix ``p1..pk`` of their path
@@ -71,13 +78,15 @@ def treemap_nodes(rows: DataFrame, path: Column, size: Column, colour: Column) -
     ``id`` the prefix joined by ``/``, ``parent`` the id of the k-1 prefix
     (``''`` at depth 1), ``label`` the last part, ``depth`` k, ``value`` the
     summed size and ``colour`` the size-weighted mean colour
-    ``sum(size*colour)/sum(size)``.
+    ``sum(size*colour)/sum(size)``.  Nodes below ``max_depth`` are left out;
+    their rows still count in the nodes above.
     """
     kept = rows.select(path_parts(path).alias("_parts"), size.cast("double").alias("_s"), colour.cast("double").alias("_c"))
     kept = kept.where(F.col("_s") > 0)
     depth = F.col("depth")
+    deepest = F.size("_parts") if max_depth is None else F.least(F.size("_parts"), F.lit(int(max_depth)))
     exploded = kept.select(
-        F.explode(F.sequence(F.lit(1), F.size("_parts"))).alias("depth"), "_parts", "_s", "_c"
+        F.explode(F.sequence(F.lit(1), deepest)).alias("depth"), "_parts", "_s", "_c"
     ).select(
         depth.cast("int").alias("depth"),
         F.array_join(F.slice("_parts", F.lit(1), depth), "/").alias("id"),
@@ -85,15 +94,40 @@ def treemap_nodes(rows: DataFrame, path: Column, size: Column, colour: Column) -
         (F.col("_s") * F.col("_c")).alias("_sc"),
     )
     nodes = exploded.groupBy("depth", "id").agg(F.sum("_s").alias("value"), F.sum("_sc").alias("_sc"))
-    parent = F.when(depth == 1, F.lit("")).otherwise(F.regexp_extract("id", r"^(.*)/[^/]*$", 1))
-    return nodes.select(
-        "id",
-        parent.alias("parent"),
-        F.substring_index("id", "/", -1).alias("label"),
-        "depth",
-        "value",
-        ratio_or_null(F.col("_sc"), F.col("value")).alias("colour"),
-    )
+    return nodes.select(*_names(depth), "depth", "value", ratio_or_null(F.col("_sc"), F.col("value")).alias("colour"))
+
+
+def treemap_overview(rows: DataFrame, path: Column, treemaps: dict[str, tuple[Column, Column]], max_depth: int) -> DataFrame:
+    """Nodes of several treemaps of the same rows, down to ``max_depth``, with each treemap's colour range.
+
+    ``treemaps`` maps a name to its size and colour.  The columns of
+    ``treemap_nodes`` follow ``treemap``; ``colour_min`` and ``colour_max`` are
+    the extreme colours of the rows that the treemap keeps.
+
+    All treemaps are rolled up together.  The node at depth 0, which covers
+    every row, gives the colour ranges.
+    """
+    sums = []
+    for i, (size, colour) in enumerate(treemaps.values()):
+        s, c = f"_s{i}", f"_c{i}"
+        sums += [F.sum(s), F.sum(F.col(s) * F.col(c)), F.min(F.when(F.col(s).isNotNull(), F.col(c))), F.max(F.when(F.col(s).isNotNull(), F.col(c)))]
+    cells = [
+        column
+        for i, (size, colour) in enumerate(treemaps.values())
+        for column in (F.when(size > 0, size.cast("double")).alias(f"_s{i}"), colour.cast("double").alias(f"_c{i}"))
+    ]
+    kept = rows.select(path_parts(path).alias("_parts"), *cells)
+    names = [f"_s{i}" for i in range(len(treemaps))] + [f"_c{i}" for i in range(len(treemaps))]
+    levels = F.sequence(F.lit(0), F.least(F.size("_parts"), F.lit(int(max_depth))))
+    exploded = kept.select(F.explode(levels).alias("depth"), "_parts", *names)
+    exploded = exploded.select("depth", F.array_join(F.slice("_parts", F.lit(1), F.col("depth")), "/").alias("id"), *names)
+    wide = exploded.groupBy("depth", "id").agg(*[c.alias(f"_x{i}") for i, c in enumerate(sums)])
+    stacked = ", ".join(f"'{name}', " + ", ".join(f"_x{4 * i + k}" for k in range(4)) for i, name in enumerate(treemaps))
+    nodes = wide.select("depth", "id", F.expr(f"stack({len(treemaps)}, {stacked}) AS (treemap, value, _sc, _lo, _hi)")).where("value IS NOT NULL")
+    ranges = nodes.where("depth = 0").selectExpr("treemap", "_lo AS colour_min", "_hi AS colour_max")
+    shown = nodes.where("depth > 0").join(F.broadcast(ranges), "treemap")
+    colour = ratio_or_null(F.col("_sc"), F.col("value")).alias("colour")
+    return shown.select("treemap", *_names(F.col("depth")), F.col("depth").cast("int").alias("depth"), "value", colour, "colour_min", "colour_max")
 
 
 def two_level_nodes(per_file: DataFrame, value: str, weighted: str | None = None) -> DataFrame:

@@ -8,7 +8,9 @@ as a small aggregate and inlines it, so nothing row-sized reaches the driver.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,40 +119,41 @@ def histogram_2d(values: DataFrame, x: str, y: str, bins: int = HISTOGRAM_BINS)
     )
 
 
+def _value_bucket(x: str) -> Column:
+    """A whole number that never falls as ``x`` rises: its sign and, in steps of 1/256, its binary logarithm.
+
+    It depends on the value alone, so values can be dealt by range without
+    looking at them first.  There are about a million buckets at most.
+    """
+    v = f"CAST({sql_name(x)} AS DOUBLE)"
+    steps = f"CAST(floor((least(log2(abs({v})), 1025D) + 1100D) * 256D) AS INT)"
+    return F.expr(f"CASE WHEN {v} = 0 THEN 0 WHEN {v} < 0 THEN -{steps} ELSE {steps} END")
+
+
+def _bucketed(counts: DataFrame, x: str, weight: str) -> tuple[DataFrame, DataFrame]:
+    """``counts`` with their ``_bucket``; and per bucket its total, what is before it (``_offset``) and the ``total`` of all."""
+    bucketed = counts.withColumn("_bucket", _value_bucket(x))
+    totals = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_t"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return bucketed, totals.select("_bucket", "_t", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"), F.sum("_t").over(Window.partitionBy()).alias("total"))
+
+
+def _running(bucketed: DataFrame, offsets: DataFrame, x: str, weight: str) -> DataFrame:
+    inside = Window.partitionBy("_bucket").orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = bucketed.join(F.broadcast(offsets.drop("_t")), "_bucket")
+    return joined.select(x, weight, (F.sum(weight).over(inside) + F.col("_offset")).alias("cumulative"), "total")
+
+
 def cumulative_counts(counts: DataFrame, x: str, weight: str) -> DataFrame:
     """Running total of ``weight`` in ascending ``x`` order, computed in parallel.
 
-    ``counts`` has one row per distinct ``x``.  Values are cut into range
-    buckets, as many as there are shuffle partitions, at approximate quantiles
-    (a scalar subquery); each bucket gets its running sums in its own window partition, offset by the totals of the
-    buckets before it (a table of one row per bucket, broadcast).
-    Exact whatever the bucket cuts are.  Returns ``x, weight, cumulative,
-    total`` (``total`` is the sum of all weights).
+    ``counts`` has one row per distinct ``x``.  Each bucket of values gets its
+    running sums in its own window partition, offset by the totals of the
+    buckets before it (one row per bucket, broadcast).  Returns ``x, weight,
+    cumulative, total`` (``total`` is the sum of all weights).
     """
-    buckets = max(2, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    cuts = counts.select(
-        F.percentile_approx(F.col(x), [i / buckets for i in range(1, buckets)], max(1000, 10 * buckets)).cast("array<double>").alias("c")
-    ).scalar()
-    # Bucket = 1 + number of distinct cuts below x: the position of x in the
-    # sorted union of the cuts and x (no lambda, so the subquery may appear).
-    value = F.col(x).cast("double")
-    merged = F.sort_array(F.array_union(F.coalesce(cuts, F.array().cast("array<double>")), F.array(value)))
-    bucketed = counts.withColumn("_bucket", F.coalesce(F.array_position(merged, value), F.lit(0)))
-    totals = bucketed.groupBy("_bucket").agg(F.sum(weight).alias("_t"))
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_t").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-        F.sum("_t").over(Window.partitionBy()).alias("total"),
-    )
-    running = F.sum(weight).over(
-        Window.partitionBy("_bucket").orderBy(x).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .select(x, weight, (running + F.col("_offset")).alias("cumulative"), "total")
-    )
+    bucketed, offsets = _bucketed(counts, x, weight)
+    return _running(bucketed, offsets, x, weight)
 
 
 def ecdf(values: DataFrame, x: str) -> DataFrame:
@@ -164,15 +167,16 @@ def exact_quantiles(values: DataFrame, x: str, probs: list[float]) -> Column:
     """Scalar subquery: struct ``n`` and ``q`` (array of the exact quantiles of ``x``).
 
     Quantiles interpolate linearly between the order statistics at ranks
-    ``floor(p*(n-1))`` and ``ceil(p*(n-1))``, nulls ignored.  Computed without
-    gathering the values anywhere: rows are counted per distinct value, the
-    running counts come from ``cumulative_counts`` (parallel over range
-    buckets), and one aggregate picks the value whose rank range holds each
-    wanted rank.  Memory per task does not grow with the number of distinct
-    values, unlike a value-to-count map merged in a single task.
+    ``floor(p*(n-1))`` and ``ceil(p*(n-1))``, nulls ignored.  Rows are counted
+    per distinct value, then per bucket of values; only the few buckets that
+    hold a wanted rank are put in order, and one aggregate picks the values
+    whose ranks are wanted.  No task holds all values.
     """
     counts = values.where(F.col(x).isNotNull()).groupBy(x).agg(F.count(F.lit(1)).alias("_n"))
-    cum = cumulative_counts(counts, x, "_n").select(
+    bucketed, offsets = _bucketed(counts, x, "_n")
+    ranks = [side(F.lit(float(p)) * (F.col("total") - 1)) for p in probs for side in (F.floor, F.ceil)]
+    holds = [(F.col("_offset") <= r) & (r < F.col("_offset") + F.col("_t")) for r in ranks]
+    cum = _running(bucketed, offsets.where(reduce(or_, holds)), x, "_n").select(
         F.col(x).cast("double").alias("_v"), (F.col("cumulative") - F.col("_n")).alias("_first"), F.col("cumulative").alias("_end"), "total"
     )
     picks = []

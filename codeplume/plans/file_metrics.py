@@ -43,6 +43,18 @@ def hierarchy_of(und: DataFrame, prefix: str | None = DEFAULT_PREFIX, max_level:
     return directory_rollup(usable_file_rows(und, prefix), "Dir", HIERARCHY_MEASURES, max_level)
 
 
+def hierarchy_levels_of(und: DataFrame, limits: list[int], prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
+    """The rollup under each of several level limits, told apart by ``max_level``.
+
+    The deepest limit is rolled up once; the others have its upper levels.
+    """
+    tops = {limit: DEFAULT_MAX_LEVEL if limit < 0 else limit for limit in limits}
+    wanted = ", ".join(f"struct({limit} AS max_level, {top} AS top)" for limit, top in tops.items())
+    rows = hierarchy_of(und, prefix, max(tops.values()))
+    listed = rows.selectExpr(f"inline(filter(array({wanted}), l -> l.top >= Level))", "*")
+    return listed.drop("top")
+
+
 def workbook_summary_of(
     und: DataFrame, prefix: str | None = DEFAULT_PREFIX, max_level: int = DEFAULT_MAX_LEVEL
 ) -> DataFrame:
@@ -68,3 +80,8 @@ def workbook_summary_of(
 def file_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Directory-hierarchy rollup of the folder's entity file rows."""
     return hierarchy_of(tables.entities(spark, folder))
+
+
+def file_hierarchy_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The rollup from the total alone (0) to every level (100), and under the usual limit (-1)."""
+    return hierarchy_levels_of(tables.entities(spark, folder), [-1, 0, 3, 100])

@@ -8,7 +8,7 @@ level columns, which is also the grouping key of the per-path means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from codeplume.functions.numeric import num, round_half_even
@@ -22,6 +22,9 @@ LEVEL_NAMES = [f"Level{i}" for i in range(LEVELS)]
 # Function metrics and the names of their per-path means.
 FUNCTION_METRICS = ["MaxNesting", "Cyclomatic", "Essential"]
 
+# Functions listed for every top directory.
+HOTSPOTS = 30
+
 
 def function_rows(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """Function rows: ``Kind, Name, File, LongName``, numeric metrics, ``Level0..15``."""
@@ -51,6 +54,18 @@ def distribution_of(functions: DataFrame, metric: str) -> DataFrame:
     return functions.groupBy(v.alias(metric)).agg(F.count(F.lit(1)).alias("Count"))
 
 
+def hotspots_of(functions: DataFrame, most: int = HOTSPOTS) -> DataFrame:
+    """The most complex functions of every top directory: ``directory, File, LongName, Cyclomatic, rank``.
+
+    Rows of the same file and name are one function, with their largest
+    complexity.  Functions of equal complexity share a rank, so a directory can
+    have more than ``most``.
+    """
+    per = functions.groupBy(F.col("Level0").alias("directory"), "File", "LongName").agg(F.max("Cyclomatic").alias("Cyclomatic"))
+    rank = F.rank().over(Window.partitionBy("directory").orderBy(F.desc("Cyclomatic")))
+    return per.withColumn("rank", rank).where(F.col("rank") <= most).withColumn("rank", F.col("rank").cast("bigint"))
+
+
 def summary_of(functions: DataFrame) -> DataFrame:
     """One row: rows, exact distinct files and top-level parts, metric means."""
     return functions.agg(
@@ -99,3 +114,8 @@ def func_dist_essential(spark: SparkSession, folder: str) -> DataFrame:
 def func_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
     """One-row function summary with approximate distinct counts."""
     return summary_approx_of(function_rows(tables.entities(spark, folder)))
+
+
+def func_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The most complex functions of every top directory."""
+    return hotspots_of(function_rows(tables.entities(spark, folder)))

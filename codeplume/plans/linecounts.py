@@ -72,12 +72,17 @@ def stacked100_of(linecounts: DataFrame) -> DataFrame:
     return shares.unpivot("language", LINE_TYPES, "type", "ratio")
 
 
-def dir_language_of(linecounts: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
-    """Code lines per (top directory, language) plus one total row per directory."""
+def dir_language_pairs(linecounts: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
+    """Code lines per top directory and language."""
     kept = counted_files(linecounts).select(
         top_directory(normalize_path("filename", prefix)).alias("dir1"), "language", "code"
     )
-    pairs = kept.groupBy("dir1", "language").agg(F.coalesce(F.sum("code"), F.lit(0)).cast("bigint").alias("code"))
+    return kept.groupBy("dir1", "language").agg(F.coalesce(F.sum("code"), F.lit(0)).cast("bigint").alias("code"))
+
+
+def dir_language_of(linecounts: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
+    """Code lines per (top directory, language) plus one total row per directory."""
+    pairs = dir_language_pairs(linecounts, prefix)
     dirs = pairs.groupBy("dir1").agg(F.sum("code").cast("bigint").alias("code"))
     return pairs.select("dir1", "language", F.lit("language").alias("level"), "code").unionByName(
         dirs.select("dir1", F.lit(None).cast("string").alias("language"), F.lit("dir").alias("level"), "code")
@@ -107,3 +112,8 @@ def cloc_stacked100(spark: SparkSession, folder: str) -> DataFrame:
 def cloc_dir_language(spark: SparkSession, folder: str) -> DataFrame:
     """Code lines per (top directory, language) with per-directory totals."""
     return dir_language_of(tables.linecounts(spark, folder))
+
+
+def dir_language_sunburst(spark: SparkSession, folder: str) -> DataFrame:
+    """Sunburst data: code lines per top directory and language."""
+    return dir_language_pairs(tables.linecounts(spark, folder))

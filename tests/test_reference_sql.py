@@ -17,6 +17,11 @@ PLAN_MODULES = [
     "merged",
     "history",
     "report",
+    "clone_details",
+    "coverage_check",
+    "metric_audit",
+    "nightly",
+    "overview",
 ]
 
 
