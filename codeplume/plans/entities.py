@@ -130,6 +130,12 @@ TREEMAPS = {
 }
 
 
+def treemap_columns(which: str) -> list[list[str]]:
+    """Columns of an export that a treemap needs; any one of the lists will do."""
+    size, colour = TREEMAPS[which]
+    return [["Kind", "File", size, c] for c in ([colour] if colour else ["CountLineComment", "RatioCommentToCountLine"])]
+
+
 def treemap_of(und: DataFrame, which: str, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """Directory treemap node table of file rows for one of ``TREEMAPS``.
 

@@ -53,7 +53,7 @@ from codeplume.plans import clones as clone_plans
 from codeplume.plans import entities as entity_plans
 from codeplume.plans import file_metrics, function_metrics, history, linecounts, merged
 from codeplume.session import Scratch, fresh_folder
-from codeplume.sources import cpd_xml, tables
+from codeplume.sources import cpd_check, cpd_xml, tables
 from codeplume.sources.location import Source
 
 log = logging.getLogger(__name__)
@@ -74,9 +74,11 @@ STATUS_SCHEMA = T.StructType(
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Metrics that some exports lack, and the charts that need each.
-COMPLEXITIES = {
+METRIC_CHARTS = {
     "AvgCyclomatic": ["loc_cyclomatic_density", "cyclomatic_box", "cyclomatic_hist", "merge_top_cyclomatic"],
     "AvgEssential": ["und_scatter_essential", "essential_violin", "essential_hist", "merge_top_essential"],
+    "RatioCommentToCode": ["comment_ratio_hist", "dir_file_treemap_comment"],
+    "CountLineCode": ["loc_cyclomatic_density", "loc_box", "merge_top_loc", "dir_file_sunburst", "dir_file_treemap_clone", "dir_file_treemap_comment"],
 }
 
 # Name of the task-status table in the output folder.
@@ -210,6 +212,9 @@ class ReportJob:
             self._columns = (self.spark.read.option("header", True).csv(p) if _is_csv(p) else self.spark.read.parquet(p)).columns
         return column in self._columns
 
+    def exported_all(self, columns: list[str]) -> bool:
+        return all(map(self.exported, columns))
+
     def merge_of(self, entities: DataFrame, prefix: str | None, ratio: DataFrame) -> merged.Merge:
         """The merge with the written clone table; an export without ``Kind`` merges all its rows."""
         return merged.Merge(entity_file_rows(entities, prefix, self.exported("Kind")), ratio, written=True)
@@ -260,10 +265,11 @@ class ReportJob:
         for word, name in (("File", "und_file"), ("Function", "und_func"), ("Class", "und_class")):
             self.write_table(und.where(F.col("Kind").contains(word)), f"und/{name}", outputs)
         self.write_table(entity_plans.summary_of(und), "und_summary", outputs)
-        for which, (_, colour) in entity_plans.TREEMAPS.items():
-            if colour in COMPLEXITIES and not self.exported(colour):
-                continue
-            self.write_table(entity_plans.treemap_of(und, which, prefix=None), f"und/treemap_{which}", outputs)
+        metrics = entity_plans.file_metrics(und, None)
+        for which, (size, _) in entity_plans.TREEMAPS.items():
+            # An absent metric is no zero, and a treemap without nodes is none.
+            if any(map(self.exported_all, entity_plans.treemap_columns(which))) and not metrics.where(F.col(size) > 0).isEmpty():
+                self.write_table(entity_plans.treemap_of(und, which, prefix=None), f"und/treemap_{which}", outputs)
         return "entity tables written"
 
     def task_cloc(self, outputs: list[str]) -> str:
@@ -280,7 +286,7 @@ class ReportJob:
         if self.cpd_paths:
             # Read every report completely before writing anything: an unreadable
             # report fails the task with no partial output.
-            cpd_xml.require_complete(self.spark, self.cpd_paths)
+            cpd_check.require_readable(self.spark, self.cpd_paths)
             files, dups = self.scratch.keep(files), self.scratch.keep(dups.drop("codefragment"))
         if files.isEmpty() and dups.isEmpty():
             return "the duplication reports are empty"
@@ -370,9 +376,8 @@ class ReportJob:
             if kept is not None:
                 charts["cloc_dir_language"] = linecounts.dir_language_of(kept, None)
         if und is not None:
-            for metric in COMPLEXITIES:
-                if not self.exported(metric):
-                    charts = {name: df for name, df in charts.items() if name not in COMPLEXITIES[metric]}
+            absent = {name for metric, names in METRIC_CHARTS.items() if not self.exported(metric) for name in names}
+            charts = {name: df for name, df in charts.items() if name not in absent}
         if self.history_path:
             h = self.read_history()
             if "date" in h.columns:

@@ -95,11 +95,11 @@ def check_reports(spark: SparkSession, paths: list[str]) -> DataFrame:
     and are null for an unreadable report.  An empty file is unreadable.
     """
     paths = sorted(set(paths))
-    # Only names are read here; Spark's text source passes over empty files.
-    every = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select(F.col("_metadata.file_path").alias("file"))
     text = spark.read.option("lineSep", ">").option("recursiveFileLookup", True).text(paths)
+    # Spark reads nothing from empty files, so these are only in the listing.
+    every = spark.createDataFrame([(f,) for f in text.inputFiles()], "file string")
     pieces = text.select(
-        F.col("_metadata.file_path").alias("file"),
+        F.input_file_name().alias("file"),
         F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"),

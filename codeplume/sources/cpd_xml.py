@@ -10,8 +10,8 @@ taken from the scan's file metadata.
 ``rowTag=file`` also yields the occurrences nested in duplications.  They carry no token total, so they add 0 tokens but
 register their path in that report.  Text inside CDATA is not parsed as
 elements.  A malformed element fails the read (``FAILFAST``).  A report that is
-cut off between elements, or empty, has none: ``require_complete`` finds it by
-its missing end.
+cut off between elements, or empty, has none: check with
+``cpd_check.require_readable`` first.
 """
 
 from __future__ import annotations
@@ -56,43 +56,11 @@ def _reader(spark: SparkSession, row_tag: str, schema: T.StructType):
         .option("rowTag", row_tag)
         .option("ignoreNamespace", True)
         .option("mode", "FAILFAST")
+        .option("ignoreSurroundingSpaces", False)
         .schema(schema)
     )
 
 
-class IncompleteReportError(ValueError):
-    """Reports that are empty or do not end with their root element."""
-
-
-def _empty_files(spark: SparkSession, paths: list[str]) -> list[str]:
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    conf, empty = spark.sparkContext._jsc.hadoopConfiguration(), []
-    for path in map(hadoop.Path, paths):
-        found = path.getFileSystem(conf).globStatus(path) or []
-        empty += [str(f.getPath()) for f in found if f.isFile() and f.getLen() == 0]
-    return empty
-
-
-def require_complete(spark: SparkSession, paths: list[str]) -> None:
-    """Raise ``IncompleteReportError`` unless every report ends with its root's closing tag.
-
-    Large reports are read in parallel, line by line; only each report's last
-    line that is not blank counts.
-    """
-    unique = sorted(set(paths))
-    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    lines = spark.read.text(unique).select(F.col("_metadata.file_path").alias("file"), place.alias("place"), F.trim("value").alias("line"))
-    last = lines.groupBy("file").agg(F.max_by("line", F.when(F.col("line") != "", F.col("place"))).alias("line"))
-    whole = F.col("line").rlike(r"(</[\w:.-]+|<[\w:.-]+[^<>]*/)>(\s*<!--.*-->)?$") & ~F.col("line").rlike(r"(</(file|duplication|codefragment)|<file[^<>]*/)>$")
-    # Spark's readers pass over files without a single byte.
-    bad = _empty_files(spark, unique)
-    if len(bad) == len(unique):
-        raise IncompleteReportError("empty duplication reports: " + ", ".join(bad))
-    bad += [r.file for r in last.where(~F.coalesce(whole, F.lit(False))).select("file").limit(20).collect()]
-    if bad:
-        raise IncompleteReportError("incomplete duplication reports: " + ", ".join(bad))
-
-
 def read_cpd_reports(
     spark: SparkSession, paths: list[str], report_names: dict[str, str] | None = None
 ) -> tuple[DataFrame, DataFrame]:

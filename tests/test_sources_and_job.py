@@ -268,7 +268,8 @@ def test_absent_columns_and_intermediates(spark, tmp_path):
     assert status_rows(spark, outcome)["visualize"][:2] == (True, True)
     merge = {r["File"]: r["CountLineCode"] for r in spark.read.parquet(f"{out}/und_pmd_merge").collect()}
     assert merge == {"/p/a.c": "10", "/p/x.c": "3", "/p/b.c": None, "/p/only.c": None}
-    assert os.path.exists(out / "und" / "treemap_loc_cyclomatic") and not os.path.exists(out / "und" / "treemap_loc_essential")
+    # Without kinds no row is known to be a file, so there is no treemap.
+    assert os.path.exists(out / "und" / "und_file") and not [p for p in os.listdir(out / "und") if p.startswith("treemap")]
     charts = set(os.listdir(out / "visualizations"))
     assert "cyclomatic_box" in charts and not charts & {"essential_violin", "essential_hist", "merge_top_essential"}
     assert kept() == before
