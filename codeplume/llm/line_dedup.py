@@ -121,8 +121,11 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
         .selectExpr("inline(arrays_zip(spans.hash, copies))")
         .toDF("hash", "copy")
     )
-    copies = copies.groupBy("hash").agg(F.min("copy").alias("copy"))
-    repeats = passages.join(first, "hash").where("struct(id, start) > struct(keep.id, keep.start)").select("hash", "id", "start").distinct()
+    # Written, so that Spark can split a passage that very many documents have.
+    copies = written(copies.groupBy("hash").agg(F.min("copy").alias("copy")), "line-copies")
+    # In lines that repeat one after another, the passage that stays overlaps its next copies, which must stay too.
+    later = "struct(id, start) > struct(keep.id, keep.start) and not (id = keep.id and start < keep.stop)"
+    repeats = passages.join(first, "hash").where(later).select("hash", "id", "start").distinct()
     removals = (
         repeats.join(copies, "hash")
         .groupBy("id")

@@ -1,9 +1,10 @@
 """Token counts of whole texts under a public vocabulary.
 
-Texts are cut at white space, which the vocabulary's own splitting rule drops
-and never joins across, so the counts of the pieces add up to the count of the
-whole text.  Each distinct piece is encoded once per batch (and remembered in
-the worker), in calls of about equal bytes; only lengths leave the task.
+Texts are cut where the vocabulary's own splitting rule always cuts: at white
+space, which it drops, at every digit, and between letters and other signs, as far
+as both are ASCII.  So the counts of the pieces add up to the count of the whole
+text.  Each distinct piece is encoded once per batch (and remembered in the
+worker), in calls of about equal bytes; only lengths leave the task.
 """
 
 from __future__ import annotations
@@ -18,12 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeplume.llm.storage import table
-from codeplume.llm.words import slices
+from codeplume.llm.words import slices, text_bytes
 
 VOCABULARY = "word_bpe_49k.json"
 # Bytes of text in one call of the encoder, and pieces remembered per worker.
-CALL_BYTES = 1 << 18
-REMEMBERED = 400_000
+CALL_BYTES = 1 << 16
+REMEMBERED = 200_000
+
+# Class of every byte: 0 white space or beyond ASCII, 1 letter, 2 digit, 3 other sign.
+_CLASS = np.full(256, 3, np.uint8)
+_CLASS[[32, *range(9, 14), *range(128, 256)]] = 0
+_CLASS[[*range(65, 91), *range(97, 123)]] = 1
+_CLASS[range(48, 58)] = 2
+_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 
 # Encoder and known piece lengths of every vocabulary used in this process.
 _encoders: dict[str, tuple[object, dict[str, int]]] = {}
@@ -54,19 +64,45 @@ def piece_lengths(pieces: list[str], vocabulary: str) -> np.ndarray:
     if len(known) + len(new) > REMEMBERED:
         known.clear()
         new = pieces
-    ends = np.cumsum([len(p) for p in new]) if new else np.zeros(0, int)
+    # Pieces are encoded as one text; a token belongs to the piece in which it begins.
+    starts = np.cumsum([0, *(len(p) + 1 for p in new)])
     i = 0
     while i < len(new):
-        j = max(i + 1, int(np.searchsorted(ends, (ends[i - 1] if i else 0) + CALL_BYTES, "right")))
-        for p, e in zip(new[i:j], encoder.encode_batch_fast(new[i:j], add_special_tokens=False)):
-            known[p] = len(e)
+        j = max(i + 1, int(np.searchsorted(starts, starts[i] + CALL_BYTES, "right")) - 1)
+        offsets = encoder.encode(" ".join(new[i:j]), add_special_tokens=False).offsets
+        begin = np.fromiter((a for a, _ in offsets), np.int64, len(offsets))
+        found = np.bincount(np.searchsorted(starts[i:j] - starts[i], begin, "right") - 1, minlength=j - i)
+        known.update(zip(new[i:j], found.tolist()))
         i = j
     return np.fromiter((known[p] for p in pieces), np.int64, len(pieces))
 
 
+def _separated(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z in lower case and a space wherever the splitting rule cuts between ASCII characters.
+
+    Words with ``'`` or ``<`` stay whole, as they may hold an abbreviated ending or a special token.
+    """
+    data, bounds = text_bytes(texts)
+    kind = _CLASS[data]
+    cut = (kind[1:] != kind[:-1]) | (kind[1:] == 2)
+    cut &= (kind[1:] > 0) & (kind[:-1] > 0)
+    whole = np.flatnonzero((data == 39) | (data == 60))
+    lower = _LOWER[data]
+    if len(whole):
+        space = np.concatenate([[-1], np.flatnonzero(_SPACE[data]), [len(data)]])
+        at = np.unique(np.searchsorted(space, whole))
+        for a, b in zip(space[at - 1] + 1, space[at]):
+            cut[a : b - 1] = False
+            lower[a:b] = data[a:b]
+    after = np.flatnonzero(cut) + 1
+    out = np.insert(lower, after, 32)
+    bounds = bounds + np.searchsorted(after, bounds, "right")
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(out)])
+
+
 def text_lengths(texts: pa.Array, vocabulary: str) -> np.ndarray:
     """Number of tokens of every text; null has none."""
-    lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+    lists = pc.ascii_split_whitespace(_separated(texts))
     coded = lists.flatten().dictionary_encode()
     lengths = piece_lengths(coded.dictionary.to_pylist(), vocabulary)
     sums = np.concatenate([[0], np.cumsum(lengths[coded.indices.to_numpy(zero_copy_only=False)])])

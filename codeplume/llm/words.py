@@ -147,3 +147,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 2 << 20,
             j = min(j, i + rows)
             yield batch.slice(i, j - i)
             i = j
+        # Arrow keeps freed memory for itself, and Spark keeps its workers.
+        pa.default_memory_pool().release_unused()

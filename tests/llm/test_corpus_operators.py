@@ -202,6 +202,41 @@ def test_short_repeated_passages_go_whole(spark, size):
     assert [got[i].text for i in (14, 15)] == texts[14:]
 
 
+def without_repeats(rows, least=40):
+    """Texts without the lines of every shortest passage that stands earlier, found by comparing all of them."""
+    passages = []
+    for i, text in rows:
+        lines, at, starts = (text or "").split("\n"), 0, []
+        for x in lines:
+            starts.append(at)
+            at += len(x.encode()) + 1
+        if lines[-1] == "":
+            lines.pop()
+        size = lambda a, b: starts[b] + len(lines[b].encode()) - starts[a]
+        for a in range(len(lines)):
+            b = next((b for b in range(a, len(lines)) if size(a, b) >= least), None)
+            c = next((c for c in range(a, -1, -1) if size(c, a) >= least), None)
+            passages += [("\n".join(lines[x : y + 1]), i, x, y) for x, y in {(a, b), (c, a)} if None not in (x, y)]
+    first = {}
+    for p, *place in passages:
+        first[p] = min(first.get(p, place), place)
+    gone = {(i, n) for p, i, a, b in passages for j, c, d in [first[p]] if (i, a) > (j, c) and not (i == j and a <= d) for n in range(a, b + 1)}
+    return {i: [x for n, x in enumerate((text or "").split("\n")) if (i, n) not in gone] for i, text in rows}
+
+
+def test_line_dedup_matches_brute_force(spark):
+    from codeplume.llm.line_dedup import dedup_lines
+
+    rng = random.Random(12)
+    lines = ["é" * 30, "x" * 45, "a b c d e f g h i j", "", "short", "}", "some line of twenty b", "w" * 39]
+    rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(0, 14)))) for i in range(60)]
+    rows += [(60, None), (61, "\n".join(["twenty bytes or more."] * 3)), (62, "z" * 300_000 + "\nend"), (63, "z" * 300_000)]
+    got = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), removed_column="n").collect()}
+    # The break before a removed last line stays.
+    assert {i: (t or "").rstrip("\n") for i, t in got.items()} == {i: "\n".join(t).rstrip("\n") for i, t in without_repeats(rows).items()}
+    assert got[61] == rows[61][1] and got[63] == ""
+
+
 def test_archives_round_trip(spark, tmp_path):
     from codeplume.llm.warc import ArchiveError, digest, member, read_archives, records, write_archives
 
@@ -319,6 +354,19 @@ def test_forward_sum_counts_every_segmentation():
         assert np.isclose(model.word_scores([word])[0, 0], np.log(total(word)))
 
 
+def test_text_without_spaces_is_scored_in_parts():
+    """Parts between positions that no piece crosses, and very long ones, give the plain forward sum."""
+    from codeplume.llm.language_id import LanguageModel
+
+    rng = np.random.default_rng(6)
+    pieces = [p.encode() for p in ("▁a", "a", "aa", "aaaa", "中", "文字", "字", "é", "ab", "b", "ba")]
+    model = LanguageModel(["x", "y"], pieces, rng.random((len(pieces), 2)) / 9)
+    texts = ["a" * 1500, "中文字é" * 90, "".join(rng.choice(list("ab中文字é?"), 700)), "ab" * 400 + "?" + "中" * 30]
+    items = [("▁" + t).encode() for t in texts]
+    plain = np.vstack([model._forward([x], np.array([len(x)])) for x in items])
+    assert np.allclose(model.word_scores(items), plain)
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 
@@ -350,6 +398,15 @@ def test_copies_of_many_lines_leave_nothing(spark, tmp_path):
     assert remaining(spark, tmp_path, [(i, t, "en") for i, t in enumerate(texts * 2)]) == list(range(10))
 
 
+def test_near_copies_of_many_lines_leave_no_fragment(spark, tmp_path):
+    rng = random.Random(11)
+    line = lambda: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(9))
+    first = [line() for _ in range(30)]
+    near = [*first[:17], line(), *first[18:]]
+    half = [*first[:15], *(line() for _ in range(15))]
+    assert remaining(spark, tmp_path, [(i, "\n".join(t), "en") for i, t in enumerate([first, near, half])]) == [0, 2]
+
+
 def test_corpus_without_labels_keeps_its_texts(spark, tmp_path):
     data = [(1, "some words of a first text", None), (2, "été à la mer avec eux", None), (3, "12 !?", None), (4, None, None)]
     assert remaining(spark, tmp_path, data) == [1, 2]
