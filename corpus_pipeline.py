@@ -40,15 +40,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     model = language_id.learn(docs, "doc_id", "text", "lang")
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = _numbered(docs)
-    found = language_id.identify(rows, model, "row")
-    return _without(rows, found.where(F.col("lang_pred") == language_id.UNDETERMINED))
+    return language_id.with_language(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of several lines that an earlier document has; documents with nothing left go."""
-    kept = line_dedup.dedup_lines(docs, removed_column="removed_lines")
-    kept = kept.where("removed_lines = 0 or trim(text) <> ''")
+    """Remove passages of whole lines that an earlier document has.
+
+    Documents of which less than a fifth is left are near copies and go, as what
+    is left of them would no longer be recognised as such.
+    """
+    kept = line_dedup.dedup_lines(docs.withColumn("length_before", F.length("text")), removed_column="removed_lines")
+    kept = kept.where("removed_lines = 0 or (trim(text) <> '' and 5 * length(text) >= length_before)")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.expr("if(removed_lines > 0, cast(length(text) as bigint), n_chars)"))
     return kept.select(*docs.columns)
