@@ -32,7 +32,7 @@ TRAINING_TEXTS = 2000
 # Count added to every piece; probability of a byte that no piece covers.
 SMOOTHING = 0.1
 UNKNOWN_BYTE = 1e-8
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 # Bytes from which a word is taken apart before it is scored, and from which a part is scored alone.
 LONG_WORD, LONG_PART = 64, 512
 WORD_START = "▁"

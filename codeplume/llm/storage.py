@@ -11,16 +11,28 @@ from codeplume.session import fresh_folder
 # Lets Spark delete the shuffle files of a finished write at once.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Rows that Spark hands to a Python function at a time.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 @contextmanager
-def cleaned_shuffles(spark: SparkSession):
-    """Within this block, finished queries leave no shuffle files behind."""
-    before = spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str, default: str):
+    before = spark.conf.get(name, default)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def cleaned_shuffles(spark: SparkSession):
+    """Within this block, finished queries leave no shuffle files behind."""
+    return _setting(spark, CLEANUP, "true", "false")
+
+
+def small_batches(spark: SparkSession, rows: int = 1000):
+    """Within this block, Python functions get few rows at a time, as whole texts take much memory on both sides."""
+    return _setting(spark, BATCH_ROWS, str(rows), "10000")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
