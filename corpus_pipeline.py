@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeplume.llm import decontamination, jaccard_join, language_id, line_dedup, packing, token_counts
-from codeplume.llm.storage import table, written
+from codeplume.llm.storage import small_batches, table, written
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -37,10 +37,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The model learns from the labelled documents of the input.  Without any, no
     language can be told, and every text with letters stays.
     """
-    model = language_id.learn(docs, "doc_id", "text", "lang")
-    if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    return language_id.with_language(docs, model)
+    with small_batches(spark):
+        model = language_id.learn(docs, "doc_id", "text", "lang")
+        if model.languages:
+            return written(language_id.with_language(docs, model), "known-languages")
+    return docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     rows = _numbered(docs)
     # Documents without an id come last.
     ordered = rows.select(F.expr("struct(doc_id is null as missing, doc_id, row)").alias("place"), "text")
-    groups = jaccard_join.similar_groups(ordered, "place", size=5, share=(4, 5))
+    with small_batches(spark):
+        groups = jaccard_join.similar_groups(ordered, "place", size=5, share=(4, 5))
     return _without(rows, groups.where("component_id < place").select("place.row"))
 
 
@@ -74,7 +76,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in training sequences by its number of tokens."""
-    return packing.pack_documents(token_counts.count_tokens(docs))
+    with small_batches(spark):
+        lengths = written(token_counts.count_tokens(docs), "token-counts")
+    return packing.pack_documents(lengths)
 
 
 STAGES = [
