@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeplume.llm.storage import table, written
+from codeplume.llm.storage import table, temporary_tables, written
 from codeplume.llm.words import slices, span_hashes, text_bytes
 
 # Fewest bytes of a passage that may be removed.
@@ -98,16 +98,8 @@ def _without(text: pd.Series, starts: pd.Series, copies: pd.Series) -> pd.DataFr
     return pd.DataFrame({"text": out, "removed": removed})
 
 
-def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", removed_column: str | None = None) -> DataFrame:
-    """``documents`` with repeated passages removed from ``text_column``.
-
-    The copy in the document with the smallest id stays, or its first copy
-    there; rows that share an id count as one document.  Null texts stay null,
-    rows without an id stay as they are, and a document may end up empty.  All
-    other columns are kept; ``removed_column`` adds the number of removed
-    lines.
-    """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
+def _removals(rows: DataFrame) -> DataFrame:
+    """For every document with repeated passages: where each starts, and the copy that stays elsewhere."""
     passages = written(_passage_rows(rows), "line-passages")
     first = passages.groupBy("hash").agg(F.expr("min(struct(id, start, stop)) as keep"), F.expr("max(struct(id, start, stop)) as other")).where("keep < other")
     first = written(first.select("hash", "keep"), "line-keepers")
@@ -132,7 +124,21 @@ def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: st
         .agg(F.expr("collect_list(struct(start, copy)) as removals"))
         .select(F.col("id").alias("removal_id"), F.col("removals.start").alias("removal_starts"), F.col("removals.copy").alias("removal_copies"))
     )
-    removals = written(removals, "line-removals")
+    return written(removals, "line-removals", keep=True)
+
+
+def dedup_lines(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", removed_column: str | None = None) -> DataFrame:
+    """``documents`` with repeated passages removed from ``text_column``.
+
+    The copy in the document with the smallest id stays, or its first copy
+    there; rows that share an id count as one document.  Null texts stay null,
+    rows without an id stay as they are, and a document may end up empty.  All
+    other columns are kept; ``removed_column`` adds the number of removed
+    lines.
+    """
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    with temporary_tables(documents.sparkSession):
+        removals = _removals(rows)
     # The whole document travels as one column, so its own column names cannot clash.
     whole = documents.select(F.struct("*").alias("document"))
     joined = whole.join(removals.hint("merge"), F.col(f"document.{id_column}") == F.col("removal_id"), "left")

@@ -16,26 +16,38 @@ BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str, default: str):
-    before = spark.conf.get(name, default)
-    spark.conf.set(name, value)
+def cleaned_shuffles(spark: SparkSession):
+    """Within this block, finished queries leave no shuffle files behind."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.set(CLEANUP, before)
 
 
-def cleaned_shuffles(spark: SparkSession):
-    """Within this block, finished queries leave no shuffle files behind."""
-    return _setting(spark, CLEANUP, "true", "false")
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """From now on, the session's Python functions get few rows at a time, as whole texts take much memory on both sides."""
+    spark.conf.set(BATCH_ROWS, str(min(rows, int(spark.conf.get(BATCH_ROWS, "10000")))))
+
 
+# Folders of the tables written within each open block of temporary_tables, innermost last.
+_temporary: list[list[str]] = []
 
-def small_batches(spark: SparkSession, rows: int = 1000):
-    """Within this block, Python functions get few rows at a time, as whole texts take much memory on both sides."""
-    return _setting(spark, BATCH_ROWS, str(rows), "10000")
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Tables written within this block are removed at its end, but for those written with ``keep``."""
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for folder in _temporary.pop():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back.
 
     Cuts the lineage so that a lost executor costs at most the current step,
@@ -43,6 +55,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
+    # What an inner block keeps is temporary in the block around it.
+    for folders in _temporary[: len(_temporary) - keep][-1:]:
+        folders.append(path)
     with cleaned_shuffles(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
