@@ -3,7 +3,8 @@
 ``run`` applies the stages to the ``documents`` table of a folder.  Each takes
 the documents that the stage before it kept and is written before the next one
 reads it, so a failed stage can be repeated alone.  All but the last return
-the columns of ``documents``.
+the columns of ``documents``.  The stages lower the number of rows that the
+session hands to Python functions at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeplume.llm import decontamination, jaccard_join, language_id, line_dedup, packing, token_counts
-from codeplume.llm.storage import small_batches, table, written
+from codeplume.llm.storage import small_batches, table, temporary_tables, written
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -37,11 +38,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The model learns from the labelled documents of the input.  Without any, no
     language can be told, and every text with letters stays.
     """
-    with small_batches(spark):
-        model = language_id.learn(docs, "doc_id", "text", "lang")
-        if model.languages:
-            return written(language_id.with_language(docs, model), "known-languages")
-    return docs.where(F.col("text").rlike(r"\p{L}"))
+    small_batches(spark)
+    model = language_id.learn(docs, "doc_id", "text", "lang")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language_id.with_language(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,23 +63,26 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     rows = _numbered(docs)
     # Documents without an id come last.
     ordered = rows.select(F.expr("struct(doc_id is null as missing, doc_id, row)").alias("place"), "text")
-    with small_batches(spark):
+    small_batches(spark)
+    with temporary_tables(spark):
         groups = jaccard_join.similar_groups(ordered, "place", size=5, share=(4, 5))
-    return _without(rows, groups.where("component_id < place").select("place.row"))
+        dropped = written(groups.where("component_id < place").select("place.row"), "similar-rows", keep=True)
+    return _without(rows, dropped)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are benchmark passages."""
     rows = _numbered(docs)
-    found = decontamination.contamination(rows, table(spark, sf_dir, "benchmark"), "row")
-    return _without(rows, found.where("contaminated"))
+    with temporary_tables(spark):
+        found = decontamination.contamination(rows, table(spark, sf_dir, "benchmark"), "row")
+        dropped = written(found.where("contaminated").select("row"), "contaminated-rows", keep=True)
+    return _without(rows, dropped)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every document in training sequences by its number of tokens."""
-    with small_batches(spark):
-        lengths = written(token_counts.count_tokens(docs), "token-counts")
-    return packing.pack_documents(lengths)
+    small_batches(spark)
+    return packing.pack_documents(token_counts.count_tokens(docs))
 
 
 STAGES = [
