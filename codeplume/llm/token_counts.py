@@ -24,7 +24,7 @@ from codeplume.llm.words import slices, text_bytes
 VOCABULARY = "word_bpe_49k.json"
 # Bytes of text in one call of the encoder, and pieces remembered per worker.
 CALL_BYTES = 1 << 16
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 
 # Class of every byte: 0 white space or beyond ASCII, 1 letter, 2 digit, 3 other sign.
 _CLASS = np.full(256, 3, np.uint8)
