@@ -6,7 +6,8 @@ looked up from its rarest words.  Their postings, each moved back by the word's
 place in the passage, give the positions where the passage could start; where
 those lists meet, the postings of its other words confirm the match.
 
-Only Spark's own functions are used.
+Only Spark's own functions are used.  The tables that postings are joined with
+are written first, so Spark knows their sizes when it chooses how to join.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from codeplume.llm.storage import table, written
 # passage's rarest words are looked up first.
 WINDOW = 13
 RAREST = 3
-# Tables of at most so many rows are sent to every executor; larger ones are joined by shuffling.
-BROADCAST_ROWS = 1_000_000
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # All ASCII characters but digits and lower-case letters separate words.
@@ -33,11 +32,6 @@ def split_words(text: str) -> str:
     return f"split(concat(' ', translate(coalesce({text}, ''), '{_UPPER}', '{_UPPER.lower()}'), ' '), '{_SEPARATORS}')"
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """A written table, marked for broadcast if it is small enough."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def passages(items: DataFrame, id_column: str, text_column: str, size: int = WINDOW) -> DataFrame:
     """``(passage, item, words)``: every run of ``size`` words of every item, or all words of a shorter one."""
     words = items.select(F.col(id_column).alias("item"), F.expr(split_words(f"`{text_column}`")).alias("w")).where("size(w) > 2")
@@ -59,7 +53,7 @@ class PositionalIndex:
         words = written(words, "index-vocabulary")
         tokens = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.expr(split_words(f"`{text_column}`")).alias("w"))
         tokens = tokens.select("row", "id", F.posexplode("w").alias("position", "word"))
-        self._all = written(tokens.join(_small(words), "word"), "index-postings")
+        self._all = written(tokens.join(words, "word"), "index-postings")
         self.documents = self._all.where("word = '' and position > 0").selectExpr("row", "id", "position - 1 as n_words")
         self.postings = self._all.where("word <> ''").select("row", "position", "word")
 
@@ -67,18 +61,19 @@ class PositionalIndex:
         """Exact matches of ``wanted`` (``passage, words``): ``row, start, passage, n``."""
         terms = wanted.select("passage", "words").distinct().select("passage", F.size("words").alias("n"), F.posexplode("words").alias("place", "word"))
         terms = written(terms, "passage-terms")
-        rarity = self.postings.groupBy("word").agg(F.count(F.lit(1)).alias("found"))
+        # Written, as Spark can split a frequent word's passages only in a join that reads no aggregate.
+        rarity = written(self.postings.groupBy("word").agg(F.count(F.lit(1)).alias("found")), "word-counts")
         ranked = terms.join(rarity, "word", "left").groupBy("passage", "n").agg(F.expr("sort_array(collect_list(struct(coalesce(found, 0) as found, place, word))) as terms"))
         # A passage with a word that no document has cannot occur.
         rare = ranked.where("terms[0].found > 0").selectExpr("passage", "n", f"least(n, {RAREST}) as needed", f"inline(slice(terms, 1, {RAREST}))")
         rare = written(rare.drop("found"), "passage-rarest")
-        starts = self.postings.join(_small(rare), "word").selectExpr("row", "position - place as start", "passage", "n", "needed")
+        starts = self.postings.join(rare, "word").selectExpr("row", "position - place as start", "passage", "n", "needed")
         starts = starts.groupBy("row", "start", "passage", "n", "needed").count().where("count = needed").drop("count", "needed")
         starts = written(starts, "passage-starts")
 
         rows = written(starts.where(f"n > {RAREST}").select("row").distinct(), "passage-rows")
-        postings = self.postings.join(_small(rows), "row")
-        expected = starts.where(f"n > {RAREST}").join(_small(terms).drop("n"), "passage").selectExpr("row", "start", "passage", "n", "start + place as position", "word")
+        postings = self.postings.join(rows, "row")
+        expected = starts.where(f"n > {RAREST}").join(terms.drop("n"), "passage").selectExpr("row", "start", "passage", "n", "start + place as position", "word")
         whole = expected.join(postings, ["row", "position", "word"]).groupBy("row", "start", "passage", "n").count().where("count = n").drop("count")
         return whole.union(starts.where(f"n <= {RAREST}").select("row", "start", "passage", "n"))
 
@@ -112,7 +107,7 @@ def contamination(
     index = PositionalIndex(documents, id_column, text_column, wanted.select(F.explode("words").alias("word")))
     found = written(index.find(wanted), "benchmark-matches")
     hit = found.selectExpr("row", "explode(sequence(start, start + n - 1)) as position").distinct().groupBy("row").agg(F.count(F.lit(1)).alias("n_hit"))
-    named = found.select("row", "passage").distinct().join(_small(wanted.select("passage", "item")), "passage")
+    named = found.select("row", "passage").distinct().join(wanted.select("passage", "item"), "passage")
     named = named.groupBy("row").agg(F.collect_set("item").alias("items"))
     joined = index.documents.join(hit.join(named, "row", "left"), "row", "left")
     return joined.selectExpr(

@@ -1,10 +1,12 @@
 """Packing of tokenised documents into training sequences of several permitted lengths.
 
 Best fit, longest piece first: a piece goes into the open sequence with the
-least room that still holds it.  Where none does, a new sequence is opened in
-the length that costs least per token it can still receive (a sequence costs
-its length plus a fixed overhead).  At the end every sequence shrinks to the
-shortest permitted length that holds its contents.
+least room that still holds it.  Where none does, a new sequence is opened.  For
+every permitted length it is tried how well the pieces still to be placed would
+fill it, and the length with the least cost per token wins.  A sequence costs a
+fixed overhead, its length, and attention, which grows with the length's square:
+short sequences are cheap to train on, long ones leave less padding.  At the end
+every sequence shrinks to the shortest permitted length that holds its contents.
 
 Each task packs its own rows, in blocks of bounded size, so nothing is
 shuffled and no group of documents meets in one task.
@@ -25,12 +27,32 @@ from codeplume.llm.storage import table
 from codeplume.llm.token_counts import count_tokens
 
 # Permitted sequence lengths in tokens, the fixed cost of one sequence in
-# tokens, and the pieces packed together.
+# tokens, the length at which attention costs as much as all the rest of a model
+# (six times its width), and the pieces packed together.
 LENGTHS = (512, 1024, 2048, 4096)
 OVERHEAD = 64
+ATTENTION = 16_384
 BLOCK = 50_000
 
 
+def cost(length: int, overhead: int = OVERHEAD) -> float:
+    """Cost of training on one sequence, in tokens of a very short one."""
+    return overhead + length + length * length / ATTENTION
+
+
+def filled(capacity: int, waiting: int, counts: list[int]) -> int:
+    """Tokens that a sequence would hold if the largest waiting piece that fits went in, again and again.
+
+    Bit ``n`` of ``waiting`` is set while pieces of ``n`` tokens wait, ``counts[n]`` of them.
+    """
+    room = most = capacity
+    while fitting := waiting & ((2 << min(room, most)) - 1):
+        size = fitting.bit_length() - 1
+        room -= size * min(counts[size], room // size)
+        most = size - 1
+    return capacity - room
+
+
 def pack(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS, overhead: int = OVERHEAD) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number of every piece, and the final length of every sequence.
 
@@ -42,7 +64,8 @@ def pack(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS, overhead: int = OV
     room: list[int] = []
     open_by_room: dict[int, list[int]] = defaultdict(list)
     rooms = 0  # bit r is set while a sequence with room r is open
-    left = int(sizes.sum())
+    counts = np.bincount(sizes, minlength=lengths[-1] + 1).tolist()
+    waiting = sum(1 << n for n, count in enumerate(counts) if count)
     for i in np.argsort(-sizes, kind="stable"):
         size = int(sizes[i])
         fitting = rooms >> size
@@ -52,13 +75,15 @@ def pack(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS, overhead: int = OV
             if not open_by_room[r]:
                 rooms ^= 1 << r
         else:
-            best = min((c for c in lengths if c >= size), key=lambda c: ((c + overhead) / min(c, left), c))
-            b, r = len(room), best
-            capacity.append(best)
-            room.append(best)
+            r = min((c for c in lengths if c >= size), key=lambda c: (cost(c, overhead) / filled(c, waiting, counts), c))
+            b = len(room)
+            capacity.append(r)
+            room.append(r)
         room[b] = r - size
         bins[i] = b
-        left -= size
+        counts[size] -= 1
+        if not counts[size]:
+            waiting ^= 1 << size
         if room[b]:
             open_by_room[room[b]].append(b)
             rooms |= 1 << room[b]

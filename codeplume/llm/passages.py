@@ -8,7 +8,8 @@ form a path without branches, which is compacted into one span with one source.
 Joins with the texts then compare every span with its source before its words
 are removed.
 
-Edges are dealt by hash in packed blocks, about ten bytes for each.  A passage
+Edges are dealt by hash in packed blocks, about ten bytes for each, into as many
+buckets as the size of the texts asks for: a task holds one bucket at a time.  A passage
 repeated within a block of documents is settled there, so even one that a large
 part of all documents holds reaches its bucket as a few entries.
 """
@@ -28,6 +29,8 @@ from codeplume.llm.storage import table, written
 from codeplume.llm.words import mix, slices, windows, words
 
 _U = np.uint64
+# Text whose edges make up one bucket; they take about three times its bytes.
+BUCKET_BYTES = 16 << 20
 
 EDGE_BLOCK = "bucket int, settled boolean, ids binary, counts binary, starts binary, hashes binary, source_ids binary, source_starts binary"
 REPEATS = "bucket int, ids binary, starts binary, source_ids binary, source_starts binary"
@@ -91,10 +94,14 @@ def by_document(ids: np.ndarray, starts: np.ndarray, source_ids: np.ndarray, sou
             yield int(bucket[part[0]]), ids[part], starts[part], source_ids[part], source_starts[part]
 
 
-def repeated_edges(rows: DataFrame, size: int) -> DataFrame:
+def bucket_count(rows: DataFrame) -> int:
+    """Buckets for the edges of these texts, and at least one for every shuffle partition."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+
+
+def repeated_edges(rows: DataFrame, size: int, buckets: int) -> DataFrame:
     """For documents ``(id, text)``: their runs of ``size`` words that a smaller id has too, with sources."""
-    spark = rows.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     kinds = [pa.int32(), pa.bool_(), *[pa.binary()] * 6]
     names = [x.split()[0] for x in EDGE_BLOCK.split(", ")]
 
@@ -121,7 +128,7 @@ def repeated_edges(rows: DataFrame, size: int) -> DataFrame:
         return pa.table([_column(list(c), kind) for c, kind in zip(columns, [pa.int32(), *[pa.binary()] * 4])], REPEATS.replace(" int", "").replace(" binary", "").split(", "))
 
     edges = rows.where("id is not null and text is not null").mapInArrow(cut, EDGE_BLOCK)
-    return edges.groupBy("bucket").applyInArrow(match, REPEATS)
+    return edges.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(match, REPEATS)
 
 
 def compact(ids: np.ndarray, starts: np.ndarray, source_ids: np.ndarray, source_starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -145,7 +152,9 @@ def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
         ids, start, edges, source, at = compact(*arrays)
         return pa.table([pa.array(x, pa.int64()) for x in (ids, start, edges + size - 1, source, at)], SPANS.replace(" bigint", "").split(", "))
 
-    return repeated_edges(rows, size).groupBy("bucket").applyInArrow(paths, SPANS)
+    buckets = bucket_count(rows)
+    edges = repeated_edges(rows, size, buckets).repartitionById(buckets, "bucket")
+    return edges.groupBy("bucket").applyInArrow(paths, SPANS)
 
 
 def span_digest(tokens: list[bytes], start: int, n: int) -> bytes:

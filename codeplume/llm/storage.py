@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,14 @@ def temporary_tables(spark: SparkSession):
             path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def _new_folder(spark: SparkSession, name: str, keep: bool) -> str:
+    path = fresh_folder(spark, name)
+    # What an inner block keeps is temporary in the block around it.
+    for folders in _temporary[: len(_temporary) - keep][-1:]:
+        folders.append(path)
+    return path
+
+
 def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back.
 
@@ -54,15 +63,23 @@ def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     and frees the step's shuffle files before the next one starts.
     """
     spark = df.sparkSession
-    path = fresh_folder(spark, name)
-    # What an inner block keeps is temporary in the block around it.
-    for folders in _temporary[: len(_temporary) - keep][-1:]:
-        folders.append(path)
+    path = _new_folder(spark, name, keep)
     with cleaned_shuffles(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_in_turn(parts: Iterable[DataFrame], name: str, keep: bool = False) -> DataFrame:
+    """Union of at least one table of the same columns, each written before the next is asked for."""
+    path = None
+    for df in parts:
+        spark, schema = df.sparkSession, df.schema
+        path = path or _new_folder(spark, name, keep)
+        with cleaned_shuffles(spark):
+            df.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a folder of Parquet tables."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -9,7 +9,8 @@ low, only vectors long enough by themselves are kept (length pruning).  What is
 left is verified by its full product.
 
 Queries are taken in blocks of bounded size.  Each block is broadcast and every
-task scores its share of the vectors against it, keeping k rows per query.
+task scores its share of the vectors against it, keeping k rows per query.  The
+best of all tasks are written before the next block starts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from codeplume.llm.storage import table, written
+from codeplume.llm.storage import table, written, written_in_turn
 
 # Queries broadcast together, and vectors in a bucket.
 QUERY_BLOCK = 8192
@@ -108,16 +109,19 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both tables have ``id bigint`` and ``vector array<bigint>`` without nulls,
     all of one dimension.  A query's own id is no candidate.  Ties go to the
     smaller id.  Fewer candidates give fewer rows; no candidates give none.
+    Queries that share an id count as one, with the smallest of their vectors;
+    repeated candidates are listed each.
     """
     spark = vectors.sparkSession
-    queries = written(queries.select("id", "vector"), "search-queries")
-    blocks = -(-queries.count() // QUERY_BLOCK)
-    parts = []
-    for block in range(max(1, blocks)):
-        own = queries.where(F.expr(f"pmod(xxhash64(id), {max(1, blocks)}) = {block}")).select("id", "vector").toPandas()
+    queries = written(queries.groupBy("id").agg(F.min("vector").alias("vector")), "search-queries")
+    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def best_of(block: int) -> DataFrame:
+        own = queries.where(F.expr(f"pmod(xxhash64(id), {blocks}) = {block}")).toPandas()
         shared = spark.sparkContext.broadcast((own.id.to_numpy(np.int64), _matrix(own.vector)))
 
-        def score(frames: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             names, q = shared.value
             if not len(names):
                 return
@@ -131,12 +135,11 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
             row, place = np.nonzero(best > -np.inf)
             yield pd.DataFrame({"query_id": names[row], "vec_id": found[row, place], "score": best[row, place].astype(np.int64)})
 
-        parts.append(vectors.select("id", "vector").mapInPandas(score, "query_id bigint, vec_id bigint, score bigint"))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {int(k)}").select("query_id", "rank", "vec_id", "score")
+        found = vectors.select("id", "vector").mapInPandas(score, "query_id bigint, vec_id bigint, score bigint")
+        ranked = found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {int(k)}")
+        return ranked.select("query_id", "rank", "vec_id", "score")
+
+    return written_in_turn((best_of(block) for block in range(blocks)), "search-results")
 
 
 def whole_vectors(table: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:

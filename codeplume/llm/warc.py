@@ -7,6 +7,8 @@ its HTTP header (which states the payload's length) and digest, not its bytes.
 The reader goes through an archive sequentially: it inflates member after
 member in small steps, takes exactly ``Content-Length`` bytes of block from
 each and checks the digests, so its memory is bounded by the largest record.
+It also takes archives of other writers, with records of every type, chunked
+or cut-off HTTP messages, and without optional headers.
 """
 
 from __future__ import annotations
@@ -51,6 +53,29 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def digest_fits(stated: str, *contents: bytes) -> bool:
+    """Whether a digest header (``sha1:`` in base32 or hex) fits one of the contents; other algorithms are not checked."""
+    algorithm, _, value = stated.partition(":")
+    if algorithm.lower() not in ("sha1", "sha-1"):
+        return True
+    if len(value) == 40:
+        return any(hashlib.sha1(c).hexdigest() == value.lower() for c in contents)
+    return any(digest(c) == value.upper() for c in contents)
+
+
+def dechunked(body: bytes) -> bytes:
+    """An HTTP body without its chunk sizes; unchanged if it is not in chunks after all."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+        n = int(size[1], 16)
+        if n == 0:
+            return b"".join(parts)
+        parts.append(body[size.end() : size.end() + n])
+        at = size.end() + n + 2
+    # A body that was cut off ends within or after a chunk.
+    return b"".join(parts) if parts and at >= len(body) else body
+
+
 def member(record_id: str, uri: str | None, payload: bytes, payload_digest: str, refers_to: str | None, date: str = WARC_DATE) -> bytes:
     """One record as a gzip member; with ``refers_to`` a revisit without the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -92,7 +117,7 @@ def records(source: BinaryIO) -> Iterator[Record]:
     """Records of an archive in order, each framed by its stated length and checked by its block digest."""
     for content in members(source):
         head, gap, rest = content.partition(b"\r\n\r\n")
-        version, *lines = head.decode("utf-8").split("\r\n")
+        version, *lines = head.decode("utf-8", "replace").split("\r\n")
         if not gap or not version.startswith("WARC/"):
             raise ArchiveError("a gzip member does not start with a WARC header")
         headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
@@ -100,22 +125,33 @@ def records(source: BinaryIO) -> Iterator[Record]:
         block = rest[:size]
         if len(block) < size or rest[size:] != b"\r\n\r\n":
             raise ArchiveError("a block does not have its stated length")
-        stated = headers.get("warc-block-digest", "")
-        if stated.startswith("sha1:") and stated[5:] != digest(block):
+        if not digest_fits(headers.get("warc-block-digest", ""), block):
             raise ArchiveError(f"block digest mismatch in {headers.get('warc-record-id')}")
         yield Record(headers, block)
 
 
 def _row(r: Record) -> tuple:
-    http, _, payload = r.block.partition(b"\r\n\r\n")
-    h, kind = r.headers, r.headers["warc-type"]
-    stated = h.get("warc-payload-digest", "").removeprefix("sha1:")
-    size = int(re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", http)[1])
-    if kind == "response" and (len(payload) != size or stated != digest(payload)):
-        raise ArchiveError(f"payload length or digest mismatch in {h.get('warc-record-id')}")
+    h, kind, http, payload = r.headers, r.headers["warc-type"].lower(), b"", r.block
+    if h.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = r.block.partition(b"\r\n\r\n")
+    field = lambda name: (found := re.search(rb"(?i)\r\n" + name + rb":[ \t]*([^\r\n]*)", http)) and found[1].strip()
+    length = field(b"content-length") or b""
+    size = int(length) if length.isdigit() else None
+    stated = h.get("warc-payload-digest", "")
+    if kind == "revisit":
+        payload = None
+    else:
+        stored = payload
+        if b"chunked" in (field(b"transfer-encoding") or b"").lower():
+            payload, size = dechunked(stored), None
+        # Writers take the digest before or after joining the chunks.
+        whole = "warc-truncated" not in h
+        if whole and (not digest_fits(stated, stored, payload) or kind == "response" and size not in (None, len(payload))):
+            raise ArchiveError(f"payload length or digest mismatch in {h.get('warc-record-id')}")
+        size = len(payload)
     bare = lambda x: x and x.strip("<>")
-    refers = bare(h.get("warc-refers-to"))
-    return bare(h["warc-record-id"]), h.get("warc-target-uri"), kind, refers, size, stated, payload if kind == "response" else None
+    named = stated.removeprefix("sha1:") or (None if payload is None else digest(payload))
+    return bare(h.get("warc-record-id")), h.get("warc-target-uri"), kind, bare(h.get("warc-refers-to")), size, named, payload
 
 
 def _open(path: str, mode: str):
@@ -181,7 +217,12 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
 
     Columns: ``record_id, target_uri, record_type, refers_to, payload_bytes,
     payload_digest, payload`` (null for revisits, and where ``payloads`` is
-    off).  Bad framing or digests raise ``ArchiveError``.
+    off).  The payload is the body of an HTTP message, with its chunks joined,
+    or else the whole block.  ``payload_bytes`` of a revisit is the length that
+    its HTTP header states, null without one; a digest that the archive does
+    not state is computed.  No archives give no rows.  Bad framing, and lengths
+    or SHA-1 digests that do not fit, raise ``ArchiveError``; for records marked
+    as truncated only the block is checked.
     """
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,9 +236,9 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
                         held.append(row if payloads else (*row[:-1], None))
                         size += 500 + (len(r.block) if payloads else 0)
                         if size >= 8 << 20:
-                            yield pd.DataFrame(held, columns=names)
+                            yield pd.DataFrame(held, columns=names).astype({"payload_bytes": "Int64"})
                             held, size = [], 0
-                    yield pd.DataFrame(held, columns=names)
+                    yield pd.DataFrame(held, columns=names).astype({"payload_bytes": "Int64"})
 
     paths = archives.select("path")
     return paths.repartition(max(1, paths.count())).mapInPandas(read, RECORD_SCHEMA)

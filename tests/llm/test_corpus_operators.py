@@ -1,5 +1,7 @@
 """Corpus operators against plain Python versions, on small made-up texts."""
 
+import gzip
+import hashlib
 import random
 import re
 
@@ -72,6 +74,15 @@ def test_passages_match_brute_force(documents, empty, texts):
     assert rows(remove_repeats(empty)) == []
 
 
+def test_passages_do_not_depend_on_the_number_of_buckets(documents, monkeypatch):
+    from codeplume.llm import passages
+
+    want = rows(passages.remove_repeats(documents))
+    monkeypatch.setattr(passages, "BUCKET_BYTES", documents.agg(F.sum(F.octet_length("text"))).first()[0] // 40)
+    assert passages.bucket_count(documents) > 40
+    assert rows(passages.remove_repeats(documents)) == want
+
+
 def similar_by_brute_force(texts, size, num, den):
     """Id, number of shingles and smallest linked id of every text, from all pairs."""
     sets = []
@@ -260,6 +271,52 @@ def test_archives_round_trip(spark, tmp_path):
         list(records(io.BytesIO(whole + whole[:-9])))
 
 
+def foreign_record(kind, block, content_type="application/http", **headers):
+    """A record as other archive writers make it, with only the headers given."""
+    lines = [f"WARC-Type: {kind}", f"Content-Type: {content_type}", *(f"{k.replace('_', '-')}: {v}" for k, v in headers.items())]
+    head = "\r\n".join(["WARC/1.0", *lines, f"Content-Length: {len(block)}"]) + "\r\n\r\n"
+    return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    """Headers and bodies are made up for the test."""
+    from codeplume.llm.warc import digest, read_archives
+
+    ok = b"HTTP/1.1 200 OK\r\n"
+    chunked = b"4\r\nwiki\r\n6;x=y\r\npedia \r\n0\r\n\r\n"
+    archive = [
+        foreign_record("warcinfo", b"software: x\r\n", "application/warc-fields", WARC_Record_ID="<urn:uuid:1>"),
+        foreign_record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", WARC_Target_URI="http://a/"),
+        foreign_record("response", ok + b"Server: x\r\n\r\nno length", WARC_Payload_Digest=f"sha1:{digest(b'no length')}"),
+        foreign_record("response", ok + b"Transfer-Encoding: chunked\r\n\r\n" + chunked, WARC_Payload_Digest=f"sha1:{digest(chunked)}"),
+        foreign_record("response", ok + b"Transfer-Encoding: chunked\r\n\r\nnot in chunks", WARC_Payload_Digest="md5:0"),
+        foreign_record("response", ok + b"Content-Length: 900\r\n\r\ncut", WARC_Truncated="length"),
+        foreign_record("revisit", ok + b"\r\n", WARC_Refers_To="<urn:uuid:1>"),
+        foreign_record("revisit", b"", WARC_Payload_Digest=f"sha1:{digest(b'')}"),
+        foreign_record("resource", b"\r\n\r\nplain", "text/plain", WARC_Payload_Digest="sha1:" + hashlib.sha1(b"\r\n\r\nplain").hexdigest()),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(archive))
+    names = spark.createDataFrame([(str(tmp_path / "a.warc.gz"), 1)], "path string, other int")
+    got = read_archives(names).collect()
+    want = [b"software: x\r\n", b"", b"no length", b"wikipedia ", b"not in chunks", b"cut", None, None, b"\r\n\r\nplain"]
+    assert [None if r.payload is None else bytes(r.payload) for r in got] == want
+    assert [r.payload_bytes for r in got] == [None if x is None else len(x) for x in want]
+    assert (got[0].record_id, got[1].record_id, got[6].refers_to, got[6].payload_digest) == ("urn:uuid:1", None, "urn:uuid:1", None)
+    assert got[5].payload_digest == digest(b"cut")
+
+    wrong = foreign_record("response", ok + b"Content-Length: 9\r\n\r\nshort")
+    (tmp_path / "b.warc.gz").write_bytes(wrong)
+    with pytest.raises(Exception, match="payload length or digest mismatch"):
+        read_archives(spark.createDataFrame([(str(tmp_path / "b.warc.gz"),)], "path string")).collect()
+
+
+def test_no_pages_give_no_archives(spark, tmp_path):
+    from codeplume.llm.warc import read_archives, write_archives
+
+    archives = write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), "page_id", "url", "html", str(tmp_path / "w"))
+    assert read_archives(archives).collect() == []
+
+
 def test_cascade_is_exact_over_its_universe(spark):
     from codeplume.llm.url_filter import build_cascade, filter_urls
 
@@ -294,6 +351,25 @@ def test_products_match_brute_force(spark, spread):
     assert rows(top_products(vectors.where("id % 9 = 0"), vectors, 5)) == sorted(want, key=repr)
 
 
+def test_queries_in_many_blocks(spark, monkeypatch):
+    from codeplume.llm import vector_search
+
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 7)
+    v = np.random.default_rng(2).integers(-50, 50, size=(60, 4))
+    vectors = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "id bigint, vector array<bigint>")
+    want = []
+    for q in range(0, 60, 2):
+        s = v @ v[q]
+        best = [j for j in np.lexsort((np.arange(60), -s)) if j != q][:3]
+        want += [(q, r + 1, int(j), int(s[j])) for r, j in enumerate(best)]
+    queries = vectors.where("id % 2 = 0")
+    assert rows(vector_search.top_products(queries, vectors, 3)) == sorted(want, key=repr)
+    # Repeated query rows count once.
+    assert rows(vector_search.top_products(queries.union(queries), vectors, 3)) == sorted(want, key=repr)
+    assert rows(vector_search.top_products(queries, vectors.limit(0), 3)) == []
+    assert rows(vector_search.top_products(queries.limit(0), vectors, 3)) == []
+
+
 def test_token_counts_match_the_encoder(documents, texts):
     from tokenizers import Tokenizer
 
@@ -325,6 +401,30 @@ def test_packing_places_every_token_once(spark):
         assert at <= length and not any(at <= smaller < length for smaller in (4, 8, 16))
 
 
+def test_opened_lengths_follow_the_pieces():
+    from codeplume.llm.packing import LENGTHS, cost, pack
+
+    rng = np.random.default_rng(5)
+    price = lambda lengths: sum(cost(int(n)) for n in lengths)
+    # Pieces that fill a short sequence get one; those that would leave half of it empty share a longer one.
+    assert set(pack(np.full(64, 1024))[1]) == {1024}
+    assert set(pack(np.full(63, 682))[1]) == {2048}
+    for _ in range(5):
+        sizes = np.minimum(rng.lognormal(6, 1, 3000).astype(int) + 1, LENGTHS[-1])
+        bins, lengths = pack(sizes)
+        used = np.bincount(bins, sizes)
+        assert used.sum() == sizes.sum() and (used <= lengths).all() and len(used) == len(lengths)
+        assert price(lengths) < price(pack(sizes, LENGTHS[-1:])[1])
+
+
+def test_tokens_and_sequences_of_nothing(spark, empty):
+    from codeplume.llm.packing import pack_documents
+    from codeplume.llm.token_counts import count_tokens
+
+    assert rows(count_tokens(empty)) == []
+    assert rows(pack_documents(count_tokens(empty))) == []
+
+
 def test_languages_are_told_apart(spark):
     """Two invented languages with their own syllables."""
     from codeplume.llm.language_id import identify, learn
