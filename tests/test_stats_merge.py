@@ -171,3 +171,29 @@ def test_approximate_reports_stay_near_the_exact_ones(spark, data_root):
     quadrants = merged_plans.risk_quadrant_approx_of(m).toPandas()
     above = lambda q: int(((rows.CountLineCode >= rows.CountLineCode.quantile(q)) & (rows.risk_score >= rows.risk_score.quantile(q))).sum())
     assert len(quadrants) == n and above(0.51) <= (quadrants.quadrant == "High-High").sum() <= above(0.49)
+
+
+def test_a_dominant_file_is_split_in_the_merge(spark):
+    from codeplume.operators.merge import ENTITY_MERGE_COLUMNS, merged_rows
+    from codeplume.session import materialize
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    metrics = [f"cast(xxhash64(id) as string) as {c}" for c in ENTITY_MERGE_COLUMNS]
+    entity = spark.range(0, 20_000, 1, 8).selectExpr("if(id % 3 = 0, 'hot.c', concat(id % 500, '.c')) as File", *metrics)
+    clone = materialize(spark.range(500).selectExpr("if(id = 0, 'hot.c', concat(id, '.c')) as File", "id as PmdTotalTokens", "id as PmdCloneTokensSum", "0.5D as PmdCloneRatio"), "clone-ratio")
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        merged = merged_rows(entity, clone)
+        assert len(merged.collect()) >= 20_000
+        assert "skew=true" in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
