@@ -5,9 +5,10 @@ counts are its coordinates.  Two sets share at most the sum of the smaller of
 their counts in each group, which rules most pairs out without their shingles.
 
 The points are indexed by a tree of two levels.  A node holds the sets that
-have one of their rarest shingles in common, and keeps the largest count of
-each group among them; a set that cannot reach its required overlap even with
-that corner leaves the node.  Similar sets always meet in a node: ordered from
+have one of their rarest shingles in common, and keeps a box around them: the
+largest counts, their sums and the range of sizes.  It bounds what a set can
+share with any of the others; a set that cannot be similar to anything in the
+rest of the box leaves the node.  Similar sets always meet in a node: ordered from
 rare to common by any fixed order, each has a common shingle among the first
 ``n - ceil(t * n) + 1``.
 
@@ -130,6 +131,29 @@ def _shared(a: str, b: str) -> str:
     return " + ".join(f"least({a}[{i}], {b}[{i}])" for i in range(GROUPS))
 
 
+def _boxes(held: DataFrame) -> DataFrame:
+    """``key, box`` of every node with at least two sets: their number, the range and sum of their sizes, and the
+    largest values and sums of their counts, of which the last is the number of shingles from the key on."""
+    counts = [f"groups[{i}]" for i in range(GROUPS)] + ["n - place"]
+    most, total = (", ".join(f"{f}({c})" for c in counts) for f in ("max", "sum"))
+    box = f"struct(count(*) as size, min(n) as fewest, max(n) as largest, sum(n) as n, array({most}) as most, array({total}) as total)"
+    return held.groupBy("key").agg(F.expr(box).alias("box")).where("box.size > 1")
+
+
+def _within_reach(share: tuple[int, int]) -> str:
+    """SQL condition that a set can be similar to another one in its node's ``box``.
+
+    Another set has at most the largest count of the box, and at most what the
+    box's sum leaves beside the set's own count.  Its size is bounded below in
+    the same way.  Of two sets in a node, these bounds are the other set.
+    """
+    num, den = share
+    other = lambda i, own: f"least({own}, box.most[{i}], box.total[{i}] - ({own}))"
+    common = " + ".join(other(i, f"groups[{i}]") for i in range(GROUPS))
+    size = "greatest(box.fewest, box.n - n - (box.size - 2) * box.largest)"
+    return f"{num + den} * least({other(GROUPS, 'n - place')}, {common}) >= {num} * (n + {size})"
+
+
 def _verified(pairs: DataFrame, places: DataFrame, rows: DataFrame, size: int, share: tuple[int, int]) -> DataFrame:
     """Those of the pairs ``(a, b)`` that are similar, by their real shingles.
 
@@ -174,7 +198,8 @@ def similar_sets(documents: DataFrame, id_column: str, text_column: str, size: i
     num, den = share
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     found = written(points(rows, size, share), "jaccard-points")
-    first = found.where("node is not null").groupBy("node").agg(F.min("id").alias("first"))
+    # Written, here and below, so that Spark can split a set that very many documents have.
+    first = written(found.where("node is not null").groupBy("node").agg(F.min("id").alias("first")), "jaccard-first")
     own = found.join(first, "node").where("id <=> first")
     distinct = written(own.select("node", "id", "n", "groups").dropDuplicates(["node"]), "jaccard-sets")
 
@@ -184,9 +209,7 @@ def similar_sets(documents: DataFrame, id_column: str, text_column: str, size: i
     shared = held.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.expr("min(if(early, n, null)) as least")).where("size > 1 and least is not null")
     held = held.join(shared.drop("size"), "key").where("early or n > least").select("key", "node", "n", "place")
     held = written(held, "jaccard-postings").join(distinct.select("node", "groups"), "node")
-    corner = held.groupBy("key").agg(F.count(F.lit(1)).alias("size"), *[F.max(F.col("groups")[i]).alias(f"g{i}") for i in range(GROUPS)])
-    corner = corner.where("size > 1").selectExpr("key", f"array({', '.join(f'g{i}' for i in range(GROUPS))}) as corner")
-    held = written(held.join(corner, "key").where(f"{den} * ({_shared('groups', 'corner')}) >= {num} * n").drop("corner"), "jaccard-nodes")
+    held = written(held.join(_boxes(held), "key").where(_within_reach(share)).drop("box"), "jaccard-nodes")
 
     # What two sets may share at most decides whether the pair is worth verifying: the smaller counts of
     # their points, and the shingles from the first common one on.
@@ -223,7 +246,7 @@ def similar_groups(documents: DataFrame, id_column: str = "doc_id", text_column:
     """
     found, links = similar_sets(documents, id_column, text_column, size, share)
     placed = found.join(components(links), "node", "left").withColumn("root", F.expr("coalesce(root, node)"))
-    least = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
+    least = written(placed.where("root is not null").groupBy("root").agg(F.min("id").alias("least")), "jaccard-least")
     joined = placed.join(least, "root", "left")
     return joined.selectExpr(f"id as `{id_column}`", "n as n_shingles", "coalesce(least, id) as component_id")
 
