@@ -127,6 +127,33 @@ def test_similar_groups_at_the_threshold(spark):
     assert rows(found) == sorted(want, key=repr)
 
 
+def test_boxes_keep_every_possible_pair(spark):
+    """A node loses no set that can be similar to another, and of two sets only those that cannot."""
+    from codeplume.llm import jaccard_join
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for key in range(300):
+        middle = rng.integers(0, 8, jaccard_join.GROUPS)
+        for node in range(2 + key % 4 * (key % 2)):
+            groups = [int(g) for g in np.maximum(middle + rng.integers(-1, 2, jaccard_join.GROUPS), 0)]
+            rows.append((key, node, sum(groups) + 1, int(rng.integers(0, 8)), [*groups[:-1], groups[-1] + 1]))
+    held = spark.createDataFrame(rows, "key bigint, node bigint, n bigint, place int, groups array<int>")
+    within = held.join(jaccard_join._boxes(held), "key").where(jaccard_join._within_reach((4, 5)))
+    found = {(r.key, r.node) for r in within.select("key", "node").collect()}
+
+    def possible(x, y):
+        shared = min(x[2] - x[3], y[2] - y[3], sum(map(min, x[4], y[4])))
+        return 9 * shared >= 4 * (x[2] + y[2])
+
+    nodes = {key: [r for r in rows if r[0] == key] for key in range(300)}
+    needed = {x[:2] for members in nodes.values() for x in members if any(x is not y and possible(x, y) for y in members)}
+    assert needed <= found
+    pairs = {key for key, members in nodes.items() if len(members) == 2}
+    assert {x for x in found if x[0] in pairs} == {x for x in needed if x[0] in pairs}
+    assert 0 < len({x for x in needed if x[0] in pairs}) < 2 * len(pairs)
+
+
 def test_similar_groups_of_nothing(empty):
     from codeplume.llm.jaccard_join import similar_groups
 
