@@ -4,85 +4,82 @@ Both element tables are streamed.  Reports are whole: all rows of one arrive in
 the same micro-batch.  Those of a micro-batch count as arriving one after
 another in the order of their names.
 
-The state of a file is three numbers, its tokens and duplicated tokens so far and
-how often they have changed, so it neither grows with the reports nor has to be
-measured again.  A report's rows for a file are reduced to separate intervals
-before they are shuffled, which bounds what a file that is in every duplication
-brings to its task.  Only files that a report adds or changes give a row, and the
-file sink records every batch in its own log: after a stop, a restart continues
-with the next batch, and no row is lost or written twice.
+A micro-batch is measured like the batch report, per report and path in bounded
+windows.  What each report adds to a file is then summed up in the order of the
+reports, on top of the file's latest figures from the micro-batch before.  Only
+files that a report adds or changes give a row in the log.
+
+Each micro-batch writes its rows of the log, and then the latest row of every
+file, as new table versions named by the batch.  After a stop, a restart repeats
+at most the last micro-batch and rewrites the same versions from the same earlier
+figures, so no row is lost or written twice.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from codeplume.functions.numeric import percent
 from codeplume.functions.paths import DEFAULT_PREFIX, normalize_path
-from codeplume.operators.coverage import MIN_LINES
+from codeplume.operators.coverage import PATH_KEYS, element_rows, longest_pieces, path_tokens
 from codeplume.session import fresh_folder
 from codeplume.sources import tables
-from codeplume.streaming.common import read_table_stream, run_available
+from codeplume.streaming.common import complete_versions, latest_version, read_table_stream, run_available, version_path
 
-ELEMENTS = "File string, report string, path string, tokens bigint, b bigint, e bigint"
 CHANGES = "File string, change bigint, report string, PmdTotalTokens bigint, PmdCloneTokensSum bigint"
-STATE = "changes bigint, total bigint, covered bigint"
-
-# Rows of one file that are held before they are reduced.
-HELD_ROWS = 1 << 18
-
-
-def element_stream(files: DataFrame, duplications: DataFrame, prefix: str | None = DEFAULT_PREFIX, min_lines: int = MIN_LINES) -> DataFrame:
-    """Listed files with their tokens, and occurrences with their token interval (none if the duplication is short)."""
-    listed = files.selectExpr("report", "path", "CAST(coalesce(totalNumberOfTokens, 0) AS BIGINT) AS tokens", "0L AS b", "0L AS e")
-    found = duplications.selectExpr("report", f"IF(coalesce(lines, 0) >= {int(min_lines)}, coalesce(tokens, 0), 0) AS n", "explode(file) AS o")
-    found = found.selectExpr("report", "o.path AS path", "0L AS tokens", "CAST(coalesce(o.begintoken, 0) AS BIGINT) AS b", "CAST(n AS BIGINT) AS n")
-    rows = listed.unionByName(found.selectExpr("report", "path", "tokens", "b", "b + n AS e"))
-    return rows.select(normalize_path("path", prefix).alias("File"), "report", "path", "tokens", "b", "e")
-
-
-def separate_intervals(rows: pd.DataFrame) -> pd.DataFrame:
-    """The same tokens and covered positions per report and path, in as few rows as possible."""
-    keys = ["File", "report", "path"]
-    rows = rows.sort_values([*keys, "b"], na_position="first", kind="stable")
-    key = rows.groupby(keys, dropna=False, sort=False).ngroup()
-    reached = rows.e.groupby(key).cummax().groupby(key).shift(fill_value=-1)
-    run = ((rows.b > reached) | (key != key.shift())).cumsum()
-    return rows.groupby(run, sort=False).agg({**dict.fromkeys(keys, "first"), "tokens": "sum", "b": "first", "e": "max"})
-
-
-def _reduced(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        if len(frame):
-            yield separate_intervals(frame)
-
-
-def _changes(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The rows of one file's change log for the reports of a micro-batch."""
-    held: list[pd.DataFrame] = []
-    for frame in frames:
-        held.append(frame)
-        if sum(map(len, held)) > HELD_ROWS:
-            held = [separate_intervals(pd.concat(held))]
-    rows = separate_intervals(pd.concat(held))
-    reports = rows.assign(covered=rows.e - rows.b).groupby("report")[["tokens", "covered"]].sum()
-    # Names are compared by their code points, as Spark does.
-    changes, total, covered = state.get if state.exists else (0, 0, 0)
-    out = []
-    for name in sorted(reports.index):
-        more, new = int(reports.tokens[name]), int(reports.covered[name])
-        if more or new or not changes:
-            changes, total, covered = changes + 1, total + more, covered + new
-            out.append((key[0], changes, name, total, covered))
-    state.update((changes, total, covered))
-    yield pd.DataFrame(out, columns=[c.split()[0] for c in CHANGES.split(", ")])
+
+# Tables below the output folder: the log, and the latest row of every file.
+LOG, LATEST = "changes", "files"
+
+
+def changes_of(elements: DataFrame, latest: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
+    """Rows of the log for reports whose ``element_rows`` are given, after the ``latest`` row of every earlier file."""
+    added = path_tokens(longest_pieces(elements, PATH_KEYS)).groupBy(normalize_path("path", prefix).alias("File"), "report")
+    added = added.agg(F.sum("total_tokens").alias("tokens"), F.sum("clone_tokens").alias("covered"))
+    known = latest.selectExpr("File", "CAST(NULL AS STRING) AS report", "PmdTotalTokens AS tokens", "PmdCloneTokensSum AS covered", "change AS step", "true AS known")
+    rows = known.unionByName(added.selectExpr("*", "0L AS step", "false AS known"))
+    order = "PARTITION BY File ORDER BY known DESC, report"
+    so_far = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    # A file's first report gives a row even if it adds no tokens.
+    changed = f"tokens <> 0 OR covered <> 0 OR row_number() OVER ({order}) = 1"
+    rows = rows.selectExpr("File", "report", "tokens", "covered", "known", f"IF(known, step, IF({changed}, 1L, 0L)) AS step")
+    log = rows.selectExpr(
+        "File",
+        f"sum(step) {so_far} AS change",
+        "report",
+        f"sum(tokens) {so_far} AS PmdTotalTokens",
+        f"sum(covered) {so_far} AS PmdCloneTokensSum",
+        "NOT known AND step > 0 AS is_change",
+    )
+    return log.where("is_change").drop("is_change")
+
+
+def _read(spark: SparkSession, versions: list[str]) -> DataFrame:
+    return spark.read.schema(CHANGES).parquet(*versions) if versions else spark.createDataFrame([], CHANGES)
+
+
+def _latest(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    newest = latest_version(spark, os.path.join(output, LATEST), before)
+    return _read(spark, [newest] if newest else [])
+
+
+def _writer(output: str, prefix: str | None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function adding a micro-batch to the tables in ``output``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = _latest(spark, output, batch_id)
+        log = version_path(os.path.join(output, LOG), batch_id)
+        changes_of(batch, before, prefix).write.mode("overwrite").parquet(log)
+        rows = before.unionByName(_read(spark, [log])).groupBy("File").agg(F.expr("max_by(struct(*), change) AS row"))
+        rows.select("row.*").write.mode("overwrite").parquet(version_path(os.path.join(output, LATEST), batch_id))
+
+    return write
 
 
 def start(
@@ -93,27 +90,27 @@ def start(
     prefix: str | None = DEFAULT_PREFIX,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start appending the changes of the two streams to the table ``output``.
+    """Start adding the changes of the two streams to the tables in the folder ``output``.
 
     Without ``processing_time`` the query stops when it has caught up.
     """
-    rows = element_stream(files, duplications, prefix).mapInPandas(_reduced, ELEMENTS)
-    log = rows.groupBy("File").applyInPandasWithState(_changes, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = log.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint).option("path", output)
+    writer = element_rows(files, duplications).writeStream.option("checkpointLocation", checkpoint).foreachBatch(_writer(output, prefix))
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _with_ratio(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("PmdCloneRatio", percent(F.col("PmdCloneTokensSum"), F.col("PmdTotalTokens")))
+
+
 def change_log(spark: SparkSession, output: str) -> DataFrame:
     """The log so far: per report and file, its figures after that report; ``change`` numbers a file's rows."""
-    log = spark.read.schema(CHANGES).parquet(output)
-    return log.withColumn("PmdCloneRatio", percent(F.col("PmdCloneTokensSum"), F.col("PmdTotalTokens")))
+    return _with_ratio(_read(spark, complete_versions(spark, os.path.join(output, LOG))))
 
 
 def current_ratio(spark: SparkSession, output: str) -> DataFrame:
-    """The per-file clone table as of the last report: every file's latest row of the log."""
-    figures = "struct(PmdTotalTokens, PmdCloneTokensSum, PmdCloneRatio)"
-    return change_log(spark, output).groupBy("File").agg(F.expr(f"max_by({figures}, change)").alias("now")).select("File", "now.*")
+    """The per-file clone table as of the last report."""
+    return _with_ratio(_latest(spark, output)).drop("change", "report")
 
 
 def clone_ratio_stream_updates(spark: SparkSession, folder: str) -> DataFrame:

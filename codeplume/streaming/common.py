@@ -63,22 +63,28 @@ def versioned_writer(output: str, finish: Callable[[DataFrame], DataFrame]) -> C
     return write
 
 
-def latest_version(spark: SparkSession, output: str) -> str | None:
-    """Newest completely written version folder, or ``None``.
+def complete_versions(spark: SparkSession, output: str, before: int | None = None) -> list[str]:
+    """Completely written version folders in order, or only those of batches earlier than ``before``.
 
     Listed through Hadoop's file system API, so the output may be on any
     file system the cluster can reach.
     """
     path, fs = _hadoop_fs(spark, output)
     if not fs.exists(path):
-        return None
+        return []
     jvm = spark.sparkContext._jvm
+    end = None if before is None else os.path.basename(version_path(output, before))
     done = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
+        if name.startswith("v") and (end is None or name < end) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
             done.append(name)
-    return f"{output.rstrip('/')}/{max(done)}" if done else None
+    return [f"{output.rstrip('/')}/{name}" for name in sorted(done)]
+
+
+def latest_version(spark: SparkSession, output: str, before: int | None = None) -> str | None:
+    """Newest completely written version folder, or ``None``; with ``before``, the newest of the batches earlier than that."""
+    return next(reversed(complete_versions(spark, output, before)), None)
 
 
 def read_latest(spark: SparkSession, output: str, empty_schema) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from codeplume.plans.clones import ratio_of
 from codeplume.plans.clone_details import file_pairs_of, line_ranges_of
+from codeplume.operators.coverage import element_rows
 from codeplume.streaming import clone_changes
 from codeplume.streaming.common import read_table_stream, run_available
 
@@ -81,3 +82,24 @@ def test_line_ranges_over_bucket_edges(spark, bucket):
     rows = [("r", 20, 1, [("/p/a.c", a, b, 0, None), ("/p/b.c", a, b, 0, None)], None) for a, b in spans] + [("r", 9, 1, [("/p/a.c", 1, 99, 0, None)], None)]
     got = line_ranges_of(spark.createDataFrame(rows, DUPS), bucket_lines=bucket).collect()
     assert sorted(map(tuple, got)) == [(f, a, b) for f in ("/p/a.c", "/p/b.c") for a, b in ((1, 9), (11, 11), (20, 41))]
+
+
+def test_figures_of_files_are_not_computed_one_by_one(spark):
+    files = spark.createDataFrame([("b", "/p/a.c", 3), ("a", "/p/a.c", 4), ("c", "/p/a.c", 0), ("c", "/p/n.c", 0)], FILES)
+    dups = spark.createDataFrame([("b", 20, 2, [("/p/a.c", 1, 9, 0, None), ("/p/a.c", 1, 9, 1, None)], None)], DUPS)
+    latest = spark.createDataFrame([("/p/a.c", 2, "Z", 10, 1), ("/p/z.c", 1, "Z", 5, 0)], clone_changes.CHANGES)
+    log = clone_changes.changes_of(element_rows(files, dups), latest)
+    assert sorted(map(tuple, log.collect())) == [("/p/a.c", 3, "a", 14, 1), ("/p/a.c", 4, "b", 17, 4), ("/p/n.c", 1, "c", 0, 0)]
+    # Python for each of a million files takes longer than everything else.
+    plan = log._jdf.queryExecution().toString()
+    assert "InPandas" not in plan and "InArrow" not in plan and "Python" not in plan
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    out = str(tmp_path)
+    batches = [element_rows(spark.createDataFrame([(r, "/p/a.c", 3)], FILES), spark.createDataFrame([], DUPS)) for r in ("a", "b")]
+    write = clone_changes._writer(out, None)
+    for number in (0, 1, 1):
+        write(batches[number], number)
+    assert sorted(tuple(r)[1:4] for r in clone_changes.change_log(spark, out).collect()) == [(1, "a", 3), (2, "b", 6)]
+    assert [tuple(r)[:2] for r in clone_changes.current_ratio(spark, out).collect()] == [("/p/a.c", 6)]
