@@ -45,9 +45,12 @@ def report_lines(files: DataFrame, duplications: DataFrame) -> DataFrame:
     return ends.unionByName(listed).unionByName(found)
 
 
-def write_lines(lines: DataFrame, output: str, *names: str) -> None:
-    """Write ``line`` in the order of ``part`` to one file for each value of ``names``, in folders named by them."""
-    ordered = lines.repartition(*names).sortWithinPartitions(*names, "part")
+def write_lines(lines: DataFrame, output: str, *names: str, together: bool = False) -> None:
+    """Write ``line`` in the order of ``part`` to one file for each value of ``names``, in folders named by them.
+
+    ``together`` says that the lines of each file are in one partition already.
+    """
+    ordered = (lines if together else lines.repartition(*names)).sortWithinPartitions(*names, "part")
     ordered.select(*names, F.col("line").alias("value")).write.partitionBy(*names).text(output)
 
 

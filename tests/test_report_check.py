@@ -1,9 +1,10 @@
 """Check of duplication reports, and reports written from tables; all reports are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 
 from codeplume.sources import read_cpd_reports
-from codeplume.sources.cpd_check import UnreadableReportError, check_reports, require_readable
+from codeplume.sources.cpd_check import UnreadableReportError, _read, check_reports, require_readable
 from codeplume.sources.cpd_export import write_reports
 
 WHOLE = """<?xml version="1.0" encoding="UTF-8"?>
@@ -71,3 +72,13 @@ def test_written_reports_are_read_back_unchanged(spark, tmp_path):
     nested = [(o[0], None) for r in dups for o in r[3]]
     assert listed == sorted([r[1:] for r in files] + nested, key=repr)
     assert sorted((tuple(r)[1:] for r in again.collect()), key=repr) == sorted((r[1:] for r in dups), key=repr)
+
+
+def test_only_split_reports_are_passed_on():
+    text = WHOLE.encode()
+    pieces = text.split(b">")[:-1]
+    rows = lambda length: pa.RecordBatch.from_pydict({"file": ["r"] * len(pieces), "size": [len(text)] * len(pieces), "block": [0] * len(pieces), "length": [length] * len(pieces), "piece": pieces})
+    (whole,) = _read(iter([rows(len(text))]))
+    assert whole.to_pylist() == [dict.fromkeys(["size", "block", "at", "piece"]) | {"file": "r", "readable": True, "files": 2, "duplications": 1}]
+    (part,) = _read(iter([rows(len(text) - 1)]))
+    assert part["piece"].to_pylist() == [text[:-1]] and part["readable"].to_pylist() == [None]
