@@ -74,10 +74,14 @@ def merged_rows(file_rows: DataFrame, ratio: DataFrame) -> DataFrame:
     return file_rows.sparkSession.sql(MERGED_ROWS_SQL, entity=entity, clone=clone)
 
 
+def numbers_of(rows: DataFrame) -> DataFrame:
+    """The rows of the merged table with every metric read as a double."""
+    return rows.select("File", *[num(c).alias(c) for c in NUMERIC_METRICS])
+
+
 def numeric_merged_rows(file_rows: DataFrame, ratio: DataFrame) -> DataFrame:
     """Row-level merged table with every metric read as a double."""
-    rows = merged_rows(file_rows, ratio)
-    return rows.select("File", *[num(c).alias(c) for c in NUMERIC_METRICS])
+    return numbers_of(merged_rows(file_rows, ratio))
 
 
 def risk_score() -> F.Column:

@@ -117,8 +117,12 @@ def file_metrics(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFra
 
 def scatter_of(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
     """One point per file row: code lines, complexity, comment lines, kind."""
-    m = file_metrics(und, prefix)
-    return m.select("File", "Kind", "CountLineCode", "AvgCyclomatic", "CountLineComment", "AvgEssential")
+    return scatter_of_metrics(file_metrics(und, prefix))
+
+
+def scatter_of_metrics(metrics: DataFrame) -> DataFrame:
+    """The scatter points of ``file_metrics``."""
+    return metrics.select("File", "Kind", "CountLineCode", "AvgCyclomatic", "CountLineComment", "AvgEssential")
 
 
 # Treemaps over file rows: name -> (size column, colour expression).
@@ -137,14 +141,15 @@ def treemap_columns(which: str) -> list[list[str]]:
 
 
 def treemap_of(und: DataFrame, which: str, prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
-    """Directory treemap node table of file rows for one of ``TREEMAPS``.
+    """Directory treemap node table of file rows for one of ``TREEMAPS``."""
+    return treemap_of_metrics(file_metrics(und, prefix), which)
 
-    ``line_comment`` colours by comment lines per total line in percent.
-    """
+
+def treemap_of_metrics(metrics: DataFrame, which: str) -> DataFrame:
+    """The treemap of ``file_metrics``; ``line_comment`` colours by comment lines per total line in percent."""
     size_col, colour_col = TREEMAPS[which]
-    m = file_metrics(und, prefix)
     colour = F.col(colour_col or "RatioCommentToCountLine")
-    return treemap_nodes(m, F.col("File"), F.col(size_col), colour)
+    return treemap_nodes(metrics, F.col("File"), F.col(size_col), colour)
 
 
 def values_of(und: DataFrame, column: str) -> DataFrame:

@@ -40,7 +40,12 @@ def usable_file_rows(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> Dat
 
 def hierarchy_of(und: DataFrame, prefix: str | None = DEFAULT_PREFIX, max_level: int = DEFAULT_MAX_LEVEL) -> DataFrame:
     """``Level, Path, SourceLines, TotalLines, CommentLines, FileCount`` rollup."""
-    return directory_rollup(usable_file_rows(und, prefix), "Dir", HIERARCHY_MEASURES, max_level)
+    return hierarchy_of_rows(usable_file_rows(und, prefix), max_level)
+
+
+def hierarchy_of_rows(rows: DataFrame, max_level: int = DEFAULT_MAX_LEVEL) -> DataFrame:
+    """The rollup of ``usable_file_rows``."""
+    return directory_rollup(rows, "Dir", HIERARCHY_MEASURES, max_level)
 
 
 def hierarchy_levels_of(und: DataFrame, limits: list[int], prefix: str | None = DEFAULT_PREFIX) -> DataFrame:
@@ -59,9 +64,13 @@ def workbook_summary_of(
     und: DataFrame, prefix: str | None = DEFAULT_PREFIX, max_level: int = DEFAULT_MAX_LEVEL
 ) -> DataFrame:
     """One row: source name, level limit, usable rows and their line sums."""
+    return workbook_summary_of_rows(usable_file_rows(und, prefix), max_level)
+
+
+def workbook_summary_of_rows(rows: DataFrame, max_level: int = DEFAULT_MAX_LEVEL) -> DataFrame:
+    """The summary of ``usable_file_rows``."""
     if max_level < 0:
         max_level = DEFAULT_MAX_LEVEL
-    rows = usable_file_rows(und, prefix)
     return rows.agg(
         F.count(F.lit(1)).cast("bigint").alias("Rows"),
         truncate_to_long(F.sum("SourceLines")).alias("TotalSourceLines"),

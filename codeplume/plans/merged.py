@@ -21,6 +21,7 @@ from codeplume.operators.merge import (
     entity_file_rows,
     merged_by_file,
     merged_rows,
+    numbers_of,
     numeric_merged_rows,
     risk_score,
 )
@@ -75,9 +76,12 @@ class Merge:
         self.written = written
         self.kept: tuple[DataFrame, DataFrame] | None = None
 
-    def keep(self, write: Callable[[DataFrame], DataFrame]) -> "Merge":
-        """Merge once for many reports: ``write`` stores both forms and returns them as read back."""
-        self.kept = write(self.numeric_rows()), write(self.by_file())
+    def keep(self, write: Callable[[DataFrame], DataFrame], rows: DataFrame | None = None) -> "Merge":
+        """Merge once for many reports: ``write`` stores both forms and returns them as read back.
+
+        ``rows`` are those of ``rows()``, if they are written already.
+        """
+        self.kept = write(self.numeric_rows() if rows is None else numbers_of(rows)), write(self.by_file())
         return self
 
     def clone_table(self) -> DataFrame:

@@ -184,6 +184,8 @@ class ReportJob:
         self._normalized: str | None = None
         self._filtered: str | None = None
         self._ratio: str | None = None
+        self._metrics: DataFrame | None = None
+        self._merge: merged.Merge | None = None
 
     def _only(self, setting: str | None, name: str) -> str | None:
         """The first location of an input that is one table."""
@@ -205,6 +207,18 @@ class ReportJob:
         p = self.entities_path
         return tables.read_entity_csv(self.spark, p) if _is_csv(p) else tables.conform_entities(self.spark.read.parquet(p))
 
+    def entity_table(self) -> tuple[DataFrame, str | None]:
+        """The entity rows and the prefix that their paths still have: the normalised table if it is written, else the export."""
+        if self._normalized:
+            return self.read_written(self._normalized), None
+        return self.read_entities(), self.config.prefix
+
+    def file_metrics(self) -> DataFrame:
+        """Numeric metrics of the entity file rows, written once for every treemap and chart."""
+        if self._metrics is None:
+            self._metrics = self.scratch.keep(entity_plans.file_metrics(*self.entity_table()))
+        return self._metrics
+
     def exported(self, column: str) -> bool:
         """Whether the entity export itself has ``column`` (decided on the schema)."""
         if self._columns is None:
@@ -265,11 +279,11 @@ class ReportJob:
         for word, name in (("File", "und_file"), ("Function", "und_func"), ("Class", "und_class")):
             self.write_table(und.where(F.col("Kind").contains(word)), f"und/{name}", outputs)
         self.write_table(entity_plans.summary_of(und), "und_summary", outputs)
-        metrics = entity_plans.file_metrics(und, None)
+        metrics = self.file_metrics()
         for which, (size, _) in entity_plans.TREEMAPS.items():
             # An absent metric is no zero, and a treemap without nodes is none.
             if any(map(self.exported_all, entity_plans.treemap_columns(which))) and not metrics.where(F.col(size) > 0).isEmpty():
-                self.write_table(entity_plans.treemap_of(und, which, prefix=None), f"und/treemap_{which}", outputs)
+                self.write_table(entity_plans.treemap_of_metrics(metrics, which), f"und/treemap_{which}", outputs)
         return "entity tables written"
 
     def task_cloc(self, outputs: list[str]) -> str:
@@ -291,7 +305,8 @@ class ReportJob:
         if files.isEmpty() and dups.isEmpty():
             return "the duplication reports are empty"
         ratio = clone_plans.ratio_of(files, dups, self.config.prefix)
-        ordered = ratio.orderBy(F.desc("PmdCloneRatio"), F.asc("File"))
+        # Sorting reads its input twice.
+        ordered = self.scratch.keep(ratio).orderBy(F.desc("PmdCloneRatio"), F.asc("File"))
         self._ratio = self.write_table(ordered, "pmd/pmd_clone_ratio", outputs)
         ratio = self.read_written(self._ratio)
         self.write_table(coverage.clone_summary(ratio), "pmd/pmd_clone_ratio_summary", outputs)
@@ -299,33 +314,34 @@ class ReportJob:
         if self.entities_path:
             if not self.exported("File"):
                 return "clone tables written; merge skipped, as the entity export has no File column"
-            m = self.merge_of(self.read_entities(), self.config.prefix, ratio)
-            self.write_table(m.rows(), "und_pmd_merge", outputs)
+            m = self.merge_of(*self.entity_table(), ratio)
+            rows = self.write_table(m.rows(), "und_pmd_merge", outputs)
+            self._merge = m.keep(self.scratch.keep, self.read_written(rows))
             self.write_table(merged.summary_of(m), "pmd_summary", outputs)
         return "clone tables written"
 
     def task_file_metrics(self, outputs: list[str]) -> str | TaskResult:
-        und = self.read_entities()
-        if file_metrics.usable_file_rows(und, self.config.prefix).isEmpty():
+        rows = self.scratch.keep(file_metrics.usable_file_rows(*self.entity_table()))
+        if rows.isEmpty():
             return TaskResult(
                 "file_metrics_excel", False, True, message="skipped: no file rows with a path"
             )
         self.write_table(
-            file_metrics.workbook_summary_of(und, self.config.prefix, self.config.max_level),
+            file_metrics.workbook_summary_of_rows(rows, self.config.max_level),
             "file_metrics_hierarchy/summary",
             outputs,
         )
-        hierarchy = file_metrics.hierarchy_of(und, self.config.prefix, self.config.max_level)
+        hierarchy = self.scratch.keep(file_metrics.hierarchy_of_rows(rows, self.config.max_level))
         ordered = hierarchy.orderBy("Level", F.desc("SourceLines"), F.desc("TotalLines"), "Path")
         self.write_table(ordered, "file_metrics_hierarchy/hierarchy", outputs)
         return "directory hierarchy written"
 
     def task_func_metrics(self, outputs: list[str]) -> str | TaskResult:
-        funcs = function_metrics.function_rows(self.read_entities(), self.config.prefix)
+        funcs = function_metrics.function_rows(*self.entity_table())
         if funcs.isEmpty():
             return TaskResult("func_metrics_excel", False, True, message="skipped: no function rows")
+        funcs = self.read_written(self.write_table(funcs, "func_metrics/functions_with_levels", outputs))
         self.write_table(function_metrics.summary_of(funcs), "func_metrics/summary", outputs)
-        self.write_table(funcs, "func_metrics/functions_with_levels", outputs)
         self.write_table(function_metrics.level_agg_of(funcs), "func_metrics/level_agg", outputs)
         for metric in function_metrics.FUNCTION_METRICS:
             dist = function_metrics.distribution_of(funcs, metric).orderBy(metric)
@@ -335,20 +351,20 @@ class ReportJob:
     def chart_datasets(self) -> dict[str, DataFrame]:
         """Every chart dataset the available inputs allow, by chart name."""
         charts: dict[str, DataFrame] = {}
-        und = self.read_written(self._normalized) if self._normalized else (self.read_entities() if self.entities_path else None)
-        und_prefix = None if self._normalized else self.config.prefix
+        und, und_prefix = self.entity_table() if self.entities_path else (None, None)
         if und is not None:
-            scatter = entity_plans.scatter_of(und, und_prefix)
+            metrics = self.file_metrics()
+            scatter = entity_plans.scatter_of_metrics(metrics)
             charts["und_scatter"] = scatter.select("File", "Kind", "CountLineCode", "AvgCyclomatic", "CountLineComment")
             charts["und_scatter_essential"] = scatter.select("File", "CountLineCode", "AvgEssential")
-            metrics = entity_plans.file_metrics(und, und_prefix)
+            values = lambda column: metrics.select(F.col(column).alias("x"))
             charts["loc_cyclomatic_density"] = stats.histogram_2d(metrics, "CountLineCode", "AvgCyclomatic")
-            charts["loc_box"] = stats.box_stats(entity_plans.values_of(und, "CountLineCode"), "x")
-            charts["cyclomatic_box"] = stats.box_stats(entity_plans.values_of(und, "AvgCyclomatic"), "x")
-            charts["essential_violin"] = stats.box_stats(entity_plans.values_of(und, "AvgEssential"), "x")
-            charts["essential_hist"] = stats.histogram(entity_plans.values_of(und, "AvgEssential"), "x")
-            charts["cyclomatic_hist"] = stats.histogram(entity_plans.values_of(und, "AvgCyclomatic"), "x")
-            charts["comment_ratio_hist"] = stats.histogram(entity_plans.values_of(und, "RatioCommentToCode"), "x")
+            charts["loc_box"] = stats.box_stats(values("CountLineCode"), "x")
+            charts["cyclomatic_box"] = stats.box_stats(values("AvgCyclomatic"), "x")
+            charts["essential_violin"] = stats.box_stats(values("AvgEssential"), "x")
+            charts["essential_hist"] = stats.histogram(values("AvgEssential"), "x")
+            charts["cyclomatic_hist"] = stats.histogram(values("AvgCyclomatic"), "x")
+            charts["comment_ratio_hist"] = stats.histogram(values("RatioCommentToCode"), "x")
         ratio = self.read_written(self._ratio) if self._ratio else None
         if ratio is not None:
             charts["clone_ecdf"] = stats.ecdf(ratio.select("PmdCloneRatio"), "PmdCloneRatio")
@@ -359,7 +375,7 @@ class ReportJob:
             charts["cloc_stacked"] = linecounts.stacked_of(kept)
             charts["cloc_stacked100"] = linecounts.stacked100_of(kept)
         if und is not None and ratio is not None:
-            m = self.merge_of(und, und_prefix, ratio).keep(self.scratch.keep)
+            m = self._merge or self.merge_of(und, und_prefix, ratio).keep(self.scratch.keep)
             charts["clone_bubble"] = merged.bubble_of(m)
             charts["metric_correlation"] = merged.correlation_of(m)
             charts["merge_top_loc"] = merged.top_of(m, "CountLineCode")

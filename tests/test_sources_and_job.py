@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from codeplume.operators.coverage import clone_ratio, clone_tokens
-from codeplume.plans.report import TASK_ORDER, ReportConfig, run_report
+from codeplume.plans.report import TASK_ORDER, ReportConfig, ReportJob, run_report
 from codeplume.sources import read_cpd_reports, read_entity_csv, read_linecount_csv
 from codeplume.sources.tables import MissingColumnsError
 from fixtures import ENTITY_ROWS, PREFIX, entity_csv
@@ -273,3 +273,11 @@ def test_absent_columns_and_intermediates(spark, tmp_path):
     charts = set(os.listdir(out / "visualizations"))
     assert "cyclomatic_box" in charts and not charts & {"essential_violin", "essential_hist", "merge_top_essential"}
     assert kept() == before
+
+
+def test_the_entity_export_is_read_once(spark, tmp_path, monkeypatch):
+    und, cloc, cpd, _ = _inputs(tmp_path)
+    reads, read = [], ReportJob.read_entities
+    monkeypatch.setattr(ReportJob, "read_entities", lambda job: reads.append(job) or read(job))
+    outcome = run_report(spark, ReportConfig(output=str(tmp_path / "out"), entities=und, linecounts=cloc, cpd_reports=cpd, prefix=PREFIX))
+    assert all(r.success for r in outcome.results) and len(reads) == 1
