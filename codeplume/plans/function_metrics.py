@@ -40,11 +40,25 @@ def function_rows(und: DataFrame, prefix: str | None = DEFAULT_PREFIX) -> DataFr
     return rows.select("*", *level_columns("File", LEVELS))
 
 
+def file_sums(functions: DataFrame) -> DataFrame:
+    """Per ``File``: its function ``rows`` and the sums of their metrics.
+
+    Levels follow from the file, so the reports by level group these few rows
+    instead of every function.
+    """
+    return functions.groupBy("File").agg(F.count(F.lit(1)).alias("rows"), *[F.sum(c).alias(c) for c in FUNCTION_METRICS])
+
+
 def level_agg_of(functions: DataFrame) -> DataFrame:
     """Per distinct level tuple: function count and rounded metric means."""
-    return functions.groupBy(*LEVEL_NAMES).agg(
-        F.count(F.lit(1)).alias("FunctionCount"),
-        *[round_half_even(F.avg(c), 3).alias(f"{c}_Avg") for c in FUNCTION_METRICS],
+    return level_agg_of_files(file_sums(functions))
+
+
+def level_agg_of_files(sums: DataFrame) -> DataFrame:
+    """``level_agg_of`` from ``file_sums``."""
+    return sums.select("*", *level_columns("File", LEVELS)).groupBy(*LEVEL_NAMES).agg(
+        F.sum("rows").alias("FunctionCount"),
+        *[round_half_even(F.sum(c) / F.sum("rows"), 3).alias(f"{c}_Avg") for c in FUNCTION_METRICS],
     )
 
 
@@ -68,11 +82,16 @@ def hotspots_of(functions: DataFrame, most: int = HOTSPOTS) -> DataFrame:
 
 def summary_of(functions: DataFrame) -> DataFrame:
     """One row: rows, exact distinct files and top-level parts, metric means."""
-    return functions.agg(
-        F.count(F.lit(1)).cast("bigint").alias("Rows"),
-        F.countDistinct("File").cast("bigint").alias("UniqueFiles"),
+    return summary_of_files(file_sums(functions))
+
+
+def summary_of_files(sums: DataFrame) -> DataFrame:
+    """``summary_of`` from ``file_sums``."""
+    return sums.select("*", *level_columns("File", 1)).agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("Rows"),
+        F.count("File").cast("bigint").alias("UniqueFiles"),
         F.countDistinct("Level0").cast("bigint").alias("UniqueLevel0"),
-        *[F.avg(c).alias(f"{c}Mean") for c in FUNCTION_METRICS],
+        *[(F.sum(c) / F.sum("rows")).alias(f"{c}Mean") for c in FUNCTION_METRICS],
     )
 
 

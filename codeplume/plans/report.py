@@ -182,6 +182,7 @@ class ReportJob:
         self._columns: list[str] | None = None
         # Written tables reused by later tasks.
         self._normalized: str | None = None
+        self._splits: dict[str, str] = {}
         self._filtered: str | None = None
         self._ratio: str | None = None
         self._metrics: DataFrame | None = None
@@ -207,16 +208,18 @@ class ReportJob:
         p = self.entities_path
         return tables.read_entity_csv(self.spark, p) if _is_csv(p) else tables.conform_entities(self.spark.read.parquet(p))
 
-    def entity_table(self) -> tuple[DataFrame, str | None]:
-        """The entity rows and the prefix that their paths still have: the normalised table if it is written, else the export."""
-        if self._normalized:
-            return self.read_written(self._normalized), None
-        return self.read_entities(), self.config.prefix
+    def entity_table(self, kind: str | None = None) -> tuple[DataFrame, str | None]:
+        """The entity rows and the prefix that their paths still have: the normalised table if it is written, else the export.
+
+        A reader that keeps only the rows of one ``kind`` gets their own table once that is written.
+        """
+        written = self._splits.get(kind, self._normalized)
+        return (self.read_written(written), None) if written else (self.read_entities(), self.config.prefix)
 
     def file_metrics(self) -> DataFrame:
         """Numeric metrics of the entity file rows, written once for every treemap and chart."""
         if self._metrics is None:
-            self._metrics = self.scratch.keep(entity_plans.file_metrics(*self.entity_table()))
+            self._metrics = self.scratch.keep(entity_plans.file_metrics(*self.entity_table("File")))
         return self._metrics
 
     def exported(self, column: str) -> bool:
@@ -229,9 +232,10 @@ class ReportJob:
     def exported_all(self, columns: list[str]) -> bool:
         return all(map(self.exported, columns))
 
-    def merge_of(self, entities: DataFrame, prefix: str | None, ratio: DataFrame) -> merged.Merge:
+    def merge_of(self, ratio: DataFrame) -> merged.Merge:
         """The merge with the written clone table; an export without ``Kind`` merges all its rows."""
-        return merged.Merge(entity_file_rows(entities, prefix, self.exported("Kind")), ratio, written=True)
+        has_kinds = self.exported("Kind")
+        return merged.Merge(entity_file_rows(*self.entity_table("File" if has_kinds else None), has_kinds), ratio, written=True)
 
     def read_linecounts(self) -> DataFrame:
         p = self.linecount_path
@@ -277,7 +281,7 @@ class ReportJob:
         self._normalized = self.write_table(norm, "und/und_metrics", outputs)
         und = self.read_written(self._normalized)
         for word, name in (("File", "und_file"), ("Function", "und_func"), ("Class", "und_class")):
-            self.write_table(und.where(F.col("Kind").contains(word)), f"und/{name}", outputs)
+            self._splits[word] = self.write_table(und.where(F.col("Kind").contains(word)), f"und/{name}", outputs)
         self.write_table(entity_plans.summary_of(und), "und_summary", outputs)
         metrics = self.file_metrics()
         for which, (size, _) in entity_plans.TREEMAPS.items():
@@ -314,14 +318,14 @@ class ReportJob:
         if self.entities_path:
             if not self.exported("File"):
                 return "clone tables written; merge skipped, as the entity export has no File column"
-            m = self.merge_of(*self.entity_table(), ratio)
+            m = self.merge_of(ratio)
             rows = self.write_table(m.rows(), "und_pmd_merge", outputs)
             self._merge = m.keep(self.scratch.keep, self.read_written(rows))
             self.write_table(merged.summary_of(m), "pmd_summary", outputs)
         return "clone tables written"
 
     def task_file_metrics(self, outputs: list[str]) -> str | TaskResult:
-        rows = self.scratch.keep(file_metrics.usable_file_rows(*self.entity_table()))
+        rows = self.scratch.keep(file_metrics.usable_file_rows(*self.entity_table("File")))
         if rows.isEmpty():
             return TaskResult(
                 "file_metrics_excel", False, True, message="skipped: no file rows with a path"
@@ -337,12 +341,13 @@ class ReportJob:
         return "directory hierarchy written"
 
     def task_func_metrics(self, outputs: list[str]) -> str | TaskResult:
-        funcs = function_metrics.function_rows(*self.entity_table())
+        funcs = function_metrics.function_rows(*self.entity_table("Function"))
         if funcs.isEmpty():
             return TaskResult("func_metrics_excel", False, True, message="skipped: no function rows")
         funcs = self.read_written(self.write_table(funcs, "func_metrics/functions_with_levels", outputs))
-        self.write_table(function_metrics.summary_of(funcs), "func_metrics/summary", outputs)
-        self.write_table(function_metrics.level_agg_of(funcs), "func_metrics/level_agg", outputs)
+        per_file = self.scratch.keep(function_metrics.file_sums(funcs))
+        self.write_table(function_metrics.summary_of_files(per_file), "func_metrics/summary", outputs)
+        self.write_table(function_metrics.level_agg_of_files(per_file), "func_metrics/level_agg", outputs)
         for metric in function_metrics.FUNCTION_METRICS:
             dist = function_metrics.distribution_of(funcs, metric).orderBy(metric)
             self.write_table(dist, f"func_metrics/dist_{metric.lower()}", outputs)
@@ -351,8 +356,7 @@ class ReportJob:
     def chart_datasets(self) -> dict[str, DataFrame]:
         """Every chart dataset the available inputs allow, by chart name."""
         charts: dict[str, DataFrame] = {}
-        und, und_prefix = self.entity_table() if self.entities_path else (None, None)
-        if und is not None:
+        if self.entities_path:
             metrics = self.file_metrics()
             scatter = entity_plans.scatter_of_metrics(metrics)
             charts["und_scatter"] = scatter.select("File", "Kind", "CountLineCode", "AvgCyclomatic", "CountLineComment")
@@ -374,8 +378,8 @@ class ReportJob:
         if kept is not None:
             charts["cloc_stacked"] = linecounts.stacked_of(kept)
             charts["cloc_stacked100"] = linecounts.stacked100_of(kept)
-        if und is not None and ratio is not None:
-            m = self._merge or self.merge_of(und, und_prefix, ratio).keep(self.scratch.keep)
+        if self.entities_path and ratio is not None:
+            m = self._merge or self.merge_of(ratio).keep(self.scratch.keep)
             charts["clone_bubble"] = merged.bubble_of(m)
             charts["metric_correlation"] = merged.correlation_of(m)
             charts["merge_top_loc"] = merged.top_of(m, "CountLineCode")
@@ -391,7 +395,7 @@ class ReportJob:
             charts["risk_quadrant"] = merged.risk_quadrant_of(m)
             if kept is not None:
                 charts["cloc_dir_language"] = linecounts.dir_language_of(kept, None)
-        if und is not None:
+        if self.entities_path:
             absent = {name for metric, names in METRIC_CHARTS.items() if not self.exported(metric) for name in names}
             charts = {name: df for name, df in charts.items() if name not in absent}
         if self.history_path:

@@ -12,14 +12,24 @@ _FORBIDDEN = r"[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\uFFFE\\uFFFF]"
 _ESCAPES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("\\t", "&#9;"), ("\\n", "&#10;"), ("\\r", "&#13;")]
 
 
+def _clean(text: str) -> str:
+    """SQL for a text in which characters that XML forbids are U+FFFD."""
+    return f"regexp_replace({text}, '{_FORBIDDEN}', '\\uFFFD')"
+
+
 def _escaped(text: str) -> str:
-    """SQL for a text inside an element or attribute; characters that XML forbids become U+FFFD."""
-    out = f"regexp_replace({text}, '{_FORBIDDEN}', '\\uFFFD')"
+    """SQL for a text inside an element or attribute."""
+    out = _clean(text)
     for plain, escape in _ESCAPES:
         out = f"replace({out}, '{plain}', '{escape}')"
     return out
 
 
+def _section(text: str) -> str:
+    """SQL for a long text inside an element: a CDATA section, which needs no escapes, unless that would change the text."""
+    return f"IF(contains({text}, ']]>') OR contains({text}, '\\r'), {_escaped(text)}, concat('<![CDATA[', {_clean(text)}, ']]>'))"
+
+
 def _attributes(source: str, names: list[str]) -> str:
     """SQL for the attributes of an element; null ones are left out."""
     values = {n: _escaped(f"{source}path") if n == "path" else f"CAST({source}{n} AS STRING)" for n in names}
@@ -29,7 +39,7 @@ def _attributes(source: str, names: list[str]) -> str:
 def report_lines(files: DataFrame, duplications: DataFrame) -> DataFrame:
     """The text of every report, line by line: ``report, part, line``; ``part`` orders the lines.
 
-    A report has one element per row of either table, each on a line of its own.
+    A report has one element per row of either table, each starting a line.
     """
     listed = files.selectExpr("report", "1 AS part", f"concat('<file', {_attributes('', ['path', 'totalNumberOfTokens'])}, '/>') AS line")
     place = _attributes("o.", ["begintoken", "endtoken", "line", "endline", "path"])
@@ -38,7 +48,7 @@ def report_lines(files: DataFrame, duplications: DataFrame) -> DataFrame:
         "2 AS part",
         f"concat('<duplication', {_attributes('', ['lines', 'tokens'])}, '>', "
         f"array_join(transform(file, o -> concat('<file', {place}, '/>')), ''), "
-        f"coalesce(concat('<codefragment>', {_escaped('codefragment')}, '</codefragment>'), ''), '</duplication>') AS line",
+        f"coalesce(concat('<codefragment>', {_section('codefragment')}, '</codefragment>'), ''), '</duplication>') AS line",
     )
     ends = files.select("report").union(duplications.select("report")).distinct()
     ends = ends.selectExpr("report", """inline(array(struct(0 AS part, '<?xml version="1.0" encoding="UTF-8"?><pmd-cpd>' AS line), struct(3 AS part, '</pmd-cpd>' AS line)))""")

@@ -74,6 +74,20 @@ def test_written_reports_are_read_back_unchanged(spark, tmp_path):
     assert sorted((tuple(r)[1:] for r in again.collect()), key=repr) == sorted((r[1:] for r in dups), key=repr)
 
 
+def test_code_is_written_as_it_is_where_xml_allows(spark, tmp_path):
+    # Code made up for the test; only the second and third would change in a CDATA section.
+    code = ["if (a < b && c > d) {\n\tx = \"&lt;\";\n}", "a[b[0]]>1 < 2", "x < 1;\r\ny", None]
+    f = spark.createDataFrame([("r", "/p/a.c", 1)], "report string, path string, totalNumberOfTokens bigint")
+    place = "array(named_struct('path', '/p/a.c', 'begintoken', 0L, 'endtoken', 1L, 'line', 1L, 'endline', 1L)) AS file"
+    d = spark.createDataFrame([(c,) for c in code], "codefragment string").selectExpr("'r' AS report", "12L AS lines", "50L AS tokens", place, "codefragment")
+    write_reports(f, d, str(tmp_path / "out"))
+    (place,) = (tmp_path / "out").glob("*/part-*")
+    require_readable(spark, [str(place)])
+    text = place.read_bytes().decode()
+    assert text.count("<![CDATA[") == 1 and f"<codefragment><![CDATA[{code[0]}]]></codefragment>" in text
+    assert sorted(map(str, code)) == sorted(str(r.codefragment) for r in read_cpd_reports(spark, [str(place)])[1].collect())
+
+
 def test_only_split_reports_are_passed_on():
     text = WHOLE.encode()
     pieces = text.split(b">")[:-1]

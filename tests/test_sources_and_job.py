@@ -281,3 +281,12 @@ def test_the_entity_export_is_read_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ReportJob, "read_entities", lambda job: reads.append(job) or read(job))
     outcome = run_report(spark, ReportConfig(output=str(tmp_path / "out"), entities=und, linecounts=cloc, cpd_reports=cpd, prefix=PREFIX))
     assert all(r.success for r in outcome.results) and len(reads) == 1
+
+
+def test_tasks_read_only_the_rows_of_their_kind(spark, tmp_path):
+    job = ReportJob(spark, ReportConfig(output=str(tmp_path / "out"), entities=_inputs(tmp_path)[0], prefix=PREFIX))
+    job.task_und([])
+    for kind, table in (("File", "und_file"), ("Function", "und_func")):
+        rows, prefix = job.entity_table(kind)
+        assert prefix is None and rows.inputFiles() and all(f"/{table}/" in f for f in rows.inputFiles())
+    job.scratch.remove()
